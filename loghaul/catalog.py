@@ -116,7 +116,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = loads.write_quarantine_scan(lake, loads.quarantine_rejects(spark, _tables(tables_dir)))
     from loghaul import schemas
 
-    return spark.read.schema(schemas.QUARANTINE).parquet(path)
+    return spark.read.schema(schemas.QUARANTINE).parquet(path).select(*schemas.QUARANTINE_COLUMNS)
 
 
 def decode_access_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
