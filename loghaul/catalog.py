@@ -92,10 +92,18 @@ def normalize_iis7(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def access_logs_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the cursor hour; fails before writing when a feed folder is empty."""
     lake = Lake.under_checkpoint_dir(spark)
     return loads.access_logs_hourly(spark, _tables(tables_dir), lake, _hour(spark, tables_dir))
 
 
+def access_logs_hourly_allow_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the cursor hour without the feeds whose folder is empty."""
+    lake = Lake.under_checkpoint_dir(spark)
+    return loads.access_logs_hourly(spark, _tables(tables_dir), lake, _hour(spark, tables_dir),
+                                    loads.LoadOptions(allow_missing=True))
+
+
 def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     start, end = _range(spark, tables_dir)
     lake = Lake.under_checkpoint_dir(spark)
