@@ -175,13 +175,22 @@ def wordpress_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wordpress_backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the days from the first committed daily load up to the daily cursor."""
-    tables = _tables(tables_dir)
-    first = (tables.read(spark, "load_ledger").where(F.col("job") == wordpress.DAILY_JOB)
+    start, end = _daily_range(spark, tables_dir)
+    lake = Lake.under_checkpoint_dir(spark)
+    return wordpress.wordpress_backfill_range(spark, _tables(tables_dir), lake, start, end)
+
+
+def _daily_range(spark: SparkSession, tables_dir: str) -> tuple[datetime, datetime]:
+    """From the first committed daily load up to the daily cursor."""
+    first = (_tables(tables_dir).read(spark, "load_ledger").where(F.col("job") == wordpress.DAILY_JOB)
              .agg(F.min(F.unix_seconds("hour"))).collect()[0][0])
     end = saved_cursor(spark, tables_dir, DAILY_CURSOR)
-    start = datetime.fromtimestamp(first, timezone.utc) if first is not None else end
-    lake = Lake.under_checkpoint_dir(spark)
-    return wordpress.wordpress_backfill_range(spark, tables, lake, start, end)
+    return (datetime.fromtimestamp(first, timezone.utc) if first is not None else end), end
+
+
+def wordpress_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    start, end = _daily_range(spark, tables_dir)
+    return wordpress.wordpress_load_audit(spark, _tables(tables_dir), start, end)
 
 
 def decode_site_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -269,3 +269,37 @@ def latest_per_day(spark: SparkSession, tables: FeedTables, zone: str = times.LO
     snaps = snaps.withColumn("day", times.local_date(F.col("event_time"), zone))
     cols = [f.name for f in schemas.SITE_SNAPSHOT.fields] + ["day"]
     return latest_per_key(snaps, ["url", "day"], cols)
+
+
+def wordpress_load_audit(spark: SparkSession, tables: FeedTables, start: str | datetime, end: str | datetime,
+                         zone: str = times.LOG_ZONE) -> DataFrame:
+    """Per covered day: snapshots the daily load reads, keeps, rejects and leaves out, and rows it writes.
+
+    Counted over the folder each daily load reads (exact boundary), so
+    loaded + rejected + out_of_window = snapshots_read.
+    """
+    days = times.day_range(times.as_instant(start), times.as_instant(end), zone)
+    grid = spark.createDataFrame([(times.day_label(d, zone),) for d in days], "job_id string")
+    if not days:
+        return grid.select("job_id", *[F.lit(0).cast("bigint").alias(c) for c in
+                                       ("snapshots_read", "loaded", "rejected", "out_of_window", "site_rows")],
+                           F.lit(True).alias("input_missing"), F.lit("missing").alias("status"))
+    msgs = tables.read(spark, WORDPRESS.table).where(_folders_for_days(days, zone))
+    classified = classified_snapshots(msgs, zone)
+    folder_day = F.date_add(F.make_date("year", "month", "day"), WORDPRESS.partition_lag_days)
+    read = (classified.withColumn("job_id", F.date_format(folder_day, "yyyyMMdd")).groupBy("job_id")
+            .agg(F.count(F.lit(1)).alias("snapshots_read"),
+                 F.count_if(F.col("reason").isNotNull()).alias("rejected")))
+    kept = _assign_days(classified, days, windows.EXACT, zone)
+    loaded = kept.groupBy("job_id").agg(F.count(F.lit(1)).alias("loaded"))
+    written = site_rows(kept, extra=["job_id"]).groupBy("job_id").agg(F.count(F.lit(1)).alias("site_rows"))
+    out = grid.join(read, "job_id", "left").join(loaded, "job_id", "left").join(written, "job_id", "left")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+              for c in ("snapshots_read", "loaded", "rejected", "site_rows")}
+    out = out.select("job_id", counts["snapshots_read"], counts["loaded"], counts["rejected"], counts["site_rows"])
+    missing = F.col("snapshots_read") == 0
+    return out.select(
+        "job_id", "snapshots_read", "loaded", "rejected",
+        (F.col("snapshots_read") - F.col("loaded") - F.col("rejected")).alias("out_of_window"), "site_rows",
+        missing.alias("input_missing"),
+        F.when(missing, "missing").when(F.col("rejected") > 0, "rejects").otherwise("ok").alias("status"))
