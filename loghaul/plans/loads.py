@@ -107,17 +107,47 @@ def classified_input(spark: SparkSession, tables: FeedTables, hours: Sequence[da
     return union_all(parts)
 
 
+def present_folders(spark: SparkSession, tables: FeedTables, hours: Sequence[datetime],
+                    feeds: Sequence = ACCESS_FEEDS, zone: str = times.LOG_ZONE) -> set[tuple]:
+    """(feed, year, month, day, hour-or-None) of every non-empty folder the loads of `hours` read.
+
+    One job: the distinct folder keys of the needed folders.  The result is
+    bounded by the number of folders (feeds x hours), not by the rows in them.
+    """
+    json_feeds, server_feeds = _split(feeds)
+    parts = []
+    for feed in json_feeds:
+        days = {tuple(feed_folder(feed, h, zone).values()) for h in hours}
+        parts.append(tables.read(spark, feed.table).where(_days_predicate(days))
+                     .select(F.lit(feed.name).alias("feed"), "year", "month", "day",
+                             F.lit(None).cast("int").alias("hour")))
+    if server_feeds:
+        cond = F.lit(False)
+        for feed in server_feeds:
+            days = {(f["year"], f["month"], f["day"]) for f in (feed_folder(feed, h, zone) for h in hours)}
+            cond = cond | ((F.col("feed") == feed.name) & _days_predicate(days))
+        parts.append(tables.read(spark, "server_logs").where(cond).select("feed", "year", "month", "day", "hour"))
+    return {tuple(r) for r in union_all(parts).distinct().collect()}
+
+
+def missing_inputs(spark: SparkSession, tables: FeedTables, hours: Sequence[datetime],
+                   feeds: Sequence = ACCESS_FEEDS, zone: str = times.LOG_ZONE) -> dict[str, list[str]]:
+    """Per hour label, the feeds whose folder for that hour holds no rows (hours with none omitted)."""
+    present = present_folders(spark, tables, hours, feeds, zone)
+    out: dict[str, list[str]] = {}
+    for h in hours:
+        for feed in feeds:
+            f = feed_folder(feed, h, zone)
+            key = (feed.name, f["year"], f["month"], f["day"], f.get("hour") if isinstance(feed, ServerFeed) else None)
+            if key not in present:
+                out.setdefault(times.hour_label(h, zone), []).append(feed.name)
+    return out
+
+
 def missing_feeds(spark: SparkSession, tables: FeedTables, t: datetime, feeds: Sequence = ACCESS_FEEDS,
                   zone: str = times.LOG_ZONE) -> list[str]:
-    """Feeds whose folder for `t` holds no rows (one small job, stops at the first row per feed)."""
-    probes = []
-    for feed in feeds:
-        df = tables.read(spark, feed.table).where(folder_predicate(feed_folder(feed, t, zone)))
-        if isinstance(feed, ServerFeed):
-            df = df.where(F.col("feed") == feed.name)
-        probes.append(df.select(F.lit(feed.name).alias("feed")).limit(1))
-    present = {r["feed"] for r in union_all(probes).collect()}
-    return [f.name for f in feeds if f.name not in present]
+    """Feeds whose folder for `t` holds no rows."""
+    return missing_inputs(spark, tables, [t], feeds, zone).get(times.hour_label(t, zone), [])
 
 
 # ---------------------------------------------------------------------------
@@ -223,12 +253,10 @@ def hour_rows(spark: SparkSession, tables: FeedTables, t: str | datetime, opts:
 def _check_inputs(spark, tables, hours, feeds, opts) -> None:
     if opts.allow_missing:
         return
-    for t in hours:
-        missing = missing_feeds(spark, tables, t, feeds, opts.zone)
-        if missing:
-            raise MissingInputError(
-                f"no input for {', '.join(missing)} at {times.hour_label(t, opts.zone)}; "
-                "pass allow_missing=True to load the hour without them")
+    missing = missing_inputs(spark, tables, hours, feeds, opts.zone)
+    if missing:
+        detail = "; ".join(f"{label}: {', '.join(names)}" for label, names in sorted(missing.items()))
+        raise MissingInputError(f"no input for {detail}; pass allow_missing=True to load without them")
 
 
 def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Sequence[datetime],

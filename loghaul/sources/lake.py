@@ -74,25 +74,32 @@ class Lake:
         return self.path("hour_cursors")
 
     # -- generic reads -----------------------------------------------------
+    def _path_exists(self, path: str) -> bool:
+        """Whether a folder exists, asked of the Hadoop file system that holds it."""
+        try:
+            jvm = self.spark._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            return bool(hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hpath))
+        except Exception:
+            try:
+                self.spark.read.format("binaryFile").load(path).limit(0).collect()
+                return True
+            except AnalysisException:
+                return False
+
+    def exists(self, table: str) -> bool:
+        return self._path_exists(self.path(table))
+
     def read_orc(self, table: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned ORC table; an absent table reads as empty."""
-        try:
-            return self.spark.read.schema(schema).orc(self.path(table))
-        except AnalysisException:
+        if not self.exists(table):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).orc(self.path(table))
 
     def read_parquet(self, table: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        if not self.exists(table):
             return self.spark.createDataFrame([], schema)
-
-    def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     # -- partition writes --------------------------------------------------
     def replace_partitions(self, rows: DataFrame, table: str, schema: T.StructType,
