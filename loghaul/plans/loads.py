@@ -72,10 +72,20 @@ def _split(feeds: Sequence) -> tuple[list[JsonFeed], list[ServerFeed]]:
 
 
 def _days_predicate(days: set[tuple[int, int, int]]) -> Column:
-    cond = F.lit(False)
-    for y, m, d in sorted(days):
-        cond = cond | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-    return cond
+    """Rows filed in any of `days` (year, month, day).
+
+    The IN-lists per folder column push into the scan (or prune folders) and
+    over-select at most across month ends; the day key check is then exact and
+    evaluates as a hash-set lookup however long the range is.
+    """
+    if not days:
+        return F.lit(False)
+    days = sorted(days)
+    superset = (F.col("year").isin(sorted({y for y, _, _ in days}))
+                & F.col("month").isin(sorted({m for _, m, _ in days}))
+                & F.col("day").isin(sorted({d for _, _, d in days})))
+    key = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    return superset & key.isin([y * 10000 + m * 100 + d for y, m, d in days])
 
 
 def classified_input(spark: SparkSession, tables: FeedTables, hours: Sequence[datetime],

@@ -180,19 +180,35 @@ def status_class_pivot_by_server(r: DataFrame) -> DataFrame:
 def sessionize_clients(r: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits per account and client address, split by `gap_minutes` of inactivity.
 
-    Rows with the same timestamp are combined first, so repeats and bursts cost
-    one row each in the ordered window.
+    Skew-safe in two steps.  Rows are first sessionized within (account,
+    address, hour bucket), so one busy address is spread over its hours; rows
+    with the same timestamp are combined before that.  The local sessions are
+    then stitched: consecutive sessions of a pair merge when the gap between one's
+    end and the next one's start is within the limit.  A pair then orders at
+    most one local session per burst, not one row per request, and the result
+    equals sessionizing the full ordered timeline.
     """
+    gap = gap_minutes * 60 * 1_000_000
+    micros = F.unix_micros(F.col("event_time"))
     keyed = (r.where(F.col("account_id").isNotNull() & F.col("client_ip").isNotNull())
              .groupBy("account_id", "client_ip", "event_time")
-             .agg(_count().alias("n"), F.sum("response_size").alias("b")))
-    w = Window.partitionBy("account_id", "client_ip").orderBy("event_time")
-    gap = F.unix_micros(F.col("event_time")) - F.unix_micros(F.lag("event_time").over(w))
-    starts = F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0)
-    sessions = keyed.withColumn("_start", starts).withColumn(
-        "_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (sessions.groupBy("account_id", "client_ip", "_session")
-            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+             .agg(_count().alias("n"), F.sum("response_size").alias("b"))
+             .withColumn("_bucket", F.floor(micros / F.lit(3600 * 1_000_000))))
+    w = Window.partitionBy("account_id", "client_ip", "_bucket").orderBy("event_time")
+    step = micros - F.unix_micros(F.lag("event_time").over(w))
+    starts = F.when(step.isNull() | (step > gap), 1).otherwise(0)
+    local = (keyed.withColumn("_start", starts)
+             .withColumn("_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("account_id", "client_ip", "_bucket", "_local")
+             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+                  F.sum("n").alias("n"), F.sum("b").alias("b")))
+    w2 = Window.partitionBy("account_id", "client_ip").orderBy("_first")
+    joined = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(w2))
+    new = F.when(joined.isNull() | (joined > gap), 1).otherwise(0)
+    stitched = local.withColumn("_new", new).withColumn(
+        "_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    return (stitched.groupBy("account_id", "client_ip", "_session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
                  F.sum("n").cast("bigint").alias("requests"),
                  F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes"))
             .drop("_session"))

@@ -119,10 +119,9 @@ def _assign_days(classified: DataFrame, covered: Sequence[datetime], boundary: s
 
 
 def _folders_for_days(days: Sequence[datetime], zone: str) -> Column:
-    cond = F.lit(False)
-    for d in days:
-        cond = cond | folder_predicate(day_folder(d, zone, WORDPRESS.partition_lag_days))
-    return cond
+    from loghaul.plans.loads import _days_predicate
+
+    return _days_predicate({tuple(day_folder(d, zone, WORDPRESS.partition_lag_days).values()) for d in days})
 
 
 def day_rows(spark: SparkSession, tables: FeedTables, t: str | datetime, boundary: str = windows.EXACT,
@@ -239,11 +238,18 @@ def _inventory_schema():
                         [T.StructField("inventory_version", T.LongType())])
 
 
+def _latest_inventory_version(lake: Lake) -> int | None:
+    versions = [int(v) for v in lake.partition_values("site_inventory", "inventory_version")]
+    return max(versions) if versions else None
+
+
 def read_inventory(lake: Lake) -> DataFrame:
     """The current inventory: the newest complete version of the inventory table."""
-    versions = lake.read_parquet("site_inventory", _inventory_schema())
-    latest = versions.agg(F.max("inventory_version")).collect()[0][0]
-    return versions.where(F.col("inventory_version") == F.lit(latest)).select(*schemas.INVENTORY_COLUMNS)
+    latest = _latest_inventory_version(lake)
+    if latest is None:
+        return lake.spark.createDataFrame([], _inventory_schema()).select(*schemas.INVENTORY_COLUMNS)
+    return (lake.read_parquet("site_inventory", _inventory_schema())
+            .where(F.col("inventory_version") == F.lit(latest)).select(*schemas.INVENTORY_COLUMNS))
 
 
 def site_inventory_upsert(spark: SparkSession, tables: FeedTables, lake: Lake,
@@ -253,9 +259,8 @@ def site_inventory_upsert(spark: SparkSession, tables: FeedTables, lake: Lake,
     Each merge writes a new version folder; the previous version stays intact
     until the new one is complete, so a failed merge changes nothing.
     """
-    versions = lake.read_parquet("site_inventory", _inventory_schema())
-    latest = versions.agg(F.max("inventory_version")).collect()[0][0]
-    current = versions.where(F.col("inventory_version") == F.lit(latest)).select(*schemas.INVENTORY_COLUMNS)
+    latest = _latest_inventory_version(lake)
+    current = read_inventory(lake)
     merged = merge_inventory(current, decode_site_snapshots(spark, tables, zone))
     version = (latest or 0) + 1
     merged.write.mode("overwrite").parquet(f"{lake.path('site_inventory')}/inventory_version={version}")

@@ -90,6 +90,17 @@ class Lake:
     def exists(self, table: str) -> bool:
         return self._path_exists(self.path(table))
 
+    def partition_values(self, table: str, column: str) -> list[str]:
+        """Values of a partition column, read from the folder names (no data is scanned)."""
+        if not self.exists(table):
+            return []
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        prefix = f"{column}="
+        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
     def read_orc(self, table: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned ORC table; an absent table reads as empty."""
         if not self.exists(table):
