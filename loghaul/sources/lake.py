@@ -219,3 +219,20 @@ class Lake:
         latest = self._cursor_versions().agg(F.max("version")).collect()[0][0]
         row = self.spark.createDataFrame([(name, text)], schemas.CURSORS)
         self._write_cursor_version(row, (latest or 0) + 1)
+
+
+ACCESS_LOG_TABLE_COMMENT = "Web access logs of all hosting feeds, one partition per loaded hour"
+
+
+def create_log_table(spark: SparkSession, table: str, location: str,
+                     comment: str = ACCESS_LOG_TABLE_COMMENT) -> None:
+    """Register the access-log folder as a catalog table (ORC, partitioned by job_id).
+
+    Column comments describe each field.  Partitions already in the folder are
+    picked up, so the table can be declared over data a lake has written.
+    """
+    cols = schemas.ddl(schemas.ACCESS_LOG, schemas.ACCESS_LOG_COMMENTS)
+    safe_comment = comment.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING ORC "
+              f"PARTITIONED BY (job_id) COMMENT '{safe_comment}' LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
