@@ -260,3 +260,11 @@ def test_inventory_merge_is_order_independent(spark, workdir):
     assert rows(ops.parse_cursors(spark.createDataFrame([("x", " 2014-11-20 09:20 -0700 ")], schemas.CURSORS))
                 .select("valid", "job_id")) == [{"valid": True, "job_id": "2014112009"}]
     assert F is not None
+
+
+def test_audit_folder_of_empty_batches_is_not_missing(spark, workdir):
+    tables = write_tables(spark, workdir, access=[message_row(1, "[]", 2014, 11, 20)])
+    audit = {r["feed"]: r for r in rows(ops.load_audit(spark, tables, T, "2014-11-20 14:00 -0700"))}
+    assert (audit["access_json"]["rows_read"], audit["access_json"]["input_missing"]) == (0, False)
+    assert audit["access_json"]["status"] == "ok"
+    assert audit["cache_json"]["input_missing"] is True and audit["cache_json"]["status"] == "missing"
