@@ -215,8 +215,8 @@ def site_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plugin_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(tables_dir)
-    return sites.plugin_popularity(wordpress.flatten_plugins(spark, t), wordpress.decode_site_snapshots(spark, t))
+    msgs = _tables(tables_dir).read(spark, "site_snapshots")
+    return sites.plugin_popularity(wordpress.decoded_snapshots(msgs).where("valid"))
 
 
 def wordpress_version_census(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Graph analyses as iterative DataFrame jobs.
 
-Each iteration is a join and an aggregation.  The iterated vector is cut
-from its lineage every iteration with a reliable `checkpoint()` into
-`spark.checkpoint.dir`, so plans stay one iteration deep and a lost executor
-only recomputes from the last checkpoint.  Only scalars (a node count, a convergence measure) reach the
+Each iteration is a join and an aggregation.  The iterated vector is
+persisted and cut from its lineage with a reliable `checkpoint()` into
+`spark.checkpoint.dir` every few iterations, so plans stay short and a lost
+executor only recomputes from the last checkpoint.  Only scalars (a node count, a convergence measure) reach the
 driver.
 """
 
@@ -28,37 +28,44 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     """PageRank with uniform teleport and dangling mass spread evenly; ranks sum to 1.
 
     rank(v) = (1 - d) / N + d * (sum over u->v of rank(u) * w(u,v) / out(u) + dangling / N)
+
+    Each step references the previous rank vector once (the node list comes
+    from a fixed table); the vector is persisted, and one small job per step
+    returns two scalars, the L1 change and the next dangling mass.  Lineage is
+    cut with a reliable checkpoint every few steps.
     """
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct().checkpoint(eager=True))
-    n = nodes.count()
+    from pyspark import StorageLevel
+
+    out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
+    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+             .join(out.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
+             .select("node", F.col("_has_out").isNull().alias("dangling"))
+             .checkpoint(eager=True))
+    stats = nodes.agg(F.count(F.lit(1)), F.count_if("dangling")).collect()[0]
+    n, n_dangling = stats[0], stats[1]
     if n == 0:
         return nodes.select(F.col("node").alias("host"), F.lit(0.0).alias("rank"))
-    out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
              .checkpoint(eager=True))
-    dangling = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti").checkpoint(eager=True)
-    rank = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    rank = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK)
+    dangling_mass = n_dangling / n
     base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
         contrib = (links.join(rank.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        mass = dangling.join(rank, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dm"))
-        new = (nodes.join(contrib.select(F.col("dst").alias("node"), "c"), "node", "left")
-               .withColumn("_k", F.lit(1)).join(F.broadcast(mass.withColumn("_k", F.lit(1))), "_k")
-               .select("node", (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0))
-                                                                + F.col("_dm") / F.lit(n))).alias("rank")))
-        # The rank vector feeds two branches of the next step; checkpointing it
-        # every step keeps each plan one iteration deep.
-        new = new.checkpoint(eager=True)
-        if i % CHECKPOINT_EVERY == 0:
-            delta = (new.join(rank.withColumnRenamed("rank", "_old"), "node")
-                     .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0])
-            rank = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            rank = new
+        new = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+               .select("node", "dangling",
+                       (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0))
+                                                        + F.lit(dangling_mass / n))).alias("rank")))
+        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        delta, dangling_mass = (new.join(rank.select("node", F.col("rank").alias("_old")), "node")
+                                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
+                                     F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)))
+                                .collect()[0])
+        rank.unpersist()
+        rank = new
+        if delta < tol:
+            break
     return rank.select(F.col("node").alias("host"), "rank")
 
 

@@ -95,10 +95,10 @@ def top_referrer_hosts(r: DataFrame, n: int = 20) -> DataFrame:
 
 
 def top_user_agents(r: DataFrame, n: int = 20) -> DataFrame:
-    agents = r.where(F.col("user_agent").isNotNull())
-    counts = agents.groupBy("user_agent").agg(_count().alias("requests"))
+    counts = r.where(F.col("user_agent").isNotNull()).groupBy("user_agent").agg(_count().alias("requests"))
     top = global_top_n(counts, [F.col("requests").desc(), F.col("user_agent").asc()], n)
-    total = agents.agg(_count().alias("_total"))
+    # The total comes from the same aggregation, whose shuffle output is reused.
+    total = counts.agg(F.sum("requests").alias("_total"))
     return (_with_constant_total(top, total)
             .select(F.col("rank").cast("int"), "user_agent", "requests",
                     (F.col("requests") / F.col("_total")).alias("share")))
@@ -221,10 +221,12 @@ def bot_request_share(r: DataFrame) -> DataFrame:
 
 
 def top_accounts_by_requests(r: DataFrame, n: int = 10) -> DataFrame:
-    counts = (r.where(F.col("account_id").isNotNull()).groupBy("account_id")
+    counts = (r.groupBy("account_id")
               .agg(_count().alias("requests"), F.sum("response_size").cast("bigint").alias("bytes")))
-    top = global_top_n(counts, [F.col("requests").desc(), F.col("account_id").asc()], n)
-    total = r.agg(_count().alias("_total"))
+    top = global_top_n(counts.where(F.col("account_id").isNotNull()),
+                       [F.col("requests").desc(), F.col("account_id").asc()], n)
+    # All rows, null accounts included, from the same aggregation.
+    total = counts.agg(F.sum("requests").alias("_total"))
     return (_with_constant_total(top, total)
             .select(F.col("rank").cast("int"), "account_id", "requests",
                     (F.col("requests") / F.col("_total")).alias("share"), "bytes"))
