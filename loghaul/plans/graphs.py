@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loghaul.functions.text import referrer_host, url_host
+from loghaul.sources.lake import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 8
 
@@ -36,6 +37,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     """
     from pyspark import StorageLevel
 
+    ensure_checkpoint_dir(edges.sparkSession)
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
              .join(out.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
@@ -75,6 +77,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     Returns one row per left node with the smallest left node of its component
     (binary string order) and the component's number of left nodes.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("left", "right").distinct().checkpoint(eager=True)
     labels = edges.select("left").distinct().select("left", F.col("left").alias("label"))
     for i in range(1, max_iter + 1):

@@ -35,6 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make reliable `checkpoint()` use the session's `spark.checkpoint.dir`.
+
+    The setting is only picked up by the SparkContext when present at start;
+    a session that set it later gets it applied here.  No folder is invented.
+    """
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root
+
+
 def new_run_id() -> str:
     return "run-" + uuid.uuid4().hex[:12]
 
