@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loghaul.functions import json as J
-from loghaul.sources.feeds import JsonFeed
 
 
 def message_records(v: Column, batched: bool) -> Column:
@@ -46,7 +45,3 @@ def explode_records(messages: DataFrame, batched: bool, keep: list[str] | None =
         F.when(~F.col("bad_json"), F.col("_pos")).cast("int").alias("record_index"),
         "rec",
     )
-
-
-def decode_feed(messages: DataFrame, feed: JsonFeed, keep: list[str] | None = None) -> DataFrame:
-    return explode_records(messages, feed.batched, keep)

@@ -158,16 +158,6 @@ def folder_predicate(folder: dict[str, int]) -> Column:
     return cond
 
 
-def folders_predicate(folders: list[dict[str, int]]) -> Column:
-    """Rows in any of the given folders (an IN-list per folder shape)."""
-    if not folders:
-        return F.lit(False)
-    cond = F.lit(False)
-    for f in folders:
-        cond = cond | folder_predicate(f)
-    return cond
-
-
 def select_folder(df: DataFrame, folder: dict[str, int]) -> DataFrame:
     return df.where(folder_predicate(folder))
 

@@ -36,7 +36,10 @@ def workdir():
 
 
 def server_row(**kw):
-    """A server-log row with every LogEntry field; unspecified fields are null."""
+    """A server-log row with every LogEntry field; unspecified fields are null.
+
+    Addresses, hosts and accounts here are made up for the tests.
+    """
     row = {f.name: None for f in schemas.SERVER_LOGS.fields}
     row.update(bytes_sent=100, bytes_received=10, status=200, method="GET", client_ip="192.0.2.1",
                customer_id="c1", server_name="web1", site_name="site1.example", uri_stem="site1.example/a",
