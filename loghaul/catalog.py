@@ -329,6 +329,12 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          ("access_batches", "cache_messages", "site_snapshots")})
 
 
+def json_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(tables_dir)
+    return quality.json_arrival_lag(t.read(spark, "access_batches"), t.read(spark, "cache_messages"),
+                                    t.read(spark, "site_snapshots"))
+
+
 def unknown_json_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(tables_dir)
     return quality.unknown_json_keys(t.read(spark, "access_batches"), t.read(spark, "cache_messages"),

@@ -64,7 +64,8 @@ def duplicate_deliveries(messages: dict[str, DataFrame]) -> DataFrame:
 
 
 def _records(messages: DataFrame, batched: bool) -> DataFrame:
-    return explode_records(messages, batched, keep=["msg_offset"]).where(~F.col("bad_json"))
+    keep = [c for c in ("msg_offset", "year", "month", "day") if c in messages.columns]
+    return explode_records(messages, batched, keep=keep).where(~F.col("bad_json"))
 
 
 def unknown_json_keys(access: DataFrame, cache: DataFrame, sites: DataFrame) -> DataFrame:
@@ -114,3 +115,22 @@ def invalid_value_report(access: DataFrame, cache: DataFrame, server_logs: DataF
             .groupBy("feed", F.col("c.field").alias("field"))
             .agg(F.count_if("c.invalid").alias("invalid"), F.count_if("c.present").alias("present"))
             .where(F.col("invalid") > 0))
+
+
+def json_arrival_lag(access: DataFrame, cache: DataFrame, sites: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Per JSON feed, records by how many days their folder date is after their event date.
+
+    Folder dates of site snapshots are moved one day forward first (their
+    folders run a day behind), so 0 means filed as expected for every feed.  Records
+    with an invalid event time are not counted.
+    """
+    parts = []
+    for feed, df in ((ACCESS_JSON, access), (CACHE_JSON, cache), (WORDPRESS, sites)):
+        recs = _records(df.select("msg_offset", "json", "year", "month", "day"), feed.batched)
+        et = times.parse_iso_instant(J.field_text(F.col("rec"), feed.keys["event_time"]), zone)
+        folder = F.date_add(F.make_date("year", "month", "day"), feed.partition_lag_days)
+        parts.append(recs.select(F.lit(feed.name).alias("feed"),
+                                 F.datediff(folder, times.local_date(et, zone)).alias("lag_days"))
+                     .where(F.col("lag_days").isNotNull()))
+    return (reduce(lambda a, b: a.unionByName(b), parts)
+            .groupBy("feed", "lag_days").agg(F.count(F.lit(1)).alias("records")))
