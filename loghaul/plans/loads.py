@@ -377,3 +377,29 @@ def write_quarantine_scan(lake: Lake, rejects: DataFrame) -> str:
     path = lake.path("quarantine_scan")
     rejects.select(*schemas.QUARANTINE_COLUMNS).write.mode("overwrite").partitionBy("feed").parquet(path)
     return path
+
+
+EVENT_HOUR_TABLE = "access_logs_by_event_hour"
+
+
+def store_rows_by_event_hour(spark: SparkSession, tables: FeedTables, lake: Lake,
+                             start: str | datetime | None = None, end: str | datetime | None = None,
+                             zone: str = times.LOG_ZONE) -> dict[str, int]:
+    """Materialize R as an ORC table partitioned by event hour, decoding the feeds once.
+
+    With `start` and `end`, only the event hours in [floor(start), end) are
+    replaced (empty ones included) and other hours are untouched; without them
+    every hour present in the feeds is written.  Reports then read the table
+    (`read_rows_by_event_hour`) instead of decoding raw messages again.
+    """
+    rows = rebucket_by_event_hour(spark, tables, zone)
+    if start is None or end is None:
+        labels = None
+    else:
+        labels = [times.hour_label(h, zone) for h in times.hour_range(times.as_instant(start),
+                                                                        times.as_instant(end))]
+    return lake.replace_partitions(rows, EVENT_HOUR_TABLE, schemas.ACCESS_LOG, labels, rebalance=True)
+
+
+def read_rows_by_event_hour(lake: Lake) -> DataFrame:
+    return lake.read_orc(EVENT_HOUR_TABLE, schemas.ACCESS_LOG)

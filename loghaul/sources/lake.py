@@ -127,22 +127,26 @@ class Lake:
 
     # -- partition writes --------------------------------------------------
     def replace_partitions(self, rows: DataFrame, table: str, schema: T.StructType,
-                           covered: Iterable[str], partition_col: str = "job_id",
+                           covered: Iterable[str] | None, partition_col: str = "job_id",
                            rebalance: bool = False) -> dict[str, int]:
         """Replace every partition in `covered` with the rows carrying its value.
 
         Returns the rows written per covered partition (0 for emptied ones).
         Rows whose partition value is outside `covered` are an error of the
-        caller and are not written.  Row counts come from an observation of the
-        same write pass, so the input is read once.
+        caller and are not written.  With `covered=None` the partitions are
+        whatever values the rows hold.  Row counts come from an observation of
+        the same write pass, so the input is read once.
         """
-        covered = list(dict.fromkeys(covered))
         cols = [f.name for f in schema.fields]
-        data = rows.where(F.col(partition_col).isin(covered)).select(*cols)
+        if covered is None:
+            data = rows.select(*cols)
+        else:
+            covered = list(dict.fromkeys(covered))
+            data = rows.where(F.col(partition_col).isin(covered)).select(*cols)
         if rebalance:
             data = data.hint("rebalance", partition_col)
-        # The set of partition values written is bounded by `covered`, so it is
-        # safe to gather it in the observation of the write pass.
+        # The set of partition values written (one per hour or day of the
+        # output, never per row) is small enough to gather in the observation.
         obs = Observation(f"write_{table}")
         observed = data.observe(obs, F.count(F.lit(1)).alias("rows"),
                                 F.collect_set(partition_col).alias("present"))
@@ -156,6 +160,8 @@ class Lake:
             written = self._partition_counts(table, schema, present, partition_col)
         else:
             written = {}
+        if covered is None:
+            return written
         empty_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
         result = {}
         for value in covered:

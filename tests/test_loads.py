@@ -284,3 +284,19 @@ def test_history_merge_closes_the_open_row(spark, workdir):
     assert merged == whole
     assert [(r["version"], r["is_current"]) for r in merged] == [("4.0", False), ("4.1", False), ("4.0", True)]
     assert merged[0]["valid_to"] == merged[1]["valid_from"]
+
+
+def test_materialized_event_hours_equal_rebucketing(spark, workdir):
+    tables = access_tables(spark, workdir)
+    lake = Lake(spark, workdir + "/lake")
+    counts = loads.store_rows_by_event_hour(spark, tables, lake)
+    stored = loads.read_rows_by_event_hour(lake)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, loads.rebucket_by_event_hour(spark, tables)
+                                                                 .collect()))
+    assert sum(counts.values()) == stored.count()
+    # Replacing one hour range leaves the other hours as they were.
+    empty = write_tables(spark, workdir + "/empty")
+    loads.store_rows_by_event_hour(spark, empty, lake, "2014-11-20 13:00 -0700", "2014-11-20 14:00 -0700")
+    after = loads.read_rows_by_event_hour(lake)
+    assert after.where("job_id = '2014112013'").count() == 0
+    assert after.where("job_id = '2014112012'").count() == stored.where("job_id = '2014112012'").count()
