@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,25 @@ from loghaul.functions.text import referrer_host, url_host
 from loghaul.sources.lake import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 8
+# Vector rows per shuffle partition in the iterations (a few tens of MB).
+ROWS_PER_PARTITION = 1_000_000
+
+
+@contextmanager
+def sized_shuffles(spark, rows: int):
+    """Run the iterations with shuffle partitions sized to the iterated vector.
+
+    Each step shuffles the whole vector; sizing the partitions to it keeps a
+    small graph from paying for hundreds of near-empty tasks per step and a
+    large one from crowding into too few.  The session value is restored.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, min(int(old) * 4, -(-rows // ROWS_PER_PARTITION)))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
 
 
 def referral_edges(r: DataFrame) -> DataFrame:
@@ -35,8 +56,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     returns two scalars, the L1 change and the next dangling mass.  Lineage is
     cut with a reliable checkpoint every few steps.
     """
-    from pyspark import StorageLevel
-
     ensure_checkpoint_dir(edges.sparkSession)
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -49,6 +68,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         return nodes.select(F.col("node").alias("host"), F.lit(0.0).alias("rank"))
     links = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
              .checkpoint(eager=True))
+    with sized_shuffles(edges.sparkSession, n):
+        return _power_iterations(nodes, links, n, n_dangling, damping, tol, max_iter)
+
+
+def _power_iterations(nodes: DataFrame, links: DataFrame, n: int, n_dangling: int, damping: float, tol: float,
+                      max_iter: int) -> DataFrame:
+    from pyspark import StorageLevel
+
     rank = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK)
     dangling_mass = n_dangling / n
     base = (1.0 - damping) / n
@@ -79,6 +106,11 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("left", "right").distinct().checkpoint(eager=True)
+    with sized_shuffles(edges.sparkSession, edges.count()):
+        return _propagate_labels(edges, max_iter)
+
+
+def _propagate_labels(edges: DataFrame, max_iter: int) -> DataFrame:
     labels = edges.select("left").distinct().select("left", F.col("left").alias("label"))
     for i in range(1, max_iter + 1):
         right_label = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))

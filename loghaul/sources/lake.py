@@ -28,11 +28,18 @@ from loghaul import schemas
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir` (required)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    """The shared folder for job state: `spark.checkpoint.dir` as the session sets it.
+
+    Only when the session sets none, a `_checkpoints` folder under the
+    session's warehouse directory (`spark.sql.warehouse.dir`) is used.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
         raise ValueError("set spark.checkpoint.dir to a shared folder for job state and outputs")
-    return root
+    return warehouse.rstrip("/") + "/_checkpoints"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
