@@ -95,7 +95,9 @@ def _power_iterations(nodes: DataFrame, links: DataFrame, n: int, n_dangling: in
         rank = new
         if delta < tol:
             break
-    return rank.select(F.col("node").alias("host"), "rank")
+    final = rank.checkpoint(eager=True)
+    rank.unpersist()
+    return final.select(F.col("node").alias("host"), "rank")
 
 
 def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
