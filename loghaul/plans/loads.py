@@ -218,29 +218,6 @@ def assign_hours(classified: DataFrame, covered: Sequence[datetime], opts: LoadO
             .drop("_hour"))
 
 
-def reject_hours(classified: DataFrame, covered: Sequence[datetime], feeds: Sequence = ACCESS_FEEDS,
-                 zone: str = times.LOG_ZONE) -> DataFrame:
-    """Rejects, each once per covered hour whose load read its folder, with that job_id."""
-    off = times.zone_offset_seconds(zone)
-
-    def folder_hours(feed) -> Column:
-        if isinstance(feed, ServerFeed):
-            return F.array(times.folder_hour(F.col("year"), F.col("month"), F.col("day"), F.col("hour"),
-                                             zone, lag_days=feed.partition_lag_days))
-        day = F.date_add(F.make_date(F.col("year"), F.col("month"), F.col("day")), feed.partition_lag_days)
-        start = F.unix_date(day).cast("long") * 86400 - off
-        return F.transform(F.sequence(F.lit(0), F.lit(23)),
-                           lambda i: F.timestamp_seconds(start + i.cast("long") * 3600))
-
-    covered = sorted(covered)
-    in_set = F.col("_hour").isin([times.instant_lit(c) for c in covered]) if covered else F.lit(False)
-    return (classified.where(F.col("reason").isNotNull())
-            .withColumn("_hour", F.explode(_feed_case(feeds, folder_hours)))
-            .where(in_set)
-            .withColumn("job_id", times.hour_job_id(F.col("_hour"), zone))
-            .drop("_hour"))
-
-
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------
@@ -292,7 +269,8 @@ def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Seque
         labels = [times.hour_label(h, opts.zone) for h in hours]
         counts = lake.replace_partitions(rows, "access_logs", schemas.ACCESS_LOG, labels,
                                          rebalance=len(hours) > 1)
-        lake.write_quarantine(reject_hours(classified, hours, feeds, opts.zone), job, labels)
+        sources = sorted({Lake.source_id(f.name, feed_folder(f, h, opts.zone)) for f in feeds for h in hours})
+        lake.write_quarantine(classified.where(F.col("reason").isNotNull()), sources)
     finally:
         classified.unpersist()
     run_id = new_run_id()

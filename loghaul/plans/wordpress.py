@@ -156,10 +156,10 @@ def load_days(spark: SparkSession, tables: FeedTables, lake: Lake, days: Sequenc
             rows = site_rows(_assign_days(classified, days, boundary, zone), extra=["job_id"])
         counts = lake.replace_partitions(rows, "wordpress_sites", schemas.WORDPRESS_SITES, labels,
                                          rebalance=len(days) > 1)
-        rejects = classified.where(F.col("reason").isNotNull())
-        folder_day = F.date_add(F.make_date("year", "month", "day"), WORDPRESS.partition_lag_days)
-        rejects = rejects.withColumn("job_id", F.date_format(folder_day, "yyyyMMdd"))
-        lake.write_quarantine(rejects.select(*schemas.QUARANTINE_COLUMNS, "job_id"), DAILY_JOB, labels)
+        sources = sorted({Lake.source_id(WORDPRESS.name, day_folder(d, zone, WORDPRESS.partition_lag_days))
+                          for d in days})
+        rejects = classified.where(F.col("reason").isNotNull()).withColumn("hour", F.lit(None).cast("int"))
+        lake.write_quarantine(rejects, sources)
     finally:
         classified.unpersist()
     run_id = new_run_id()

@@ -19,7 +19,7 @@ import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -169,11 +169,14 @@ class Lake:
             written = {}
         if covered is None:
             return written
+        # An absent partition already reads as empty; only an existing one that
+        # got no rows this time is rewritten empty (one listing finds them).
         empty_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
+        existing = set(self.partition_values(table, partition_col))
         result = {}
         for value in covered:
             n = written.get(value, 0)
-            if n == 0:
+            if n == 0 and value in existing:
                 self._write_empty_partition(table, empty_schema, partition_col, value)
             result[value] = n
         return result
@@ -192,22 +195,37 @@ class Lake:
          .orc(f"{self.path(table)}/{partition_col}={value}"))
 
     # -- quarantine ----------------------------------------------------------
-    def write_quarantine(self, rejects: DataFrame, job: str, slices: Iterable[str]) -> None:
-        """Replace the quarantine of `job` for the given slices (job ids) with `rejects`.
-
-        `rejects` must carry a `job_id` column naming the slice each reject
-        belongs to.
+    QUARANTINE_TABLE = T.StructType(schemas.QUARANTINE.fields + [T.StructField("source", T.StringType())])
+
+    @staticmethod
+    def source_id(feed: str, folder: dict[str, int]) -> str:
+        """Quarantine slice of one input folder: feed plus the folder as yyyyMMdd[HH]."""
+        label = f"{folder['year']:04d}{folder['month']:02d}{folder['day']:02d}"
+        if folder.get("hour") is not None:
+            label += f"{folder['hour']:02d}"
+        return f"{feed}_{label}"
+
+    @staticmethod
+    def source_col() -> Column:
+        def pad(c: str) -> Column:
+            return F.lpad(F.col(c).cast("string"), 2, "0")
+
+        return F.concat(F.col("feed"), F.lit("_"), F.lpad(F.col("year").cast("string"), 4, "0"), pad("month"),
+                        pad("day"), F.coalesce(pad("hour"), F.lit("")))
+
+    def write_quarantine(self, rejects: DataFrame, sources: Iterable[str]) -> dict[str, int]:
+        """Replace the quarantine slices of the given input folders with their rejects.
+
+        Rejects belong to the folder they were read from, so a folder read by
+        several loads (a JSON day folder serves 24 hourly loads) keeps one copy
+        of each rejected unit, and rereading a folder replaces its slice.
+        `rejects` carries the quarantine columns and the folder columns.
         """
-        slices = list(dict.fromkeys(slices))
-        cols = schemas.QUARANTINE_COLUMNS + ["job", "job_id"]
-        data = rejects.withColumn("job", F.lit(job)).where(F.col("job_id").isin(slices)).select(*cols)
-        (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("job", "job_id").parquet(self.quarantine))
+        data = rejects.withColumn("source", self.source_col())
+        return self.replace_partitions(data, "quarantine", self.QUARANTINE_TABLE, list(sources), "source")
 
     def read_quarantine(self) -> DataFrame:
-        schema = T.StructType(schemas.QUARANTINE.fields + [T.StructField("job", T.StringType()),
-                                                           T.StructField("job_id", T.StringType())])
-        return self.read_parquet("quarantine", schema)
+        return self.read_orc("quarantine", self.QUARANTINE_TABLE)
 
     # -- ledger and cursors ----------------------------------------------------
     def read_ledger(self) -> DataFrame:

@@ -300,3 +300,18 @@ def test_materialized_event_hours_equal_rebucketing(spark, workdir):
     after = loads.read_rows_by_event_hour(lake)
     assert after.where("job_id = '2014112013'").count() == 0
     assert after.where("job_id = '2014112012'").count() == stored.where("job_id = '2014112012'").count()
+
+
+def test_quarantine_keeps_one_copy_per_input_folder(spark, workdir):
+    tables = access_tables(spark, workdir)
+    lake = Lake(spark, workdir + "/lake")
+    opts = loads.LoadOptions(allow_missing=True)
+    loads.access_logs_hourly(spark, tables, lake, T, opts)
+    loads.access_logs_hourly(spark, tables, lake, "2014-11-20 14:00 -0700", opts)
+    reasons = Counter((r["feed"], r["reason"]) for r in rows(lake.read_quarantine()))
+    # Both hours read the same JSON day folder; its rejects are kept once.
+    assert reasons[("access_json", "bad_json")] == 2 and reasons[("cache_json", "bad_json")] == 2
+    fixed = access_tables(spark, workdir + "/fixed", server=[], access=[], cache=[])
+    loads.access_logs_hourly(spark, fixed, lake, T, opts)
+    left = Counter(r["feed"] for r in rows(lake.read_quarantine()))
+    assert left == {}  # every folder T reads was reread and had no rejects
