@@ -130,6 +130,7 @@ def _propagate_labels(edges: DataFrame, max_iter: int) -> DataFrame:
 
 
 def account_ip_components(r: DataFrame) -> DataFrame:
+    """Accounts grouped into components linked through shared client addresses."""
     edges = (r.where(F.col("account_id").isNotNull() & F.col("client_ip").isNotNull())
              .select(F.col("account_id").alias("left"), F.col("client_ip").alias("right")))
     return connected_components(edges).select(F.col("left").alias("account_id"), "component_id",
@@ -137,4 +138,5 @@ def account_ip_components(r: DataFrame) -> DataFrame:
 
 
 def referrer_graph_pagerank(r: DataFrame) -> DataFrame:
+    """PageRank of hosts on the graph of referrals from referring to requested hosts."""
     return pagerank(referral_edges(r))

@@ -41,6 +41,7 @@ def _with_constant_total(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def hourly_traffic_rollup(r: DataFrame) -> DataFrame:
+    """Requests, bytes, client and server errors and distinct clients per hour, product and account."""
     code = F.col("response_code")
     return r.groupBy("job_id", "product", "account_id").agg(
         _count().alias("requests"),
@@ -52,6 +53,7 @@ def hourly_traffic_rollup(r: DataFrame) -> DataFrame:
 
 
 def account_daily_bandwidth(r: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Requests, bytes and largest response per account and day, the basis for billing."""
     return (r.where(F.col("account_id").isNotNull())
             .groupBy("account_id", _day(zone))
             .agg(_count().alias("requests"), _bytes().alias("bytes"),
@@ -59,6 +61,7 @@ def account_daily_bandwidth(r: DataFrame, zone: str = ZONE) -> DataFrame:
 
 
 def status_code_distribution(r: DataFrame) -> DataFrame:
+    """Requests per hour, product and response code with the code's share of the hour."""
     counts = r.groupBy("job_id", "product", "response_code").agg(_count().alias("requests"))
     # A (job_id, product) group holds one row per distinct response code.
     total = F.sum("requests").over(Window.partitionBy("job_id", "product"))
@@ -66,6 +69,7 @@ def status_code_distribution(r: DataFrame) -> DataFrame:
 
 
 def top_uris_per_account(r: DataFrame, n: int = 10) -> DataFrame:
+    """The n most requested URIs of each account."""
     counts = (r.where(F.col("account_id").isNotNull() & F.col("uri_request").isNotNull())
               .groupBy("account_id", "uri_request").agg(_count().alias("requests")))
     ranked = top_n_per_group(counts, ["account_id"], ["uri_request"],
@@ -74,6 +78,7 @@ def top_uris_per_account(r: DataFrame, n: int = 10) -> DataFrame:
 
 
 def error_rate_by_server(r: DataFrame) -> DataFrame:
+    """Requests, server errors and error rate per web server and hour."""
     return (r.where(F.col("hostname").isNotNull())
             .groupBy("hostname", "job_id")
             .agg(_count().alias("requests"), F.count_if(F.col("response_code") >= 500).alias("errors"))
@@ -81,12 +86,14 @@ def error_rate_by_server(r: DataFrame) -> DataFrame:
 
 
 def distinct_clients_per_account(r: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Exact distinct client addresses and requests per account and day."""
     return (r.where(F.col("account_id").isNotNull())
             .groupBy("account_id", _day(zone))
             .agg(F.count_distinct("client_ip").alias("clients"), _count().alias("requests")))
 
 
 def top_referrer_hosts(r: DataFrame, n: int = 20) -> DataFrame:
+    """The n referring hosts that send the most requests."""
     counts = (r.select(referrer_host(F.col("referrer")).alias("referrer_host"))
               .where(F.col("referrer_host").isNotNull())
               .groupBy("referrer_host").agg(_count().alias("requests")))
@@ -95,6 +102,7 @@ def top_referrer_hosts(r: DataFrame, n: int = 20) -> DataFrame:
 
 
 def top_user_agents(r: DataFrame, n: int = 20) -> DataFrame:
+    """The n most frequent user agents with their share of requests that carry an agent."""
     counts = r.where(F.col("user_agent").isNotNull()).groupBy("user_agent").agg(_count().alias("requests"))
     top = global_top_n(counts, [F.col("requests").desc(), F.col("user_agent").asc()], n)
     # The total comes from the same aggregation, whose shuffle output is reused.
@@ -105,6 +113,7 @@ def top_user_agents(r: DataFrame, n: int = 20) -> DataFrame:
 
 
 def peak_hour_per_account(r: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Each account's busiest event hour per day (ties: earliest) and its requests."""
     hourly = (r.where(F.col("account_id").isNotNull())
               .groupBy("account_id", _day(zone), "job_id").agg(_count().alias("requests")))
     # Most rows first, then the earliest hour: the smallest (-requests, job_id).
@@ -116,11 +125,13 @@ def peak_hour_per_account(r: DataFrame, zone: str = ZONE) -> DataFrame:
 
 
 def method_mix_by_product(r: DataFrame) -> DataFrame:
+    """Requests per product and HTTP method with the method's share of the product."""
     counts = r.groupBy("product", "method").agg(_count().alias("requests"))
     return counts.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("product")))
 
 
 def client_ip_top_talkers(r: DataFrame, n: int = 10) -> DataFrame:
+    """The n busiest client addresses of each hour with their distinct accounts."""
     counts = (r.where(F.col("client_ip").isNotNull())
               .groupBy("job_id", "client_ip")
               .agg(_count().alias("requests"), F.count_distinct("account_id").alias("accounts")))
@@ -130,6 +141,7 @@ def client_ip_top_talkers(r: DataFrame, n: int = 10) -> DataFrame:
 
 
 def running_bandwidth_per_account(r: DataFrame) -> DataFrame:
+    """Bytes per account and hour with the running total over the account's hours."""
     hourly = (r.where(F.col("account_id").isNotNull())
               .groupBy("account_id", "job_id").agg(_bytes().alias("bytes")))
     # One row per account and hour: the running sum is over hours, not requests.
@@ -138,6 +150,7 @@ def running_bandwidth_per_account(r: DataFrame) -> DataFrame:
 
 
 def new_client_ips_per_day(r: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Distinct client addresses per account and day, and how many are seen for the first time."""
     pairs = (r.where(F.col("account_id").isNotNull() & F.col("client_ip").isNotNull())
              .select("account_id", "client_ip", _day(zone)).distinct())
     first = F.min("day").over(Window.partitionBy("account_id", "client_ip"))
@@ -147,11 +160,13 @@ def new_client_ips_per_day(r: DataFrame, zone: str = ZONE) -> DataFrame:
 
 
 def hourly_active_accounts(r: DataFrame) -> DataFrame:
+    """Distinct accounts and requests per hour and product."""
     return r.groupBy("job_id", "product").agg(F.count_distinct("account_id").alias("accounts"),
                                               _count().alias("requests"))
 
 
 def response_size_stats_by_product(r: DataFrame) -> DataFrame:
+    """Count, min, max, mean, sample deviation and total of response sizes per product."""
     size = F.col("response_size")
     return r.groupBy("product").agg(
         _count().alias("requests"),
@@ -165,6 +180,7 @@ def response_size_stats_by_product(r: DataFrame) -> DataFrame:
 
 
 def status_class_pivot_by_server(r: DataFrame) -> DataFrame:
+    """Requests per web server split into 2xx, 3xx, 4xx, 5xx and other."""
     code = F.col("response_code")
 
     def between(lo: int, hi: int) -> Column:
@@ -215,12 +231,14 @@ def sessionize_clients(r: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def bot_request_share(r: DataFrame) -> DataFrame:
+    """Share of each account's requests from agents naming themselves bots, spiders or crawlers."""
     return (r.where(F.col("account_id").isNotNull()).groupBy("account_id")
             .agg(_count().alias("requests"), F.count_if(is_bot_agent(F.col("user_agent"))).alias("bot_requests"))
             .withColumn("bot_share", F.col("bot_requests") / F.col("requests")))
 
 
 def top_accounts_by_requests(r: DataFrame, n: int = 10) -> DataFrame:
+    """The n accounts with the most requests, their share of all requests and their bytes."""
     counts = (r.groupBy("account_id")
               .agg(_count().alias("requests"), F.sum("response_size").cast("bigint").alias("bytes")))
     top = global_top_n(counts.where(F.col("account_id").isNotNull()),
@@ -233,6 +251,7 @@ def top_accounts_by_requests(r: DataFrame, n: int = 10) -> DataFrame:
 
 
 def response_size_histogram(r: DataFrame) -> DataFrame:
+    """Responses and bytes per product in power-of-two size buckets."""
     size = F.col("response_size")
     # floor(log2(size)) exactly: the bit length of the integer minus one.
     bucket = F.when(size <= 0, F.lit(-1)).otherwise(F.length(F.bin(size)) - 1).cast("int")
