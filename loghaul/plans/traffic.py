@@ -193,12 +193,12 @@ def status_class_pivot_by_server(r: DataFrame) -> DataFrame:
         _count().alias("total")))
 
 
-def sessionize_clients(r: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessionize_clients(r: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 15) -> DataFrame:
     """Visits per account and client address, split by `gap_minutes` of inactivity.
 
     Skew-safe in two steps.  Rows are first sessionized within (account,
-    address, hour bucket), so one busy address is spread over its hours; rows
-    with the same timestamp are combined before that.  The local sessions are
+    address, time bucket of `bucket_minutes`), so one busy address is spread
+    over its buckets; rows with the same timestamp are combined before that.  The local sessions are
     then stitched: consecutive sessions of a pair merge when the gap between one's
     end and the next one's start is within the limit.  A pair then orders at
     most one local session per burst, not one row per request, and the result
@@ -209,7 +209,7 @@ def sessionize_clients(r: DataFrame, gap_minutes: int = 30) -> DataFrame:
     keyed = (r.where(F.col("account_id").isNotNull() & F.col("client_ip").isNotNull())
              .groupBy("account_id", "client_ip", "event_time")
              .agg(_count().alias("n"), F.sum("response_size").alias("b"))
-             .withColumn("_bucket", F.floor(micros / F.lit(3600 * 1_000_000))))
+             .withColumn("_bucket", F.floor(micros / F.lit(bucket_minutes * 60 * 1_000_000))))
     w = Window.partitionBy("account_id", "client_ip", "_bucket").orderBy("event_time")
     step = micros - F.unix_micros(F.lag("event_time").over(w))
     starts = F.when(step.isNull() | (step > gap), 1).otherwise(0)
