@@ -1,13 +1,15 @@
 """DuckDB statements that state what several reports return, used to test them.
 
-Each `<report>.sql` file is either standalone or a query over `r`, the access
-rows of `access_rows.sql`; `statement` returns the runnable text with `r`
+Each `<report>.sql` file is standalone or a query over `r`, the access rows of
+`access_rows.sql`, and/or `snaps`, the decoded site snapshots of
+`site_snapshots.sql`; `statement` returns the runnable text with those
 defined.  Tables are expected as views under their own names.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 _DIR = os.path.dirname(os.path.abspath(__file__))
 
@@ -17,18 +19,23 @@ def _read(name: str) -> str:
         return "\n".join(line for line in f.read().splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+_ROW_SETS = {"r": "access_rows", "snaps": "site_snapshots"}
+
+
 def names() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and f != "access_rows.sql")
+    return sorted(f[:-4] for f in os.listdir(_DIR)
+                  if f.endswith(".sql") and f[:-4] not in _ROW_SETS.values())
 
 
 def statement(name: str) -> str:
     body = _read(name)
-    if "FROM r" not in body and "JOIN r" not in body:
+    used = [f"{alias} AS (\n{_read(source)}\n)" for alias, source in _ROW_SETS.items()
+            if re.search(rf"\b(FROM|JOIN)\s+{alias}\b", body)]
+    if not used:
         return body
-    r = f"r AS (\n{_read('access_rows')}\n)"
     if body.upper().startswith("WITH "):
-        return f"WITH {r},\n{body[5:]}"
-    return f"WITH {r}\n{body}"
+        return "WITH " + ",\n".join(used) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(used) + "\n" + body
 
 
 def statements() -> dict[str, str]:
