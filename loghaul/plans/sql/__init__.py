@@ -1,9 +1,9 @@
 """DuckDB statements that state what several reports return, used to test them.
 
 Each `<report>.sql` file is standalone or a query over `r`, the access rows of
-`access_rows.sql`, and/or `snaps`, the decoded site snapshots of
-`site_snapshots.sql`; `statement` returns the runnable text with those
-defined.  Tables are expected as views under their own names.
+`access_rows.sql`, `fr`, the same rows with feed and folder (`feed_rows.sql`),
+and/or `snaps`, the decoded site snapshots of `site_snapshots.sql`;
+`statement` returns the runnable text with those defined.  Tables are expected as views under their own names.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def _read(name: str) -> str:
         return "\n".join(line for line in f.read().splitlines() if not line.lstrip().startswith("--")).strip()
 
 
-_ROW_SETS = {"r": "access_rows", "snaps": "site_snapshots"}
+_ROW_SETS = {"r": "access_rows", "fr": "feed_rows", "snaps": "site_snapshots"}
 
 
 def names() -> list[str]:
@@ -30,7 +30,7 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     body = _read(name)
     used = [f"{alias} AS (\n{_read(source)}\n)" for alias, source in _ROW_SETS.items()
-            if re.search(rf"\b(FROM|JOIN)\s+{alias}\b", body)]
+            if re.search(rf"\b(FROM|JOIN)\s+{alias}\b|,\s*{alias}\b", body)]
     if not used:
         return body
     if body.upper().startswith("WITH "):
