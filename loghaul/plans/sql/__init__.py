@@ -33,6 +33,8 @@ def statement(name: str) -> str:
             if re.search(rf"\b(FROM|JOIN)\s+{alias}\b|,\s*{alias}\b", body)]
     if not used:
         return body
+    if body.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + ",\n".join(used) + ",\n" + body[len("WITH RECURSIVE "):]
     if body.upper().startswith("WITH "):
         return "WITH " + ",\n".join(used) + ",\n" + body[5:]
     return "WITH " + ",\n".join(used) + "\n" + body
