@@ -135,14 +135,16 @@ class Lake:
     # -- partition writes --------------------------------------------------
     def replace_partitions(self, rows: DataFrame, table: str, schema: T.StructType,
                            covered: Iterable[str] | None, partition_col: str = "job_id",
-                           rebalance: bool = False) -> dict[str, int]:
+                           rebalance: bool = False, count_rows: bool = True) -> dict[str, int | None]:
         """Replace every partition in `covered` with the rows carrying its value.
 
         Returns the rows written per covered partition (0 for emptied ones).
         Rows whose partition value is outside `covered` are an error of the
         caller and are not written.  With `covered=None` the partitions are
         whatever values the rows hold.  Row counts come from an observation of
-        the same write pass, so the input is read once.
+        the same write pass, so the input is read once; with several partitions
+        they are read back from what was committed, unless `count_rows` is
+        false (then written partitions map to None).
         """
         cols = [f.name for f in schema.fields]
         if covered is None:
@@ -163,10 +165,10 @@ class Lake:
         present = sorted(metrics["present"] or [])
         if len(present) == 1:
             written = {present[0]: metrics["rows"]}
-        elif present:
+        elif present and count_rows:
             written = self._partition_counts(table, schema, present, partition_col)
         else:
-            written = {}
+            written = {value: None for value in present}
         if covered is None:
             return written
         # An absent partition already reads as empty; only an existing one that
@@ -222,7 +224,8 @@ class Lake:
         `rejects` carries the quarantine columns and the folder columns.
         """
         data = rejects.withColumn("source", self.source_col())
-        return self.replace_partitions(data, "quarantine", self.QUARANTINE_TABLE, list(sources), "source")
+        return self.replace_partitions(data, "quarantine", self.QUARANTINE_TABLE, list(sources), "source",
+                                       count_rows=False)
 
     def read_quarantine(self) -> DataFrame:
         return self.read_orc("quarantine", self.QUARANTINE_TABLE)
