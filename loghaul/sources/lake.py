@@ -33,7 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when the session sets none, a `_checkpoints` folder under the
     session's warehouse directory (`spark.sql.warehouse.dir`) is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if root:
         return root
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
@@ -49,7 +54,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     a session that set it later gets it applied here.  No folder is invented.
     """
     root = checkpoint_root(spark)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return root  # a session without a local context manages checkpoints itself
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
@@ -114,12 +122,17 @@ class Lake:
         """Values of a partition column, read from the folder names (no data is scanned)."""
         if not self.exists(table):
             return []
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         prefix = f"{column}="
-        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
-                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+        try:
+            jvm = self.spark._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
+            fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
+                    if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+        except Exception:
+            # Without a JVM handle: the values as partition discovery reads them.
+            files = self.spark.read.format("binaryFile").load(self.path(table)).select(column).distinct()
+            return [str(r[0]) for r in files.collect() if r[0] is not None]
 
     def read_orc(self, table: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned ORC table; an absent table reads as empty."""
