@@ -374,6 +374,11 @@ def json_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     t.read(spark, "site_snapshots"))
 
 
+def feed_hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per access feed, event hours between its first and last hour with no good row."""
+    return quality.feed_hour_gaps(loads.classified_all(spark, _tables(tables_dir)))
+
+
 def unknown_json_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level keys of decoded records that no mapping reads, per table."""
     t = _tables(tables_dir)

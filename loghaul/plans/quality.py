@@ -134,3 +134,18 @@ def json_arrival_lag(access: DataFrame, cache: DataFrame, sites: DataFrame, zone
                      .where(F.col("lag_days").isNotNull()))
     return (reduce(lambda a, b: a.unionByName(b), parts)
             .groupBy("feed", "lag_days").agg(F.count(F.lit(1)).alias("records")))
+
+
+def feed_hour_gaps(classified: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Per feed, event hours between its first and last hour that hold no good row.
+
+    The hour grid per feed is generated from its first and last hour (bounded by
+    the time span, not the rows) and anti-joined with the hours present.
+    """
+    good = classified.where(F.col("reason").isNull())
+    hours = good.select("feed", times.floor_hour(F.col("event_time"), zone).alias("hour"))
+    present = hours.distinct()
+    spans = hours.groupBy("feed").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
+    grid = spans.select("feed", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return (grid.join(present, ["feed", "hour"], "left_anti")
+            .select("feed", "hour", times.hour_job_id(F.col("hour"), zone).alias("job_id")))

@@ -67,3 +67,11 @@ def test_filing_offsets_and_redeliveries(spark, workdir):
     assert dups == {("access_batches", 1): 2, ("site_snapshots", 7): 2}
     lag = {k: r["records"] for k, r in rows_by(catalog.json_arrival_lag(spark, d), "feed", "lag_days").items()}
     assert lag == {("access_json", 0): 1, ("access_json", 1): 1, ("cache_json", 0): 1, ("wordpress", 0): 2}
+
+
+def test_feed_hour_gaps(spark, workdir):
+    server = [server_row(feed="iis7", request_time=f"2014-11-20 {h}:05:00", year=2014, month=11, day=20, hour=h)
+              for h in (10, 11, 13, 16)]
+    write_tables(spark, workdir, server=server)
+    gaps = sorted((r["feed"], r["job_id"]) for r in catalog.feed_hour_gaps(spark, workdir).collect())
+    assert gaps == [("iis7", "2014112012"), ("iis7", "2014112014"), ("iis7", "2014112015")]
