@@ -280,3 +280,13 @@ def test_components_match_union_find(r_df, r_rows):
     got = {r["account_id"]: (r["component_id"], r["component_size"])
            for r in graphs.account_ip_components(r_df).collect()}
     assert got == exp
+
+
+def test_sample_is_reproducible_and_sized(r_df, r_rows):
+    first = Counter(map(tuple, sketches.sampled_access_logs(r_df, seed=11).collect()))
+    again = Counter(map(tuple, sketches.sampled_access_logs(r_df, seed=11).collect()))
+    assert first == again
+    n = len(r_rows)
+    assert abs(sum(first.values()) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+    population = Counter(map(tuple, r_df.collect()))
+    assert all(population[row] >= k for row, k in first.items())
