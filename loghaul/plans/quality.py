@@ -83,7 +83,7 @@ def unknown_json_keys(access: DataFrame, cache: DataFrame, sites: DataFrame) ->
             .groupBy("table_name", "json_key").agg(F.count(F.lit(1)).alias("records")))
 
 
-def _checks(text: dict[str, Column], typed: dict[str, Column]) -> Column:
+def _cast_checks(text: dict[str, Column], typed: dict[str, Column]) -> Column:
     return F.array(*[F.struct(F.lit(k).alias("field"), text[k].isNotNull().alias("present"),
                               casts.is_invalid_cast(text[k], typed[k]).alias("invalid")) for k in text])
 
@@ -100,9 +100,9 @@ def invalid_value_report(access: DataFrame, cache: DataFrame, server_logs: DataF
                  "duration": casts.text_to_long(text["duration"]),
                  "event_time_iso8601": times.parse_iso_instant(text["event_time_iso8601"], zone)}
         parts.append(_records(df, feed.batched).select(F.lit(feed.name).alias("feed"),
-                                                       F.explode(_checks(text, typed)).alias("c")))
+                                                       F.explode(_cast_checks(text, typed)).alias("c")))
     rt = F.col("request_time")
-    parts.append(server_logs.select(F.col("feed"), F.explode(_checks(
+    parts.append(server_logs.select(F.col("feed"), F.explode(_cast_checks(
         {"request_time": rt}, {"request_time": times.parse_server_time(rt, zone)})).alias("c")))
     wp = {k: J.field_text(rec, k) for k in ("event_time_iso8601", "last_post", "num_comments", "num_posts",
                                              "num_users")}
@@ -110,7 +110,7 @@ def invalid_value_report(access: DataFrame, cache: DataFrame, server_logs: DataF
                 "last_post": times.parse_iso_instant(wp["last_post"], zone),
                 **{k: casts.text_to_int(wp[k]) for k in ("num_comments", "num_posts", "num_users")}}
     parts.append(_records(sites, WORDPRESS.batched).select(F.lit(WORDPRESS.name).alias("feed"),
-                                                           F.explode(_checks(wp, wp_typed)).alias("c")))
+                                                           F.explode(_cast_checks(wp, wp_typed)).alias("c")))
     return (reduce(lambda a, b: a.unionByName(b), parts)
             .groupBy("feed", F.col("c.field").alias("field"))
             .agg(F.count_if("c.invalid").alias("invalid"), F.count_if("c.present").alias("present"))
