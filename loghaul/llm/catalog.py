@@ -7,8 +7,9 @@ Each function takes a session and the folder that holds `documents`, `labels`,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loghaul.llm import decontaminate, exact_dedup, mixing, simhash, toxicity
+from loghaul.llm import decontaminate, exact_dedup, mixing, simhash, substring_dedup, suffix_dedup, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +39,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of equal texts each document belongs to, and whether it stays."""
     return exact_dedup.exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document inside strings of 400 bytes that occur more than once."""
+    found = suffix_dedup.remove_repeated_strings(table(spark, tables_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document inside passages of 50 words that an earlier document has."""
+    found = substring_dedup.remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -81,6 +81,15 @@ def words(offsets: np.ndarray, data: np.ndarray) -> Words:
     return Words(start, np.flatnonzero(ends) + 1, np.searchsorted(offsets, start, "right") - 1)
 
 
+def spaced(data: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words with one space after each, and every word's start and end there."""
+    kept = ~SPACE[data]
+    after = found.end[found.end < len(data)]
+    kept[after[SPACE[data[after]]]] = True
+    place = np.cumsum(kept) - 1
+    return np.where(SPACE[data], np.uint8(32), data)[kept], place[found.start], place[found.end - 1] + 1
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     x = x ^ (x >> np.uint64(30))

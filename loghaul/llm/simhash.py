@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loghaul.llm.shared import LOWER, SPACE, chunks, stored, text_bytes, words
+from loghaul.llm.shared import LOWER, chunks, spaced, stored, text_bytes, words
 from loghaul.plans.components import connected_components
 
 SHINGLE = 4
@@ -41,13 +41,8 @@ def text_fingerprints(column: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
     prints = np.zeros(len(column), np.uint64)
     if not len(found.start):
         return prints
-    # One space after every word, nothing else between words.
-    kept = ~SPACE[data]
-    after = found.end[found.end < len(data)]
-    kept[after[SPACE[data[after]]]] = True
-    place = np.cumsum(kept) - 1
-    packed = np.where(SPACE[data], np.uint8(32), LOWER[data])[kept].tobytes()
-    start, end = place[found.start], place[found.end - 1] + 1
+    packed, start, end = spaced(LOWER[data], found)
+    packed = packed.tobytes()
     count = np.bincount(found.row, minlength=len(column))
     last = np.cumsum(count)[found.row]  # one past the last word of the row
     here = np.arange(len(start))
