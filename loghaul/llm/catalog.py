@@ -6,10 +6,13 @@ Each function takes a session and the folder that holds `documents`, `labels`,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loghaul.llm import decontaminate, exact_dedup, mixing, simhash, substring_dedup, suffix_dedup, toxicity
+from loghaul.llm import (decontaminate, exact_dedup, html_text, language_model, mixing, simhash, substring_dedup,
+                         suffix_dedup, token_counts, toxicity)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document inside passages of 50 words that an earlier document has."""
     found = substring_dedup.remove_repeated_passages(table(spark, tables_dir, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of each document; `vocabulary` is a SentencePiece file, by default one in TOKENIZER_DIR."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(table(spark, tables_dir, "documents"), token_counts.read_pieces(vocabulary))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of each document."""
+    return language_model.text_scores(table(spark, tables_dir, "documents"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each page."""
+    return (html_text.extract_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text")
+            .withColumn("n_chars", F.length("text").cast("long")))
