@@ -83,7 +83,7 @@ class Vocabulary(NamedTuple):
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pandas()
     frequent = np.zeros(len(common), np.int64)
     frequent[:FREQUENT] = np.arange(1, min(len(common), FREQUENT) + 1)
     # An ending's mass: every word once more than seen, and once for all unseen ones.
@@ -121,9 +121,9 @@ def pair_counts(texts: DataFrame, known) -> np.ndarray:
 
     # At most CLASSES squared rows.
     pairs = (texts.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-             .toPandas())
+             .toArrow())
     total = np.zeros(CLASSES * CLASSES)
-    total[pairs["pair"].to_numpy(np.int64)] = pairs["n"].to_numpy()
+    total[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     return total.reshape(CLASSES, CLASSES)
 
 

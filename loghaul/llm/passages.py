@@ -79,9 +79,9 @@ def repeated_anchors(texts: DataFrame, cut: Callable[[pa.Array], tuple]) -> np.n
              .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
     bits = (again.groupBy(F.expr(f"anchor & {FILTER_WORDS - 1}").alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(anchor, 40) & 63 as int)))").alias("bits"))
-            .toPandas())
+            .toArrow())
     held = np.zeros(FILTER_WORDS, np.int64)
-    held[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    held[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return held.view(np.uint64)
 
 
