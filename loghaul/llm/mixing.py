@@ -111,9 +111,10 @@ def mixed_words(docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> Da
 def mix(docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as it is taken, with `copy` counting from 1.
 
-    Rows that share an id are taken as often as the first of them.
+    Rows that share an id are taken as often as the one taken most; an earlier
+    column `copy` is replaced.
     """
     taken = (mix_copies(docs, id_column, seed=seed).where("copies > 0")
-             .groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").cast("int").alias("_copies")))
-    return (docs.join(taken, docs[id_column].eqNullSafe(taken["_id"]))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_id", "_copies"))
+             .groupBy(F.col(id_column).alias("_mix_id")).agg(F.max("copies").cast("int").alias("_mix_copies")))
+    return (docs.join(taken, docs[id_column].eqNullSafe(taken["_mix_id"]))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_mix_copies"))).drop("_mix_id", "_mix_copies"))
