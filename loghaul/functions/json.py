@@ -13,9 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_END = "end of message"
+
+
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; null for null or invalid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text; null for null or invalid JSON.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements: text after its value breaks the array or moves the
+    end mark.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(framed, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def _path(key: str) -> str:

@@ -38,6 +38,7 @@ def classify_json_feed(messages: DataFrame, feed: JsonFeed, zone: str = times.LO
         return J.field_text(rec, feed.keys[col])
 
     event_time = times.parse_iso_instant(text("event_time"), zone)
+    reason = F.when(F.col("bad_json"), F.lit(BAD_JSON)).when(event_time.isNull(), F.lit(BAD_EVENT_TIME))
     return recs.select(
         text("product").alias("product"),
         text("account_id").alias("account_id"),
@@ -56,9 +57,9 @@ def classify_json_feed(messages: DataFrame, feed: JsonFeed, zone: str = times.LO
         F.lit(feed.name).alias("feed"),
         F.col("msg_offset"),
         F.lit(None).cast("string").alias("record_uniq"),
-        F.col("json").alias("payload"),
-        F.when(F.col("bad_json"), F.lit(BAD_JSON))
-        .when(event_time.isNull(), F.lit(BAD_EVENT_TIME)).alias("reason"),
+        # Only rejects need the message text; good rows would carry it through every cache.
+        F.when(reason.isNotNull(), F.col("json")).alias("payload"),
+        reason.alias("reason"),
         folder_label(F.col("year"), F.col("month"), F.col("day")).alias("folder"),
         "year", "month", "day",
         F.lit(None).cast("int").alias("hour"),
