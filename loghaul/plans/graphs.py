@@ -9,35 +9,14 @@ driver.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loghaul.functions.text import referrer_host, url_host
+from loghaul.plans.components import connected_components
 from loghaul.sources.lake import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 8
-# Vector rows per shuffle partition in the iterations (a few tens of MB).
-ROWS_PER_PARTITION = 1_000_000
-
-
-@contextmanager
-def sized_shuffles(spark, rows: int):
-    """Run the iterations with shuffle partitions sized to the iterated vector.
-
-    Each step shuffles the whole vector; sizing the partitions to it keeps a
-    small graph from paying for hundreds of near-empty tasks per step and a
-    large one from crowding into too few.  The session value is restored.
-    """
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(max(1, min(int(old) * 4, -(-rows // ROWS_PER_PARTITION)))))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
-
 
 def referral_edges(r: DataFrame) -> DataFrame:
     """Weighted edges referrer host -> requested host (rows with both hosts, different)."""
@@ -68,8 +47,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         return nodes.select(F.col("node").alias("host"), F.lit(0.0).alias("rank"))
     links = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
              .checkpoint(eager=True))
-    with sized_shuffles(edges.sparkSession, n):
-        return _power_iterations(nodes, links, n, n_dangling, damping, tol, max_iter)
+    return _power_iterations(nodes, links, n, n_dangling, damping, tol, max_iter)
 
 
 def _power_iterations(nodes: DataFrame, links: DataFrame, n: int, n_dangling: int, damping: float, tol: float,
@@ -95,46 +73,27 @@ def _power_iterations(nodes: DataFrame, links: DataFrame, n: int, n_dangling: in
         rank = new
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} steps; raise max_iter or tol")
     final = rank.checkpoint(eager=True)
     rank.unpersist()
     return final.select(F.col("node").alias("host"), "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Components of a bipartite graph (left, right) by min-label propagation.
+def account_ip_components(r: DataFrame) -> DataFrame:
+    """Accounts grouped into components linked through shared client addresses.
 
-    Returns one row per left node with the smallest left node of its component
-    (binary string order) and the component's number of left nodes.
+    Returns every account with an address, the smallest account of its component
+    (binary string order) and the component's number of accounts.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("left", "right").distinct().checkpoint(eager=True)
-    with sized_shuffles(edges.sparkSession, edges.count()):
-        return _propagate_labels(edges, max_iter)
-
-
-def _propagate_labels(edges: DataFrame, max_iter: int) -> DataFrame:
-    labels = edges.select("left").distinct().select("left", F.col("left").alias("label"))
-    for i in range(1, max_iter + 1):
-        right_label = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-        proposed = edges.join(right_label, "right").groupBy("left").agg(F.min("label").alias("_p"))
-        new = (labels.join(proposed, "left", "left")
-               .select("left", F.least(F.col("label"), F.coalesce(F.col("_p"), F.col("label"))).alias("label"))
-               .checkpoint(eager=True))
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "left").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("left", F.col("label").alias("component_id"), "component_size")
-
-
-def account_ip_components(r: DataFrame) -> DataFrame:
-    """Accounts grouped into components linked through shared client addresses."""
-    edges = (r.where(F.col("account_id").isNotNull() & F.col("client_ip").isNotNull())
-             .select(F.col("account_id").alias("left"), F.col("client_ip").alias("right")))
-    return connected_components(edges).select(F.col("left").alias("account_id"), "component_id",
-                                              "component_size")
+    # Accounts sort before addresses, so a component is named after an account.
+    links = (r.where(F.col("account_id").isNotNull() & F.col("client_ip").isNotNull())
+             .select(F.concat(F.lit("0"), "account_id").alias("a"), F.concat(F.lit("1"), "client_ip").alias("b")))
+    accounts = (connected_components(links).where(F.col("node").startswith("0"))
+                .select(F.substring("node", 2, 1 << 30).alias("account_id"),
+                        F.substring("component", 2, 1 << 30).alias("component_id")))
+    sizes = accounts.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return accounts.join(sizes, "component_id").select("account_id", "component_id", "component_size")
 
 
 def referrer_graph_pagerank(r: DataFrame) -> DataFrame:
