@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loghaul.functions import times
-from loghaul.plans import graphs, loads, models, ops, quality, sites, sketches, traffic, wordpress
+from loghaul.plans import graphs, loads, models, ops, quality, site_care, sites, sketches, traffic, wordpress
 from loghaul.sources.feeds import FeedTables
 from loghaul.sources.lake import Lake
 from loghaul.streaming import jobs as streams
@@ -188,14 +188,15 @@ def hourly_load_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wordpress_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the daily cursor's day of site snapshots, one row per plugin entry, into its partition."""
     lake = Lake.under_checkpoint_dir(spark)
-    return wordpress.wordpress_daily(spark, _tables(tables_dir), lake, saved_cursor(spark, tables_dir, DAILY_CURSOR))
+    return wordpress.wordpress_daily(spark, _tables(tables_dir), lake, saved_cursor(spark, tables_dir, DAILY_CURSOR),
+                                     allow_missing=True)
 
 
 def wordpress_backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the days from the first committed daily load up to the daily cursor."""
     start, end = _daily_range(spark, tables_dir)
     lake = Lake.under_checkpoint_dir(spark)
-    return wordpress.wordpress_backfill_range(spark, _tables(tables_dir), lake, start, end)
+    return wordpress.wordpress_backfill_range(spark, _tables(tables_dir), lake, start, end, allow_missing=True)
 
 
 def _daily_range(spark: SparkSession, tables_dir: str) -> tuple[datetime, datetime]:
@@ -303,6 +304,11 @@ def dormant_sites_with_traffic(spark: SparkSession, tables_dir: str) -> DataFram
         traffic.traffic_per_wordpress_site(rows_by_event_hour(spark, tables_dir), inventory))
 
 
+def outdated_site_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current sites below the highest WordPress version in use, with the account to notify."""
+    return site_care.outdated_site_notices(rows_by_event_hour(spark, tables_dir), _inventory(spark, tables_dir))
+
+
 # -- traffic reports over R ---------------------------------------------------------
 
 
@@ -338,6 +344,8 @@ response_size_histogram = _over_r(traffic.response_size_histogram)
 approx_distinct_clients_per_account = _over_r(sketches.approx_distinct_clients_per_account)
 approx_response_size_quantiles = _over_r(sketches.approx_response_size_quantiles)
 approx_duration_quantiles = _over_r(sketches.approx_duration_quantiles)
+login_attack_sources = _over_r(site_care.login_attack_sources)
+broken_link_report = _over_r(site_care.broken_link_report)
 approx_top_uris = _over_r(sketches.approx_top_uris)
 sampled_access_logs = _over_r(sketches.sampled_access_logs)
 referrer_graph_pagerank = _over_r(graphs.referrer_graph_pagerank)

@@ -88,6 +88,22 @@ def _days_predicate(days: set[tuple[int, int, int]]) -> Column:
     return superset & key.isin([y * 10000 + m * 100 + d for y, m, d in days])
 
 
+def _hours_predicate(folders: Sequence[dict[str, int]]) -> Column:
+    """Rows filed in any of the hour folders.
+
+    The hour folders of each day form a range of its own, so that every folder
+    column keeps a condition that prunes folders or reaches the scan.
+    """
+    by_hours: dict[tuple[int, ...], set[tuple[int, int, int]]] = {}
+    days: dict[tuple[int, int, int], list[int]] = {}
+    for f in folders:
+        days.setdefault((f["year"], f["month"], f["day"]), []).append(f["hour"])
+    for day, hours in days.items():
+        by_hours.setdefault(tuple(sorted(set(hours))), set()).add(day)
+    return reduce(lambda a, b: a | b, (_days_predicate(group) & F.col("hour").isin(list(hours))
+                                       for hours, group in by_hours.items()), F.lit(False))
+
+
 def classified_input(spark: SparkSession, tables: FeedTables, hours: Sequence[datetime],
                      feeds: Sequence = ACCESS_FEEDS, zone: str = times.LOG_ZONE) -> DataFrame:
     """Classified rows of every folder that the hourly loads of `hours` read.
@@ -106,11 +122,7 @@ def classified_input(spark: SparkSession, tables: FeedTables, hours: Sequence[da
         cond = F.lit(False)
         for feed in server_feeds:
             folders = [feed_folder(feed, h, zone) for h in hours]
-            days = {(f["year"], f["month"], f["day"]) for f in folders}
-            if len(hours) == 1:
-                where = folder_predicate(folders[0])
-            else:
-                where = _days_predicate(days)
+            where = folder_predicate(folders[0]) if len(hours) == 1 else _hours_predicate(folders)
             cond = cond | ((F.col("feed") == feed.name) & where)
         logs = tables.read(spark, "server_logs").where(cond)
         parts.append(N.classify_server_logs(logs, server_feeds, zone))
@@ -134,8 +146,8 @@ def present_folders(spark: SparkSession, tables: FeedTables, hours: Sequence[dat
     if server_feeds:
         cond = F.lit(False)
         for feed in server_feeds:
-            days = {(f["year"], f["month"], f["day"]) for f in (feed_folder(feed, h, zone) for h in hours)}
-            cond = cond | ((F.col("feed") == feed.name) & _days_predicate(days))
+            folders = [feed_folder(feed, h, zone) for h in hours]
+            cond = cond | ((F.col("feed") == feed.name) & _hours_predicate(folders))
         parts.append(tables.read(spark, "server_logs").where(cond).select("feed", "year", "month", "day", "hour"))
     return {tuple(r) for r in union_all(parts).distinct().collect()}
 
@@ -226,7 +238,7 @@ def assign_hours(classified: DataFrame, covered: Sequence[datetime], opts: LoadO
 def hour_rows(spark: SparkSession, tables: FeedTables, t: str | datetime, opts: LoadOptions = LoadOptions(),
               feeds: Sequence = ACCESS_FEEDS) -> DataFrame:
     """Rows the hourly load of T keeps, labelled job_id = T (no write)."""
-    t = times.as_instant(t)
+    t = times.floor_to_hour(times.as_instant(t))
     windows.check_boundary(opts.boundary)
     classified = classified_input(spark, tables, [t], feeds, opts.zone)
     et = F.col("event_time")
@@ -256,7 +268,7 @@ def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Seque
     appended only after the partition write has committed.
     """
     windows.check_boundary(opts.boundary)
-    hours = sorted(set(hours))
+    hours = sorted({times.floor_to_hour(h) for h in hours})
     if not hours:
         return {}
     _check_inputs(spark, tables, hours, feeds, opts)
@@ -282,7 +294,7 @@ def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Seque
 def access_logs_hourly(spark: SparkSession, tables: FeedTables, lake: Lake, t: str | datetime,
                        opts: LoadOptions = LoadOptions()) -> DataFrame:
     """Load one hour of all six feeds into partition job_id = T of the access-log table."""
-    t = times.as_instant(t)
+    t = times.floor_to_hour(times.as_instant(t))
     load_hours(spark, tables, lake, [t], opts)
     return read_partitions(lake, [times.hour_label(t, opts.zone)])
 

@@ -136,13 +136,26 @@ def day_rows(spark: SparkSession, tables: FeedTables, t: str | datetime, boundar
 
 def load_days(spark: SparkSession, tables: FeedTables, lake: Lake, days: Sequence[datetime],
               boundary: str = windows.EXACT, zone: str = times.LOG_ZONE,
-              on_error: str = "quarantine") -> dict[str, int]:
-    """Replace the site-table partitions of `days`; quarantine; append ledger rows."""
+              on_error: str = "quarantine", allow_missing: bool = False) -> dict[str, int]:
+    """Replace the site-table partitions of `days`; quarantine; append ledger rows.
+
+    A day whose input folder holds no rows fails the load before it writes,
+    unless `allow_missing` is set.
+    """
     windows.check_boundary(boundary)
     days = sorted(set(days))
     if not days:
         return {}
     msgs = tables.read(spark, WORDPRESS.table).where(_folders_for_days(days, zone))
+    if not allow_missing:
+        from loghaul.plans.loads import MissingInputError
+
+        # One row per folder that a covered day reads.
+        present = {tuple(r) for r in msgs.select("year", "month", "day").distinct().collect()}
+        missing = [times.day_label(d, zone) for d in days
+                   if tuple(day_folder(d, zone, WORDPRESS.partition_lag_days).values()) not in present]
+        if missing:
+            raise MissingInputError(f"no input for {', '.join(missing)}; pass allow_missing=True to load without it")
     classified = classified_snapshots(msgs, zone)
     if on_error == "fail":
         classified = N.fail_on_reject(classified, DAILY_JOB)
@@ -169,19 +182,19 @@ def load_days(spark: SparkSession, tables: FeedTables, lake: Lake, days: Sequenc
 
 
 def wordpress_daily(spark: SparkSession, tables: FeedTables, lake: Lake, t: str | datetime,
-                    boundary: str = windows.EXACT, zone: str = times.LOG_ZONE) -> DataFrame:
+                    boundary: str = windows.EXACT, zone: str = times.LOG_ZONE, allow_missing: bool = False) -> DataFrame:
     """Load one day of site snapshots into partition yyyyMMdd of the site table."""
     t = times.as_instant(t)
-    load_days(spark, tables, lake, [t], boundary, zone)
+    load_days(spark, tables, lake, [t], boundary, zone, allow_missing=allow_missing)
     return read_site_partitions(lake, [times.day_label(t, zone)])
 
 
 def wordpress_backfill_range(spark: SparkSession, tables: FeedTables, lake: Lake, start: str | datetime,
                              end: str | datetime, boundary: str = windows.EXACT,
-                             zone: str = times.LOG_ZONE) -> DataFrame:
+                             zone: str = times.LOG_ZONE, allow_missing: bool = False) -> DataFrame:
     """Reload every day d (a local midnight) with floor_to_day(start) <= d < end in one job."""
     days = times.day_range(times.as_instant(start), times.as_instant(end), zone)
-    load_days(spark, tables, lake, days, boundary, zone)
+    load_days(spark, tables, lake, days, boundary, zone, allow_missing=allow_missing)
     return read_site_partitions(lake, [times.day_label(d, zone) for d in days])
 
 
@@ -239,8 +252,9 @@ def _inventory_schema():
 
 
 def _latest_inventory_version(lake: Lake) -> int | None:
-    versions = [int(v) for v in lake.partition_values("site_inventory", "inventory_version")]
-    return max(versions) if versions else None
+    """The newest version whose write committed; a failed merge leaves a folder without the commit's marker."""
+    versions = sorted((int(v) for v in lake.partition_values("site_inventory", "inventory_version")), reverse=True)
+    return next((v for v in versions if lake.exists(f"site_inventory/inventory_version={v}/_SUCCESS")), None)
 
 
 def read_inventory(lake: Lake) -> DataFrame:

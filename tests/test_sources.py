@@ -52,5 +52,5 @@ def test_catalog_table_over_lake_partitions(spark, data_dir, workdir):
     create_log_table(spark, "access_logs_test", lake.access_logs)
     assert spark.table("access_logs_test").where("job_id = '2025050605'").count() == loaded
     desc = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE access_logs_test").collect()}
-    assert desc["product"] == "Product Name"
+    assert desc["product"] == schemas.ACCESS_LOG_COMMENTS["product"]
     spark.sql("DROP TABLE access_logs_test")
