@@ -30,6 +30,8 @@ def _parser() -> argparse.ArgumentParser:
         if tables:
             c.add_argument("--tables", required=True, help="folder holding the feed tables")
             c.add_argument("--server-format", default="parquet", choices=["parquet", "avro"])
+            c.add_argument("--server-root", action="append", default=[], metavar="FEED=FOLDER",
+                           help="folder tree of one server feed; repeat for each feed")
         if lake:
             c.add_argument("--lake", required=True, help="shared folder for output tables and load state")
         if time:
@@ -37,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
         if span:
             c.add_argument("--start", required=True)
             c.add_argument("--end", required=True)
+        c.add_argument("--zone", default="-07:00", help="fixed offset of folder names and zone-less times")
         c.add_argument("--boundary", default="exact", choices=["exact", "truncated"])
         c.add_argument("--allow-missing", action="store_true")
         c.add_argument("--fail-on-reject", action="store_true")
@@ -61,9 +64,11 @@ def main(argv: list[str] | None = None) -> int:
     from loghaul.sources.lake import Lake
 
     spark = SparkSession.builder.appName(f"loghaul-{args.command}").getOrCreate()
-    tables = FeedTables(args.tables, server_format=args.server_format) if hasattr(args, "tables") else None
+    tables = (FeedTables(args.tables, server_format=args.server_format,
+                         server_roots=dict(r.split("=", 1) for r in args.server_root))
+              if hasattr(args, "tables") else None)
     lake = Lake(spark, args.lake) if hasattr(args, "lake") else None
-    opts = loads.LoadOptions(boundary=args.boundary, allow_missing=args.allow_missing,
+    opts = loads.LoadOptions(zone=args.zone, boundary=args.boundary, allow_missing=args.allow_missing,
                              on_error="fail" if args.fail_on_reject else "quarantine")
     if args.command == "hourly":
         out = loads.load_hours(spark, tables, lake, [loads.times.as_instant(args.time)], opts)
@@ -72,16 +77,17 @@ def main(argv: list[str] | None = None) -> int:
         out = loads.load_hours(spark, tables, lake, hours, opts)
     elif args.command == "daily":
         out = wordpress.load_days(spark, tables, lake, [loads.times.as_instant(args.time)], args.boundary,
-                                  on_error=opts.on_error)
+                                  args.zone, opts.on_error, opts.allow_missing)
     elif args.command == "daily-backfill":
-        days = loads.times.day_range(loads.times.as_instant(args.start), loads.times.as_instant(args.end))
-        out = wordpress.load_days(spark, tables, lake, days, args.boundary, on_error=opts.on_error)
+        days = loads.times.day_range(loads.times.as_instant(args.start), loads.times.as_instant(args.end), args.zone)
+        out = wordpress.load_days(spark, tables, lake, days, args.boundary, args.zone, opts.on_error,
+                                  opts.allow_missing)
     elif args.command == "next-hour":
         out = {r["job_id"]: r["n_rows"] for r in ops.load_next_hour(spark, tables, lake, args.cursor,
                                                                      opts=opts).collect()}
     elif args.command == "pending":
         out = [r["job_id"] for r in ops.pending_hours(spark, lake.read_ledger(), args.start, args.end,
-                                                      job=args.job).orderBy("hour").collect()]
+                                                      job=args.job, zone=args.zone).orderBy("hour").collect()]
     else:
         out = [r.asDict() for r in ops.load_audit(spark, tables, args.start, args.end, opts)
                .where("status != 'ok'").orderBy("job_id", "feed").collect()]

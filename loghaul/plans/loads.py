@@ -36,7 +36,7 @@ from loghaul.sources.feeds import (
     feed_folder,
     folder_predicate,
 )
-from loghaul.sources.lake import Lake, new_run_id
+from loghaul.sources.lake import Lake, create_log_table, new_run_id
 
 HOURLY_JOB = "access_hourly"
 HOUR = timedelta(hours=1)
@@ -299,6 +299,19 @@ def access_logs_hourly(spark: SparkSession, tables: FeedTables, lake: Lake, t: s
     return read_partitions(lake, [times.hour_label(t, opts.zone)])
 
 
+def load_hour_into_table(spark: SparkSession, tables: FeedTables, lake: Lake, t: str | datetime, table: str,
+                         opts: LoadOptions = LoadOptions()) -> DataFrame:
+    """Load one hour and return it from the catalog table `table`, which shows the new partition at once.
+
+    The table is declared over the lake's access-log folder if it does not exist.
+    """
+    t = times.floor_to_hour(times.as_instant(t))
+    load_hours(spark, tables, lake, [t], opts)
+    create_log_table(spark, table, lake.access_logs)
+    spark.sql(f"REFRESH TABLE {table}")
+    return spark.table(table).where(F.col("job_id") == times.hour_label(t, opts.zone))
+
+
 def backfill_range(spark: SparkSession, tables: FeedTables, lake: Lake, start: str | datetime,
                    end: str | datetime, opts: LoadOptions = LoadOptions()) -> DataFrame:
     """Reload every hour h with floor(start) <= h < end in one job."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,11 +98,15 @@ class FeedTables:
     `paths` maps a table name to a file or directory; by default a table named
     `t` is `<root>/t.parquet`.  Server logs may be Avro; the JSON feeds are
     Parquet with a `json` column.
+
+    Where each server feed has a folder tree of its own, `server_roots` maps the
+    feeds' names to them.  Their records need no `feed` column: it is the name.
     """
 
     root: str
     paths: dict[str, str] = field(default_factory=dict)
     server_format: str = "parquet"
+    server_roots: dict[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return self.paths.get(table, os.path.join(self.root, f"{table}.parquet"))
@@ -115,6 +120,8 @@ class FeedTables:
             "load_ledger": schemas.LEDGER,
             "hour_cursors": schemas.CURSORS,
         }.get(table)
+        if table == "server_logs" and self.server_roots:
+            return self._server_feeds(spark)
         if table == "server_logs" and self.server_format == "avro":
             return read_avro(spark, self.path(table), schema)
         reader = spark.read
@@ -122,10 +129,14 @@ class FeedTables:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table))
 
-
-def read_parquet_feed(spark: SparkSession, path: str, schema=schemas.MESSAGES) -> DataFrame:
-    """Scan archived messages with a fixed schema (only the listed columns are read)."""
-    return spark.read.schema(schema).parquet(path)
+    def _server_feeds(self, spark: SparkSession) -> DataFrame:
+        own = schemas.T.StructType([f for f in schemas.SERVER_LOGS if f.name != "feed"])
+        feeds = []
+        for name, root in self.server_roots.items():
+            logs = (read_avro(spark, root, own) if self.server_format == "avro"
+                    else spark.read.schema(own).parquet(root))
+            feeds.append(logs.withColumn("feed", F.lit(name)).select(*schemas.SERVER_LOGS.fieldNames()))
+        return reduce(DataFrame.unionByName, feeds)
 
 
 def read_avro(spark: SparkSession, path: str, schema=schemas.SERVER_LOGS) -> DataFrame:
@@ -158,10 +169,6 @@ def folder_predicate(folder: dict[str, int]) -> Column:
     return cond
 
 
-def select_folder(df: DataFrame, folder: dict[str, int]) -> DataFrame:
-    return df.where(folder_predicate(folder))
-
-
 def feed_folder(feed: JsonFeed | ServerFeed, t: datetime, zone: str = times.LOG_ZONE) -> dict[str, int]:
     """The folder an hourly (server) or daily (JSON) load of `t` reads for `feed`."""
     if isinstance(feed, ServerFeed):
