@@ -35,7 +35,8 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clown school", "sore lose
 # Bounds of the fit: labelled documents in the sample, entries of the lexicon.
 SAMPLE = 10_000
 ENTRIES = 5_000
-MIN_TEXTS = 6
+# An entry must be in this share of the sample's toxic texts, and in three of them.
+MIN_SHARE = 0.02
 MIN_WEIGHT = 1.5
 
 
@@ -108,16 +109,17 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
                     .orderBy(F.xxhash64("id"), "id", "toxic").limit(sample))
     rows = stored(docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
                   .join(chosen, "id").withColumn("half", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(2))))
-    sizes = {r["toxic"]: r["n"] for r in rows.where("half = 0").groupBy((F.col("toxic") > 0).cast("int").alias("toxic"))
-             .agg(F.sum(F.length("text")).alias("n")).collect()}
-    if not sizes.get(1):
+    sizes = {r["toxic"]: r for r in rows.where("half = 0").groupBy((F.col("toxic") > 0).cast("int").alias("toxic"))
+             .agg(F.sum(F.length("text")).alias("length"), F.count(F.lit(1)).alias("texts")).collect()}
+    if 1 not in sizes or not sizes[1]["length"]:
         return Model({}, (-5.0, 0.0, 0.0))
-    ratio = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) - float(np.log(sizes[1] / (sizes.get(0) or 1)))
+    clean_length = sizes[0]["length"] if 0 in sizes else 0
+    ratio = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) - float(np.log(sizes[1]["length"] / (clean_length or 1)))
     entries = (rows.where("half = 0").select("text", (F.col("toxic") > 0).cast("int").alias("toxic"))
                .mapInPandas(_word_counts, "entry string, toxic bigint, clean bigint, texts bigint")
                .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
                                      F.sum("texts").alias("texts"))
-               .withColumn("weight", ratio).where((F.col("texts") >= MIN_TEXTS) & (F.col("weight") >= MIN_WEIGHT))
+               .withColumn("weight", ratio).where((F.col("texts") >= max(3, MIN_SHARE * sizes[1]["texts"])) & (F.col("weight") >= MIN_WEIGHT))
                .orderBy(F.desc(F.col("weight") * F.col("texts")), "entry").limit(ENTRIES).collect())
     weights = {r["entry"]: float(r["weight"]) for r in entries}
     lexicon = automaton(weights)
