@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loghaul.llm.shared import RangeHash, chunks, stored
 
@@ -119,6 +120,59 @@ def candidate_packs(texts: DataFrame, cut: Callable[[pa.Array], tuple]) -> DataF
                                         "content bigint, pack binary"))
 
 
+def split_buckets(packs: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """Packs of the buckets that one task can hold, and those of the others.
+
+    A bucket is overfull if more than `capacity` different packs share its minimiser.
+    """
+    overfull = stored(packs.select("anchor", "content").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+                      .where(F.col("n") > capacity).select("anchor"))
+    return packs.join(overfull, "anchor", "left_anti"), packs.join(overfull, "anchor", "left_semi")
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches sorted by `anchor` so that no bucket is cut."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchor = batch.column("anchor").to_numpy()
+        # The last bucket may go on in the next batch.
+        cut = int(np.searchsorted(anchor, anchor[-1]))
+        if cut or (held and held[-1].column("anchor")[-1].as_py() != anchor[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def single_windows(packs: DataFrame, windows: Callable[[pa.Array], tuple]) -> DataFrame:
+    """One row for each window of each pack: the other columns, its place `at` and the hash `name` of its content.
+
+    `windows` gives row, place and hash of all windows in a column of packs.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "pack"):
+            row, at, name = windows(batch.column("pack"))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c).take(pa.array(row)) for c in kept],
+                                              pa.array(at), pa.array(name.view(np.int64))], [*kept, "at", "name"])
+
+    kept = [c for c in packs.columns if c != "pack"]
+    kinds = [f"{c} {packs.schema[c].dataType.simpleString()}" for c in kept]
+    return packs.mapInArrow(run, ", ".join([*kinds, "at bigint", "name bigint"]))
+
+
+def window_runs(windows: DataFrame, *same: str) -> DataFrame:
+    """(anchor, content, from, to, *same): neighbouring windows of a pack joined, where they agree in `same`."""
+    keys = ["anchor", "content", *same]
+    # A pack has few windows, so these groups are small.
+    step = F.col("at") - F.row_number().over(Window.partitionBy(*keys).orderBy("at"))
+    return (windows.select(*keys, "at").distinct().withColumn("step", step).groupBy(*keys, "step")
+            .agg(F.min("at").alias("from"), F.max("at").alias("to"))
+            .select("anchor", "content", "from", "to", *same))
+
+
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(id, text_key, text) with null as the empty text; the key tells apart rows that share an id."""
     text = F.coalesce(F.col(text_column), F.lit(""))

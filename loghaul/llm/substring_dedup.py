@@ -4,7 +4,8 @@ Consecutive windows of words that share a minimiser travel as one packed string
 to the minimiser's bucket.  Copies of a packed string are combined before the
 shuffle, so a passage in any number of documents reaches the bucket once per
 distinct surrounding.  There the windows are sorted by content, and each learns
-the smallest document that has it.
+the smallest document that has it.  A bucket with too many different surroundings
+for one task is split: its windows are grouped one by one.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loghaul.llm.passages import candidate_packs, covered, keyed_texts, super_kmers, with_ranges
+from loghaul.llm.passages import (candidate_packs, covered, keyed_texts, single_windows, split_buckets, super_kmers,
+                                  whole_buckets, window_runs, with_ranges)
 from loghaul.llm.shared import RangeHash, chunks, spaced, stored, text_bytes, word_hashes, words
 
 WINDOW = 50
 # Words in a minimiser: longer than common boilerplate lines, so those do not gather in one bucket.
 PART = 16
+# Different packed strings of one minimiser that a task handles together.
+CAPACITY = 2_000
 
 
 def _cut(window: int, part: int):
@@ -38,6 +42,17 @@ def _cut(window: int, part: int):
     return cut
 
 
+def _windows(column: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in the row and content hash of every window."""
+    offsets, data = text_bytes(column)
+    found = words(offsets, data)
+    count = np.bincount(found.row, minlength=len(column))
+    row_end = np.cumsum(count)
+    first = np.flatnonzero(np.arange(len(found.row)) + window <= row_end[found.row])
+    row = found.row[first]
+    return row, first - (row_end - count)[row], RangeHash(word_hashes(data, found))(first, first + window)
+
+
 def first_owners(packs: DataFrame, window: int) -> DataFrame:
     """(anchor, content, from, to, owner): runs of a pack's windows and the smallest id that has them.
 
@@ -46,13 +61,7 @@ def first_owners(packs: DataFrame, window: int) -> DataFrame:
     """
 
     def owners(table: pa.Table) -> pa.RecordBatch:
-        offsets, data = text_bytes(table.column("pack").combine_chunks())
-        found = words(offsets, data)
-        count = np.bincount(found.row, minlength=table.num_rows)
-        row_end = np.cumsum(count)
-        first = np.flatnonzero(np.arange(len(found.row)) + window <= row_end[found.row])
-        row = found.row[first]
-        name = RangeHash(word_hashes(data, found))(first, first + window)
+        row, at, name = _windows(table.column("pack").combine_chunks(), window)
         low, high = (table.column(c).to_numpy() for c in ("low", "high"))
         order = np.lexsort((low[row], name))
         new = np.append(True, name[order][1:] != name[order][:-1]) if len(order) else np.zeros(0, bool)
@@ -64,37 +73,30 @@ def first_owners(packs: DataFrame, window: int) -> DataFrame:
         stop = np.append(begin[1:], len(row))
         useful = owner[begin] < high[row[begin]]
         begin, stop = begin[useful], stop[useful]
-        at = first - (row_end - count)[row]
         return pa.RecordBatch.from_arrays(
             [table.column("anchor").combine_chunks().take(pa.array(row[begin])),
              table.column("content").combine_chunks().take(pa.array(row[begin])),
              pa.array(at[begin]), pa.array(at[stop - 1]), pa.array(owner[begin])],
             ["anchor", "content", "from", "to", "owner"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            anchor = batch.column("anchor").to_numpy()
-            other = np.flatnonzero(anchor != anchor[-1]) if len(anchor) else ()
-            # The last bucket may go on in the next batch.
-            if len(other) or (held and len(anchor) and held[-1].column("anchor")[-1].as_py() != anchor[0]):
-                cut = int(other[-1]) + 1 if len(other) else 0
-                yield owners(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = [batch.slice(cut)]
-            elif len(anchor):
-                held.append(batch)
-        if held:
-            yield owners(pa.Table.from_batches(held))
-
     return (packs.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(run, "anchor bigint, content bigint, from bigint, to bigint, owner bigint"))
+            .mapInArrow(lambda batches: map(owners, whole_buckets(batches)),
+                        "anchor bigint, content bigint, from bigint, to bigint, owner bigint"))
+
+
+def overfull_owners(packs: DataFrame, window: int) -> DataFrame:
+    """The same for buckets too large for one task: their windows are shuffled one by one."""
+    windows = single_windows(packs, lambda column: _windows(column, window))
+    owners = windows.groupBy("name").agg(F.min("low").alias("owner"), F.max("high").alias("last")).where("owner < last")
+    return window_runs(windows.join(owners, "name").where("owner < high"), "owner")
 
 
-def repeated_passages(texts: DataFrame, window: int = WINDOW, part: int = PART) -> DataFrame:
+def repeated_passages(texts: DataFrame, window: int = WINDOW, part: int = PART, capacity: int = CAPACITY) -> DataFrame:
     """(id, text_key, start, end): words covered by windows that a document with a smaller id has too."""
     seen = candidate_packs(texts.where("id is not null"), _cut(window, min(part, window)))
-    packs = seen.groupBy("anchor", "content", "pack").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    owners = first_owners(packs, window)
+    usual, overfull = [packs.groupBy("anchor", "content", "pack").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                       for packs in split_buckets(seen, capacity)]
+    owners = first_owners(usual, window).unionByName(overfull_owners(overfull, window))
     return (seen.select("id", "text_key", "start", "anchor", "content").join(stored(owners), ["anchor", "content"])
             .where("owner < id")
             .select("id", "text_key", (F.col("start") + F.col("from")).alias("start"),
@@ -102,7 +104,7 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW, part: int = PART)
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                             window: int = WINDOW, part: int = PART) -> DataFrame:
+                             window: int = WINDOW, part: int = PART, capacity: int = CAPACITY) -> DataFrame:
     """Drop words that belong to a window of `window` words which a smaller id has too.
 
     Returns one row per row of `docs`: the id, `n_words`, `n_removed` and `kept`,
@@ -126,6 +128,6 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                                              ["id", "n_words", "n_removed", "kept"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return (with_ranges(texts, repeated_passages(texts, window, part))
+    return (with_ranges(texts, repeated_passages(texts, window, part, capacity))
             .mapInArrow(run, f"id {kind}, n_words bigint, n_removed bigint, kept string")
             .withColumnRenamed("id", id_column))

@@ -7,9 +7,10 @@ array of its own, is merge-scanned against the arrays that exist for strings the
 share, and joins them; arrays of equal size merge, so n batches leave about
 log(n) arrays and every suffix is merged about log(n) times.
 
-Equal strings share a minimiser, so each task keeps such a family for the
-minimisers dealt to it.  Strings whose minimiser occurs once never leave their
-document.  Copies of one packed string are counted before the shuffle.
+Equal strings share a minimiser, so a task keeps such a family for a stretch of
+minimisers at a time.  Strings whose minimiser occurs once never leave their
+document.  Copies of one packed string are counted before the shuffle.  Where too
+many different strings share a minimiser for one task, they are counted one by one.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loghaul.llm.passages import candidate_packs, covered, keyed_texts, super_kmers, with_ranges
+from loghaul.llm.passages import (candidate_packs, covered, keyed_texts, single_windows, split_buckets, super_kmers,
+                                  whole_buckets, window_runs, with_ranges)
 from loghaul.llm.shared import BYTE_VALUES, RangeHash, chunks, stored, text_bytes
 
 LENGTH = 400
 # Bytes in a minimiser: longer than common boilerplate lines.
 PART = 64
+# Different packed strings of one minimiser that a task indexes together.
+CAPACITY = 10_000
 
 
 class SuffixLevels:
@@ -70,46 +74,61 @@ def _cut(length: int, part: int):
     return cut
 
 
-def repeated_strings(texts: DataFrame, length: int = LENGTH, part: int = PART) -> DataFrame:
-    """(id, text_key, start, end): bytes covered by strings of `length` bytes that also start elsewhere."""
-    seen = candidate_packs(texts, _cut(length, min(part, length)))
-    packs = seen.groupBy("anchor", "content", "pack").agg(F.count(F.lit(1)).alias("copies"))
+def _suffixes(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in the row and hash of every string of `length` bytes."""
+    offsets, data = text_bytes(column)
+    size = np.diff(offsets)
+    first = np.flatnonzero(np.arange(len(data)) + length <= np.repeat(offsets[1:], size))
+    row = np.repeat(np.arange(len(column), dtype=np.int32), size)[first]
+    return row, first - offsets[row], RangeHash(BYTE_VALUES[data])(first, first + length)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, keys, rows, places = SuffixLevels(), [], [], []
-        base = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys.append(batch.select(["anchor", "content"]))
-            for piece in chunks(iter([batch]), "pack"):
-                offsets, data = text_bytes(piece.column("pack"))
-                size = np.diff(offsets)
-                first = np.flatnonzero(np.arange(len(data)) + length <= np.repeat(offsets[1:], size))
-                row = np.repeat(np.arange(piece.num_rows, dtype=np.int32), size)[first]
-                index.add(RangeHash(BYTE_VALUES[data])(first, first + length),
-                          piece.column("copies").to_numpy()[row] > 1)
-                rows.append(row + np.int32(base))
-                places.append((first - offsets[row]).astype(np.int32))
-                base += piece.num_rows
-        if not keys:
-            return
+
+def indexed_repeats(packs: DataFrame, length: int) -> DataFrame:
+    """(anchor, content, from, to): runs of a pack's strings that also start elsewhere.
+
+    `packs` is (anchor, content, pack, copies).
+    """
+
+    def repeats(table: pa.Table) -> pa.RecordBatch:
+        index, rows, places, base = SuffixLevels(), [], [], 0
+        for piece in chunks(iter(table.to_batches()), "pack"):
+            row, at, name = _suffixes(piece.column("pack"), length)
+            index.add(name, piece.column("copies").to_numpy()[row] > 1)
+            rows.append(row + np.int32(base))
+            places.append(at.astype(np.int32))
+            base += piece.num_rows
         row, place = np.concatenate(rows)[index.repeated], np.concatenate(places)[index.repeated]
         begin = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1))[:len(row)])
         stop = np.append(begin[1:], len(row))[:len(begin)] - 1
-        key = pa.Table.from_batches(keys).take(pa.array(row[begin]))
-        yield from pa.table({"anchor": key["anchor"], "content": key["content"],
-                             "from": pa.array(place[begin].astype(np.int64)),
-                             "to": pa.array(place[stop].astype(np.int64))}).to_batches()
+        anchor, content = (table.column(c).combine_chunks().take(pa.array(row[begin])) for c in ("anchor", "content"))
+        return pa.RecordBatch.from_arrays([anchor, content, pa.array(place[begin].astype(np.int64)),
+                                           pa.array(place[stop].astype(np.int64))], ["anchor", "content", "from", "to"])
 
-    found = packs.repartition("anchor").mapInArrow(run, "anchor bigint, content bigint, from bigint, to bigint")
+    return (packs.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(lambda batches: map(repeats, whole_buckets(batches)),
+                        "anchor bigint, content bigint, from bigint, to bigint"))
+
+
+def overfull_repeats(packs: DataFrame, length: int) -> DataFrame:
+    """The same for buckets too large for one task: their strings are shuffled one by one."""
+    suffixes = single_windows(packs, lambda column: _suffixes(column, length))
+    again = suffixes.groupBy("name").agg(F.sum("copies").alias("n")).where("n > 1").select("name")
+    return window_runs(suffixes.join(again, "name"))
+
+
+def repeated_strings(texts: DataFrame, length: int = LENGTH, part: int = PART, capacity: int = CAPACITY) -> DataFrame:
+    """(id, text_key, start, end): bytes covered by strings of `length` bytes that also start elsewhere."""
+    seen = candidate_packs(texts, _cut(length, min(part, length)))
+    usual, overfull = [packs.groupBy("anchor", "content", "pack").agg(F.count(F.lit(1)).alias("copies"))
+                       for packs in split_buckets(seen, capacity)]
+    found = indexed_repeats(usual, length).unionByName(overfull_repeats(overfull, length))
     return (seen.select("id", "text_key", "start", "anchor", "content").join(stored(found), ["anchor", "content"])
             .select("id", "text_key", (F.col("start") + F.col("from")).alias("start"),
                     (F.col("start") + F.col("to") + length).alias("end")))
 
 
 def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                            length: int = LENGTH, part: int = PART) -> DataFrame:
+                            length: int = LENGTH, part: int = PART, capacity: int = CAPACITY) -> DataFrame:
     """Drop the bytes covered by any `length`-byte string that also starts elsewhere, itself included.
 
     Returns one row per row of `docs`: the id, `n_bytes`, `n_removed`, `n_spans`
@@ -135,6 +154,6 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                                              ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return (with_ranges(texts, repeated_strings(texts, length, part))
+    return (with_ranges(texts, repeated_strings(texts, length, part, capacity))
             .mapInArrow(run, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
             .withColumnRenamed("id", id_column))

@@ -100,13 +100,14 @@ def test_components_of_chains_and_stars(spark):
 
 
 def test_repeated_strings_equal_a_count_of_all_strings(docs, texts, no_docs):
-    for length in (400, 40):
+    for length, capacity in ((400, 100), (40, 100), (40, 1)):  # at 1, shared strings overfill their buckets
         counts = {}
         raw = {i: (t or "").encode() for i, t in texts.items()}
         for b in raw.values():
             for k in range(len(b) - length + 1):
                 counts[b[k:k + length]] = counts.get(b[k:k + length], 0) + 1
-        found = by_id(suffix_dedup.remove_repeated_strings(docs, length=length, part=min(64, length // 2)))
+        found = by_id(suffix_dedup.remove_repeated_strings(docs, length=length, part=min(64, length // 2),
+                                                           capacity=capacity))
         for i, b in raw.items():
             gone = [False] * len(b)
             for k in range(len(b) - length + 1):
@@ -131,7 +132,7 @@ def test_suffix_levels_find_repeats_across_batches_and_stay_few():
 
 
 def test_repeated_passages_keep_the_first_document(docs, texts, no_docs):
-    for window in (50, 5):
+    for window, capacity in ((50, 100), (5, 100), (5, 1)):
         seen, expected = set(), {}
         for i in sorted(texts):
             words = (texts[i] or "").encode().split()
@@ -142,6 +143,7 @@ def test_repeated_passages_keep_the_first_document(docs, texts, no_docs):
                     gone[k:k + window] = [True] * window
             seen |= set(own)
             expected[i] = (len(words), sum(gone), b" ".join(w for w, g in zip(words, gone) if not g).decode())
-        found = by_id(substring_dedup.remove_repeated_passages(docs, window=window, part=min(16, window // 2)))
+        found = by_id(substring_dedup.remove_repeated_passages(docs, window=window, part=min(16, window // 2),
+                                                               capacity=capacity))
         assert {i: (r["n_words"], r["n_removed"], r["kept"]) for i, r in found.items()} == expected
     assert substring_dedup.remove_repeated_passages(no_docs).count() == 0
