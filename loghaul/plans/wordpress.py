@@ -251,15 +251,9 @@ def _inventory_schema():
                         [T.StructField("inventory_version", T.LongType())])
 
 
-def _latest_inventory_version(lake: Lake) -> int | None:
-    """The newest version whose write committed; a failed merge leaves a folder without the commit's marker."""
-    versions = sorted((int(v) for v in lake.partition_values("site_inventory", "inventory_version")), reverse=True)
-    return next((v for v in versions if lake.exists(f"site_inventory/inventory_version={v}/_SUCCESS")), None)
-
-
 def read_inventory(lake: Lake) -> DataFrame:
     """The current inventory: the newest complete version of the inventory table."""
-    latest = _latest_inventory_version(lake)
+    latest = lake.committed_version("site_inventory", "inventory_version")
     if latest is None:
         return lake.spark.createDataFrame([], _inventory_schema()).select(*schemas.INVENTORY_COLUMNS)
     return (lake.read_parquet("site_inventory", _inventory_schema())
@@ -273,7 +267,7 @@ def site_inventory_upsert(spark: SparkSession, tables: FeedTables, lake: Lake,
     Each merge writes a new version folder; the previous version stays intact
     until the new one is complete, so a failed merge changes nothing.
     """
-    latest = _latest_inventory_version(lake)
+    latest = lake.committed_version("site_inventory", "inventory_version")
     current = read_inventory(lake)
     merged = merge_inventory(current, decode_site_snapshots(spark, tables, zone))
     version = (latest or 0) + 1

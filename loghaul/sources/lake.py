@@ -134,6 +134,11 @@ class Lake:
             files = self.spark.read.format("binaryFile").load(self.path(table)).select(column).distinct()
             return [str(r[0]) for r in files.collect() if r[0] is not None]
 
+    def committed_version(self, table: str, column: str) -> int | None:
+        """The newest version folder whose write committed; a failed write leaves none of the commit's marker."""
+        versions = sorted((int(v) for v in self.partition_values(table, column)), reverse=True)
+        return next((v for v in versions if self.exists(f"{table}/{column}={v}/_SUCCESS")), None)
+
     def read_orc(self, table: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned ORC table; an absent table reads as empty."""
         if not self.exists(table):

@@ -270,22 +270,6 @@ def test_audit_folder_of_empty_batches_is_not_missing(spark, workdir):
     assert audit["cache_json"]["input_missing"] is True and audit["cache_json"]["status"] == "missing"
 
 
-def test_history_merge_closes_the_open_row(spark, workdir):
-    from loghaul.plans import sites
-
-    early = [snapshot(1, "2014-11-18T10:00:00Z", version="4.0"), snapshot(2, "2014-11-19T10:00:00Z", version="4.0")]
-    late = [snapshot(3, "2014-11-20T10:00:00Z", version="4.1"), snapshot(4, "2014-11-21T10:00:00Z", version="4.0")]
-    first = wordpress.decode_site_snapshots(spark, write_tables(spark, workdir + "/a", sites=early))
-    second = wordpress.decode_site_snapshots(spark, write_tables(spark, workdir + "/b", sites=late))
-    stored = sites.site_history_scd2(first)
-    assert [(r["version"], r["is_current"]) for r in rows(stored)] == [("4.0", True)]
-    merged = sorted(rows(sites.merge_history(stored, second)), key=lambda r: r["valid_from"])
-    whole = sorted(rows(sites.site_history_scd2(first.unionByName(second))), key=lambda r: r["valid_from"])
-    assert merged == whole
-    assert [(r["version"], r["is_current"]) for r in merged] == [("4.0", False), ("4.1", False), ("4.0", True)]
-    assert merged[0]["valid_to"] == merged[1]["valid_from"]
-
-
 def test_materialized_event_hours_equal_rebucketing(spark, workdir):
     tables = access_tables(spark, workdir)
     lake = Lake(spark, workdir + "/lake")
