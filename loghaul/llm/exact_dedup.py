@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loghaul.llm.shared import stored
+from loghaul.llm.shared import row_key, rows_among, stored
 
 # The directory has at most 2**MAX_DEPTH entries, whatever the input.
 MAX_DEPTH = 14
@@ -47,20 +47,22 @@ def text_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                capacity: int = 1_000_000) -> DataFrame:
     """The index: one record per distinct text, in bucket files on shared storage.
 
-    Returns (bucket, key, link, sha256, group_size, keep_id): `link` numbers the
-    different texts of one key, `keep_id` is the largest id that has the text.
+    Returns (bucket, key, link, sha256, group_size, keep_id, row_key): `link`
+    numbers the different texts of one key, `keep_id` is the largest id that has
+    the text, and `row_key` is that of the row with both.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     records = stored(
         docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
         .groupBy("key", "text").agg(F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep_id"))
-        .select("key", F.sha2("text", 256).alias("sha256"), "group_size", "keep_id"))
+        .select("key", F.sha2("text", 256).alias("sha256"), "group_size", "keep_id",
+                row_key("keep_id", "text").alias("row_key")))
     buckets = stored(directory(records, capacity))
     chain = Window.partitionBy("bucket", "key").orderBy("sha256")
     # The directory is bounded by MAX_DEPTH, so it may go to every task.
     return stored(records.withColumn("cell", _cell("key")).join(F.broadcast(buckets), "cell")
                   .repartition("bucket").withColumn("link", F.row_number().over(chain))
-                  .select("bucket", "key", "link", "sha256", "group_size", "keep_id"))
+                  .select("bucket", "key", "link", "sha256", "group_size", "keep_id", "row_key"))
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -75,12 +77,14 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     index = text_index(docs, id_column, text_column, capacity)
     text = F.coalesce(F.col(text_column), F.lit(""))
     seen = docs.select(F.col(id_column), F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("sha256"))
-    return (seen.join(index, ["key", "sha256"])
+    return (seen.join(index.drop("row_key"), ["key", "sha256"])
             .select(id_column, "keep_id", "group_size", F.col(id_column).eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("sha256").alias("text_sha256")))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = exact_duplicates(docs, id_column, text_column).where("not kept").select(F.col(id_column).alias("_id"))
-    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["_id"]), "left_anti")
+    """The documents that stay, with all their columns: every text stays with the largest id that has it.
+
+    Rows that share an id but not the text are judged apart.
+    """
+    return rows_among(docs, text_index(docs, id_column, text_column), "left_semi", id_column, text_column)

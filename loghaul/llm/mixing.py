@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loghaul.llm.shared import WORD, stored
+from loghaul.llm.shared import WORD, joined, row_key, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
@@ -65,12 +65,13 @@ def mix_copies(docs: DataFrame, id_column: str = "doc_id", weights: Sequence[flo
                max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns one row per row of `docs`: the id, `source`, `size`, `source_size`,
-    `target` and `copies` (0 to `max_copies`).  Depends only on the rows and the
-    seed.  Empty and null texts have size 0; a source of such texts has target 0
-    and gives nothing.  Null is a source of its own.
+    Returns one row per row of `docs`: the id, `row_key`, `source`, `size`,
+    `source_size`, `target` and `copies` (0 to `max_copies`).
+    Depends only on the rows and the seed.  Empty and null texts have size 0; a
+    source of such texts has target 0 and gives nothing.  Null is a source of its own.
     """
-    sized = stored(docs.select(F.col(id_column).alias("id"), "source", text_size(F.col("text")).alias("size")))
+    sized = stored(docs.select(F.col(id_column).alias("id"), row_key(id_column, "text").alias("row_key"), "source",
+                               text_size(F.col("text")).alias("size")))
     # One row per source from here on; a window over all of them is small.
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights,
                                     max_copies)
@@ -81,26 +82,19 @@ def mix_copies(docs: DataFrame, id_column: str = "doc_id", weights: Sequence[flo
     # Four size classes an octave; a class is cut into parts of about CELL_ROWS documents.
     sized = sized.withColumn("size_class", F.floor(4 * F.log2(F.col("size") + 1)).cast("int"))
     parts = sized.groupBy("source", "size_class").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("parts"))
-    dealt = (_join(sized, stored(parts), "source", "size_class")
-             .withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "id"), "parts")))
+    dealt = (joined(sized, stored(parts), "source", "size_class")
+             .withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "row_key"), "parts")))
     cell = ["source", "size_class", "part"]
     before = Window.partitionBy("source").orderBy("size_class", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(dealt.groupBy(cell).agg(F.count(F.lit(1)).alias("n"))
                     .withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
-    at = F.col("start") + F.row_number().over(Window.partitionBy(cell).orderBy("size", "id"))
-    placed = _join(_join(dealt, starts, *cell).withColumn("at", at), targets, "source")
+    at = F.col("start") + F.row_number().over(Window.partitionBy(cell).orderBy("size", "id", "row_key"))
+    placed = joined(joined(dealt, starts, *cell).withColumn("at", at), targets, "source")
     passed = F.floor(F.col("offset") + F.col("expected") * F.col("at"))
-    return placed.select(F.col("id").alias(id_column), "source", "size", "source_size", "target",
+    return placed.select(F.col("id").alias(id_column), "row_key", "source", "size", "source_size", "target",
                          (passed - F.floor(F.col("offset") + F.col("expected") * (F.col("at") - 1))).alias("copies"))
 
 
-def _join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """Join on `keys`, null equal to null, with one set of key columns."""
-    right = right.select(*[F.col(c).alias(f"_{c}" if c in keys else c) for c in right.columns])
-    matches = [left[k].eqNullSafe(right[f"_{k}"]) for k in keys]
-    return left.join(right, matches).drop(*[f"_{k}" for k in keys])
-
-
 def mixed_words(docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
     """Words the mix takes from each document, repeats counted."""
     return mix_copies(docs, id_column, seed=seed).select(
@@ -111,10 +105,10 @@ def mixed_words(docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> Da
 def mix(docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as it is taken, with `copy` counting from 1.
 
-    Rows that share an id are taken as often as the one taken most; an earlier
-    column `copy` is replaced.
+    Rows that repeat id and text are taken as often as the one taken most; an
+    earlier column `copy` is replaced.
     """
     taken = (mix_copies(docs, id_column, seed=seed).where("copies > 0")
-             .groupBy(F.col(id_column).alias("_mix_id")).agg(F.max("copies").cast("int").alias("_mix_copies")))
-    return (docs.join(taken, docs[id_column].eqNullSafe(taken["_mix_id"]))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_mix_copies"))).drop("_mix_id", "_mix_copies"))
+             .groupBy(F.col("row_key").alias("_row_key")).agg(F.max("copies").cast("int").alias("_copies")))
+    return (docs.withColumn("_row_key", row_key(id_column, "text")).join(taken, "_row_key")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_row_key", "_copies"))

@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loghaul.sources.lake import checkpoint_root, new_run_id
 
@@ -38,6 +39,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """A key of id and text: tells apart rows that share an id or have none, but not exact repeats."""
+    return F.xxhash64(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")))
+
+
+def joined(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on `keys`, null equal to null, with one set of key columns."""
+    right = right.select(*[F.col(c).alias(f"_{c}" if c in keys else c) for c in right.columns])
+    matches = [left[k].eqNullSafe(right[f"_{k}"]) for k in keys]
+    return left.join(right, matches, how).drop(*[f"_{k}" for k in keys])
+
+
+def rows_among(docs: DataFrame, found: DataFrame, how: str, id_column: str, text_column: str) -> DataFrame:
+    """The rows of `docs` whose `row_key` is in `found` (`how` "left_semi") or is not ("left_anti")."""
+    keyed = docs.withColumn("_row_key", row_key(id_column, text_column))
+    return keyed.join(found.select(F.col("row_key").alias("_row_key")), "_row_key", how).drop("_row_key")
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about CHUNK_BYTES of `column`."""
     for batch in batches:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loghaul.llm.shared import LOWER, chunks, spaced, stored, text_bytes, words
+from loghaul.llm.shared import LOWER, chunks, row_key, rows_among, spaced, stored, text_bytes, words
 from loghaul.plans.components import connected_components
 
 SHINGLE = 4
@@ -60,15 +60,17 @@ def text_fingerprints(column: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  shingle: int = SHINGLE) -> DataFrame:
-    """(id, fp): the fingerprint of every document as a signed 64-bit integer; 0 without words."""
+    """(id, row_key, fp): the fingerprint of every document as a signed 64-bit integer; 0 without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             prints = text_fingerprints(batch.column("text"), shingle)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints.view(np.int64))], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row_key"),
+                                              pa.array(prints.view(np.int64))], ["id", "row_key", "fp"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fp bigint")
+    rows = docs.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("row_key"),
+                       F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, row_key bigint, fp bigint")
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray, label: np.ndarray | None = None) -> np.ndarray:
@@ -142,16 +144,13 @@ def linked_groups(code: np.ndarray, shard: np.ndarray, distance: int = DISTANCE)
     return group
 
 
-def near_links(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """Links (a, b) that connect whatever fingerprints within `distance` bits connect.
-
-    `nodes` is (node, fp) with distinct fp.
-    """
+def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """Links (a, b) that connect the distinct fingerprints `fp` as all pairs within `distance` bits do."""
     edges = np.linspace(0, 64, distance + 3).astype(int)
     block = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
     masks = np.array([a | b for a, b in combinations(block, 2)], np.uint64).view(np.int64).tolist()
-    sharded = nodes.select("node", "fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks]))
-                           .alias("pair", "bits"))
+    sharded = prints.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks]))
+                            .alias("pair", "bits"))
     shared = sharded.repartition("pair", "bits").sortWithinPartitions("pair", "bits")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,13 +171,25 @@ def near_links(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
         new = np.append(True, (pair[1:] != pair[:-1]) | (bits[1:] != bits[:-1])) if len(rows) else np.zeros(0, bool)
         shard = np.cumsum(new)
         paired = np.bincount(shard)[shard] > 1 if len(rows) else new
-        code, node = rows["fp"].to_numpy().view(np.uint64)[paired], rows["node"].to_numpy()[paired]
-        group = linked_groups(code, shard[paired], distance)
+        fp = rows["fp"].to_numpy()[paired]
+        group = linked_groups(fp.view(np.uint64), shard[paired], distance)
         hung = group != np.arange(len(group))
-        return pd.DataFrame({"a": node[hung], "b": node[group[hung]]})
+        return pd.DataFrame({"a": fp[hung], "b": fp[group[hung]]})
+
+    return shared.mapInPandas(run, "a bigint, b bigint")
 
-    kind = nodes.schema["node"].dataType.simpleString()
-    return shared.mapInPandas(run, f"a {kind}, b {kind}")
+
+def grouped_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """(id, row_key, fp, component, component_id) of every document; `component` is the group's smallest fp."""
+    prints = stored(fingerprints(docs, id_column, text_column, shingle))
+    different = stored(prints.groupBy("fp").agg(F.min("id").alias("first_id")))
+    groups = connected_components(stored(near_links(different.select("fp"), distance).distinct()))
+    labelled = stored(different.join(groups, different["fp"] == groups["node"], "left")
+                      .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
+    # One row per group and one per fingerprint: copies are combined by now.
+    named = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(stored(labelled.join(named, "component").drop("first_id")), "fp")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = SHINGLE,
@@ -188,22 +199,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns one row per row of `docs`: the id, `fingerprint` (16 hex digits) and
     `component_id`, the smallest id of the group.  Documents without words have
     fingerprint zero and are linked like any other.  Rows that share an id are
-    one document: what is linked to either is linked to both.  Rows with a null
-    id are never a group's representative.
+    grouped by their own texts.  A null id represents only a group without ids.
     """
-    prints = stored(fingerprints(docs, id_column, text_column, shingle))
-    nodes = stored(prints.groupBy("fp").agg(F.min("id").alias("node")))
-    links = stored(near_links(nodes.where("node is not null"), distance).distinct())
-    groups = connected_components(links).withColumnRenamed("node", "_node")
-    labelled = stored(nodes.join(groups, F.col("node") == F.col("_node"), "left")
-                      .select("fp", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(labelled, "fp").select(
+    return grouped_fingerprints(docs, id_column, text_column, shingle, distance).select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all columns."""
-    found = near_duplicates(docs, id_column, text_column, shingle, distance)
-    dropped = stored(found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_id")))
-    return docs.join(dropped, docs[id_column] == dropped["_id"], "left_anti")
+    """One document of each group, the one with the smallest id, with all columns.
+
+    If several texts of a group have that id, or the group has no ids, one of the texts stays.
+    """
+    found = grouped_fingerprints(docs, id_column, text_column, shingle, distance)
+    kept = (found.where(F.col("id").eqNullSafe(F.col("component_id")))
+            .groupBy("component").agg(F.min("row_key").alias("row_key")))
+    return rows_among(docs, stored(kept), "left_semi", id_column, text_column)
