@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loghaul.functions import casts, times
 from loghaul.functions import json as J
@@ -139,13 +140,13 @@ def json_arrival_lag(access: DataFrame, cache: DataFrame, sites: DataFrame, zone
 def feed_hour_gaps(classified: DataFrame, zone: str = ZONE) -> DataFrame:
     """Per feed, event hours between its first and last hour that hold no good row.
 
-    The hour grid per feed is generated from its first and last hour (bounded by
-    the time span, not the rows) and anti-joined with the hours present.
+    The feed's hours are put in order, and the hours between two neighbours are
+    the gap, so the rows are read once.  The order is over hours, not rows.
     """
-    good = classified.where(F.col("reason").isNull())
-    hours = good.select("feed", times.floor_hour(F.col("event_time"), zone).alias("hour"))
-    present = hours.distinct()
-    spans = hours.groupBy("feed").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
-    grid = spans.select("feed", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    return (grid.join(present, ["feed", "hour"], "left_anti")
-            .select("feed", "hour", times.hour_job_id(F.col("hour"), zone).alias("job_id")))
+    present = (classified.where(F.col("reason").isNull())
+               .select("feed", times.floor_hour(F.col("event_time"), zone).alias("_hour")).distinct())
+    following = F.lead("_hour").over(Window.partitionBy("feed").orderBy("_hour"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    return (present.withColumn("_next", following).where(F.col("_next") > F.col("_hour") + hour)
+            .select("feed", F.explode(F.sequence(F.col("_hour") + hour, F.col("_next") - hour, hour)).alias("hour"))
+            .withColumn("job_id", times.hour_job_id(F.col("hour"), zone)))

@@ -193,31 +193,21 @@ def status_class_pivot_by_server(r: DataFrame) -> DataFrame:
         _count().alias("total")))
 
 
-def sessionize_clients(r: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 15) -> DataFrame:
+def sessionize_clients(r: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits per account and client address, split by `gap_minutes` of inactivity.
 
-    Skew-safe in two steps.  Rows are first sessionized within (account,
-    address, time bucket of `bucket_minutes`), so one busy address is spread
-    over its buckets; rows with the same timestamp are combined before that.  The local sessions are
-    then stitched: consecutive sessions of a pair merge when the gap between one's
-    end and the next one's start is within the limit.  A pair then orders at
-    most one local session per burst, not one row per request, and the result
-    equals sessionizing the full ordered timeline.
+    Requests are first combined by time bucket.  A bucket is as long as the gap,
+    so no visit ends inside one, and a busy address shrinks to a row per bucket
+    before the shuffle.  Buckets of a pair are then stitched: neighbours belong to one
+    visit when the gap between one's last and the next one's first request is
+    within the limit, as on the full ordered timeline.
     """
     gap = gap_minutes * 60 * 1_000_000
-    micros = F.unix_micros(F.col("event_time"))
-    keyed = (r.where(F.col("account_id").isNotNull() & F.col("client_ip").isNotNull())
-             .groupBy("account_id", "client_ip", "event_time")
-             .agg(_count().alias("n"), F.sum("response_size").alias("b"))
-             .withColumn("_bucket", F.floor(micros / F.lit(bucket_minutes * 60 * 1_000_000))))
-    w = Window.partitionBy("account_id", "client_ip", "_bucket").orderBy("event_time")
-    step = micros - F.unix_micros(F.lag("event_time").over(w))
-    starts = F.when(step.isNull() | (step > gap), 1).otherwise(0)
-    local = (keyed.withColumn("_start", starts)
-             .withColumn("_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("account_id", "client_ip", "_bucket", "_local")
+    bucket = F.floor(F.unix_micros(F.col("event_time")) / F.lit(max(gap, 1)))
+    local = (r.where(F.col("account_id").isNotNull() & F.col("client_ip").isNotNull())
+             .groupBy("account_id", "client_ip", bucket.alias("_bucket"))
              .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
-                  F.sum("n").alias("n"), F.sum("b").alias("b")))
+                  _count().alias("n"), F.sum("response_size").alias("b")))
     w2 = Window.partitionBy("account_id", "client_ip").orderBy("_first")
     joined = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(w2))
     new = F.when(joined.isNull() | (joined > gap), 1).otherwise(0)
