@@ -6,6 +6,9 @@ text it carries outside links and by its punctuation, per piece.  Ratios are
 smoothed with those of the neighbouring paths, so that headings and one-word
 paragraphs count as the text around them, and fused for paths of one container.
 Containers above a threshold are the article.
+
+Tags, roles and class words that tell menus, notices or sidebars only rule out
+elements that do not hold the best container: wrappers bear such names as well.
 """
 
 from __future__ import annotations
@@ -29,35 +32,59 @@ CONTAINERS = frozenset("article main section div td body".split())
 # Elements that end an open paragraph or list item of their kind.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
-# Elements, roles and class or id words that never belong to an article.
-DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe svg "
-                    "object canvas dialog menu".split())
-ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu".split())
-NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-                  "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
-                  "notices popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar "
-                  "widget".split())
+# Elements that never show text of an article.
+DROPPED = frozenset("title script style template button select textarea iframe svg canvas".split())
+# Elements that can stand in a page's head.
+HEAD = frozenset("head title script style noscript template base link meta".split())
+# Elements and roles beside an article; one around it holds a main heading, article or main element.
+BESIDE = frozenset("nav footer aside dialog menu noscript".split())
+ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu".split())
+CENTRAL = frozenset("article main h1".split())
+# Class or id words of blocks beside an article, but also of wrappers around it.
+NAMES = frozenset("ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent "
+                  "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo "
+                  "related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Words of a site's head, and those that make it the head of an article.
+HEADERS = frozenset("banner header masthead".split())
+OWN = frozenset("article entry post story".split())
+# What a container's score is worth for each doubtful element around it.
+DOUBT = 0.1
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？]")
 THRESHOLD = 0.2
 
 
+class Step(NamedTuple):
+    """An element on a path: tag with classes, and whether it seems to stand beside an article."""
+
+    label: str
+    doubtful: bool
+    beside: bool
+
+    @property
+    def tag(self) -> str:
+        return self.label.split(".")[0]
+
+
 class Piece(NamedTuple):
-    path: tuple[str, ...]
+    path: tuple[Step, ...]
     block: int
     linked: bool
     text: str
 
 
 class _Reader(HTMLParser):
-    """Collects the pieces of text outside dropped elements, with path and block."""
+    """Collects the pieces of text a page shows, with path and block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, label, dropped
+        self.open: list[tuple[str, Step, bool]] = []  # tag, step, dropped
         self.pieces: list[Piece] = []
         self.block = 0
+        self.central: set[tuple[Step, ...]] = set()  # paths of elements around a CENTRAL one
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.block += 1
             # A block ends an open paragraph, and what was left open inside it.
@@ -67,12 +94,24 @@ class _Reader(HTMLParser):
         if tag in VOID:
             return
         values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
-        names = re.findall(r"[a-z]+", f"{values.get('class', '')} {values.get('id', '')}")
-        inside = any(t in ("article", "main") for t, _, _ in self.open)
-        dropped = (tag in DROPPED or values.get("role") in ROLES or (tag == "header" and not inside)
-                   or (tag not in ("html", "body", "article", "main") and not NAMES.isdisjoint(names)))
-        self.open.append((tag, ".".join([tag, *values.get("class", "").split()]),
-                          dropped or bool(self.open and self.open[-1][2])))
+        names = set(re.findall(r"[a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
+        beside = tag in BESIDE or values.get("role") in ROLES
+        header = ((tag == "header" or not HEADERS.isdisjoint(names)) and OWN.isdisjoint(names)
+                  and not any(t in ("article", "main") for t, _, _ in self.open))
+        named = tag not in ("html", "body", "article", "main") and (header or not NAMES.isdisjoint(names))
+        # Classes with digits number single elements, not their part in the page.
+        kinds = [c for c in values.get("class", "").split() if not re.search(r"\d", c)]
+        step = Step(".".join([tag, *kinds]), beside or named or tag == "form", beside)
+        if tag in CENTRAL:
+            path = tuple(s for _, s, _ in self.open)
+            self.central.update(path[:n] for n in range(1, len(path) + 1))
+        self.open.append((tag, step, tag in DROPPED or bool(self.open and self.open[-1][2])))
+
+    def _end_head(self):
+        """Text and elements of the body end a head left open."""
+        tags = [t for t, _, _ in self.open]
+        if "head" in tags and "template" not in tags:
+            self._close(("head",))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -90,25 +129,23 @@ class _Reader(HTMLParser):
     def handle_data(self, data):
         if self.open and self.open[-1][2]:
             return
-        self.pieces.append(Piece(tuple(label for _, label, _ in self.open), self.block,
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
+        self.pieces.append(Piece(tuple(step for _, step, _ in self.open), self.block,
                                  any(tag == "a" for tag, _, _ in self.open), data))
 
 
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+def _container(path: tuple[Step, ...]) -> tuple[Step, ...]:
     """The path up to its outermost article or main element, else up to its nearest container."""
-    tags = [label.split(".")[0] for label in path]
+    tags = [step.tag for step in path]
     for at, tag in enumerate(tags):
         if tag in ("article", "main"):
             return path[:at + 1]
     return path[:max((at + 1 for at, tag in enumerate(tags) if tag in CONTAINERS), default=0)]
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page, one line per block; empty if there is none."""
-    reader = _Reader()
-    reader.feed(html or "")
-    reader.close()
-    pieces = reader.pieces
+def _scores(pieces: list[Piece]) -> dict[tuple[Step, ...], float]:
+    """Fused path ratios of every container with text outside links."""
     # Ratios: text outside links and punctuation, for each piece of the path.
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for p in pieces:
@@ -123,8 +160,33 @@ def main_text(html: str | None) -> str:
     for path, value in zip(order, smooth):
         if length[path]:
             fused[_container(path)] += value
+    return fused
+
+
+def _beside_article(pieces: list[Piece], central: set[tuple[Step, ...]]) -> set[tuple[Step, ...]]:
+    """Paths of text in doubtful elements, other than those around the best container."""
+
+    def may_wrap(path):
+        inner = next((s for s in reversed(path) if s.tag not in INLINE), None)
+        return not (inner and inner.doubtful) and all(path[:n] in central for n, s in enumerate(path, 1) if s.beside)
+
+    paths = {p.path for p in pieces}
+    wrapped = {path for path in paths if may_wrap(path)}
+    scores = _scores([p for p in pieces if p.path in wrapped])
+    best = max(scores, key=lambda c: scores[c] * DOUBT ** sum(s.doubtful for s in c), default=())
+    return {path for path in paths if any(s.doubtful and path[:n] != best[:n] for n, s in enumerate(path, 1))}
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page, one line per block; empty if there is none."""
+    reader = _Reader()
+    reader.feed(html or "")
+    reader.close()
+    beside = _beside_article(reader.pieces, reader.central)
+    pieces = [p for p in reader.pieces if p.path not in beside]
+    fused = _scores(pieces)
     # Where a page marks its article, nothing outside competes with it.
-    marked = {c: v for c, v in fused.items() if c and c[-1].split(".")[0] in ("article", "main")}
+    marked = {c: v for c, v in fused.items() if c and c[-1].tag in ("article", "main")}
     fused = marked or fused
     least = THRESHOLD * max(fused.values(), default=0)
     chosen = {c for c, v in fused.items() if v >= least}

@@ -101,3 +101,17 @@ def test_page_text_is_the_article_alone(spark):
     assert found.columns == ["page_id", "text"]
     assert {r["page_id"]: r["text"] for r in found.collect()} == {
         1: ARTICLE, 2: ARTICLE, 3: "", 4: "", 5: "", 6: ARTICLE, 7: "Plain text", 8: ""}
+
+
+def test_wrappers_with_doubtful_names_keep_their_article():
+    body = ("<h1>Storm over the bay</h1><p>The wind rose at noon, and the boats came in.</p>"
+            "<p>By night, the harbour was full; nobody slept.</p>")
+    text = "Storm over the bay\nThe wind rose at noon, and the boats came in.\nBy night, the harbour was full; nobody slept."
+    side = '<div class="sidebar"><p>Other texts, other places.</p></div><footer><p>All rights, all wrongs.</p></footer>'
+    for page in (f'<body><div class="page has-sidebar"><article>{body}</article>{side}</div>',
+                 f'<body><div class="page has-sidebar"><div class="text">{body}</div>{side}</div>',
+                 f'<body><form id="aspnetForm"><div><article>{body}</article></div>{side}</form>',
+                 f"<html><head><title>Bay</title><body><article>{body}</article>{side}",
+                 f"<head><title>Bay</title><article>{body}</article>{side}",
+                 f'<article>{body.replace("<h1>", "<div class=entry-header><h1>").replace("</h1>", "</h1></div>")}</article>'):
+        assert html_text.main_text(page) == text, page
