@@ -5,7 +5,8 @@ path play the same part in a page, so the path is judged, not the piece: by the
 text it carries outside links and by its punctuation, per piece.  Ratios are
 smoothed with those of the neighbouring paths, so that headings and one-word
 paragraphs count as the text around them, and fused for paths of one container.
-Containers above a threshold are the article.
+Containers above a threshold are the article; an article or main element around
+one adds to its score, but decides nothing alone.
 
 Tags, roles and class words that tell menus, notices or sidebars only rule out
 elements that do not hold the best container: wrappers bear such names as well.
@@ -49,6 +50,8 @@ HEADERS = frozenset("banner header masthead".split())
 OWN = frozenset("article entry post story".split())
 # What a container's score is worth for each doubtful element around it.
 DOUBT = 0.1
+# What it is worth more inside an article or main element.
+MARKED = 1.25
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？]")
 THRESHOLD = 0.2
 
@@ -136,12 +139,8 @@ class _Reader(HTMLParser):
 
 
 def _container(path: tuple[Step, ...]) -> tuple[Step, ...]:
-    """The path up to its outermost article or main element, else up to its nearest container."""
-    tags = [step.tag for step in path]
-    for at, tag in enumerate(tags):
-        if tag in ("article", "main"):
-            return path[:at + 1]
-    return path[:max((at + 1 for at, tag in enumerate(tags) if tag in CONTAINERS), default=0)]
+    """The path up to its nearest container."""
+    return path[:max((at for at, step in enumerate(path, 1) if step.tag in CONTAINERS), default=0)]
 
 
 def _scores(pieces: list[Piece]) -> dict[tuple[Step, ...], float]:
@@ -153,16 +152,47 @@ def _scores(pieces: list[Piece]) -> dict[tuple[Step, ...], float]:
             length[p.path] += 0 if p.linked else size
             marks[p.path] += len(PUNCTUATION.findall(p.text))
             count[p.path] += 1
-    order = list(count)
-    ratio = [length[p] / count[p] * (1 + marks[p] / count[p]) for p in order]
-    smooth = [(2 * r + ratio[max(i - 1, 0)] + ratio[min(i + 1, len(ratio) - 1)]) / 4 for i, r in enumerate(ratio)]
-    fused = defaultdict(float)
-    for path, value in zip(order, smooth):
-        if length[path]:
-            fused[_container(path)] += value
+    held = defaultdict(list)
+    for path in count:
+        held[_container(path)].append(path)
+    fused = {}
+    for container, order in held.items():
+        ratio = [length[p] / count[p] * (1 + marks[p] / count[p]) for p in order]
+        smooth = [(2 * r + ratio[max(i - 1, 0)] + ratio[min(i + 1, len(ratio) - 1)]) / 4 for i, r in enumerate(ratio)]
+        if any(length[p] for p in order):
+            fused[container] = sum(value for p, value in zip(order, smooth) if length[p])
     return fused
 
 
+def _chosen(pieces: list[Piece]) -> set[tuple[Step, ...]]:
+    """The containers that make up the article."""
+    fused = _scores(pieces)
+    worth = {c: v * (MARKED if any(s.tag in ("article", "main") for s in c) else 1) for c, v in fused.items()}
+    least = THRESHOLD * max(worth.values(), default=0)
+    chosen = {c for c, v in worth.items() if v >= least}
+    # Cells of a table go with the text around it.
+    for c in fused:
+        outer = c
+        while outer and outer[-1].tag == "td":
+            outer = _container(outer[:-1])
+        if outer != c and outer in chosen:
+            chosen.add(c)
+    return chosen
+
+
+def _heading(pieces: list[Piece], chosen: set[tuple[Step, ...]]) -> tuple[Step, ...] | None:
+    """Path of the main heading that stands before the article in a container of its own."""
+    heading = None
+    for p in pieces:
+        if p.text.strip():
+            if _container(p.path) in chosen:
+                break
+            at = next((n for n, s in enumerate(p.path, 1) if s.tag == "h1"), 0)
+            if at and not p.linked:
+                heading = p.path[:at]
+    return heading
+
+
 def _beside_article(pieces: list[Piece], central: set[tuple[Step, ...]]) -> set[tuple[Step, ...]]:
     """Paths of text in doubtful elements, other than those around the best container."""
 
@@ -184,15 +214,11 @@ def main_text(html: str | None) -> str:
     reader.close()
     beside = _beside_article(reader.pieces, reader.central)
     pieces = [p for p in reader.pieces if p.path not in beside]
-    fused = _scores(pieces)
-    # Where a page marks its article, nothing outside competes with it.
-    marked = {c: v for c, v in fused.items() if c and c[-1].tag in ("article", "main")}
-    fused = marked or fused
-    least = THRESHOLD * max(fused.values(), default=0)
-    chosen = {c for c, v in fused.items() if v >= least}
+    chosen = _chosen(pieces)
+    heading = _heading(pieces, chosen)
     blocks = defaultdict(list)
     for p in pieces:
-        if _container(p.path) in chosen:
+        if _container(p.path) in chosen or (heading and p.path[:len(heading)] == heading):
             blocks[p.block].append(p.text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

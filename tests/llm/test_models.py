@@ -115,3 +115,15 @@ def test_wrappers_with_doubtful_names_keep_their_article():
                  f"<head><title>Bay</title><article>{body}</article>{side}",
                  f'<article>{body.replace("<h1>", "<div class=entry-header><h1>").replace("</h1>", "</h1></div>")}</article>'):
         assert html_text.main_text(page) == text, page
+
+
+def test_containers_are_judged_by_their_text_not_by_article_tags():
+    text = ["The wind rose at noon, and the boats came in, one by one, until the last was tied up.",
+            "By night, the harbour was full; nobody slept, and the lamps burned until the morning."]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    cards = '<article class="card"><h2><a href="/1">Next</a></h2><p>More soon.</p></article>' * 3
+    assert html_text.main_text(f'<body><div class="text">{body}</div>{cards}') == "\n".join(text)
+    tools = '<div class="tools">Print <span>Save</span></div>'
+    table = "<table><tr><th>Boat</th><td>Anna</td></tr></table>"
+    page = f'<main><div class="top"><h1>Storm</h1><p>Share</p></div>{tools}<div class="text">{body}{table}</div>{tools}</main>'
+    assert html_text.main_text(page) == "\n".join(["Storm", *text, "Boat", "Anna"])
