@@ -1,15 +1,16 @@
 """Score texts with a log-bilinear neural language model.
 
-The model predicts the class of each token from the one before.  Frequent words
-are classes of their own; the others are classed by their ending, which tells
-languages and word forms apart.  A context's vector, turned by a matrix, meets the
-vectors of all classes in one product; a softmax over the classes and the word's
-share of its class give a normalised probability.
+The model predicts each word from the one before.  Every word seen MINIMUM times
+or more has two vectors of its own, as context and as target; rarer words share
+those of their ending, which tells languages and word forms apart.  A word's
+probability is its frequency times the exponential of the two vectors' product,
+over a normaliser of the context that is estimated on words drawn by frequency.
 
 What training needs from the corpus are counts: of every word, and of every pair
-of neighbouring classes, over all training documents.  Noise-contrastive
-estimation then fits the vectors in numpy on the pair counts, against noise drawn
-from the class frequencies; the sums over data and noise are exact, not sampled.
+of neighbours, over all training documents.  Noise-contrastive estimation fits
+the vectors to the pair counts.  With the targets' vectors held, every context is
+a problem of its own and the other way round, so tasks fit the words of one side
+at a time.  A small model of word classes, fitted in numpy, gives the first vectors.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ from loghaul.llm.shared import LOWER, chunks, stored, text_bytes, word_hashes, w
 FREQUENT = 319
 ENDINGS = 192
 CLASSES = 1 + FREQUENT + ENDINGS
-# Words whose counts every task holds (4 MB); the others' counts are joined.
-COMMON = 1 << 18
+# Uses that give a word vectors of its own; every task holds these.  Rarer words' counts are joined.
+MINIMUM = 5
 SIZE, NOISE, STEPS, RATE = 48, 8, 600, 0.03
+# Word vectors: dimensions with a bias of each side, words drawn as noise, steps and rate of a fit, the
+# weight of the first vector in uses, and tasks that share a class's pairs.
+WIDTH, DRAWN, FITS, PACE, PRIOR, SLICES = 10, 256, 12, 0.1, 10.0, 64
 
 
 class Tokens(NamedTuple):
@@ -65,7 +69,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary(NamedTuple):
-    """Counts every task holds: sorted common words with count and class, and each ending's mass."""
+    """Counts every task holds: sorted known words with count and class, and each ending's mass of other words.
+
+    Words and classes are numbered as entries: the classes, then the known words.
+    """
 
     word: np.ndarray
     count: np.ndarray
@@ -73,7 +80,7 @@ class Vocabulary(NamedTuple):
     mass: np.ndarray
 
     def look_up(self, found: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1: not among the common words) and class of each token."""
+        """Count (-1: not among the known words) and class of each token."""
         at = np.minimum(np.searchsorted(self.word, found.word), max(len(self.word) - 1, 0))
         if not len(self.word):
             return np.full(len(found.word), -1), 1 + FREQUENT + found.ending
@@ -81,19 +88,32 @@ class Vocabulary(NamedTuple):
         frequent = np.where(known, self.frequent[at], 0)
         return np.where(known, self.count[at], -1), np.where(frequent > 0, frequent, 1 + FREQUENT + found.ending)
 
-
-def vocabulary(counts: DataFrame) -> Vocabulary:
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pandas()
-    frequent = np.zeros(len(common), np.int64)
-    frequent[:FREQUENT] = np.arange(1, min(len(common), FREQUENT) + 1)
-    # An ending's mass: every word once more than seen, and once for all unseen ones.
+    def entries(self, found: Tokens, count: np.ndarray, of_word: np.ndarray) -> np.ndarray:
+        """The entry of each looked-up token: its own, or its ending's for a rare word."""
+        own = (count >= 0) & (of_word > FREQUENT)
+        return np.where(own, CLASSES + np.searchsorted(self.word, found.word), of_word)
+
+
+def vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """The known words, the class of every entry, and its uses in training (none yet for the end)."""
+    known = counts.where(F.col("n") >= MINIMUM).select("word", "ending", "n").toArrow()
+    word, ending, n = (known[c].to_numpy().astype(np.int64) for c in ("word", "ending", "n"))
+    order = np.argsort(word)
+    word, ending, n = word[order], ending[order], n[order]
+    frequent = np.zeros(len(word), np.int64)
+    top = np.lexsort((word, -n))[:FREQUENT]
+    frequent[top] = np.arange(1, len(top) + 1)
+    uses = np.zeros(CLASSES + len(word))
+    uses[frequent[top]] = n[top]
+    uses[CLASSES:] = np.where(frequent > 0, 0, n)
+    # An ending's mass: every rare word once more than seen, and once for all unseen ones.
     mass = np.ones(ENDINGS)
-    for r in counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("mass")).collect():
-        mass[r["ending"]] += r["mass"]
-    np.subtract.at(mass, common["ending"][:FREQUENT].to_numpy(np.int64), common["n"][:FREQUENT].to_numpy() + 1.0)
-    order = np.argsort(common["word"].to_numpy(np.int64))
-    return Vocabulary(common["word"].to_numpy(np.int64)[order], common["n"].to_numpy(np.int64)[order],
-                      frequent[order], mass)
+    for r in (counts.where(F.col("n") < MINIMUM).groupBy("ending")
+              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).collect()):
+        mass[r["ending"]] += r["n"] + r["types"]
+        uses[1 + FREQUENT + r["ending"]] = r["n"]
+    classes = np.concatenate([np.arange(CLASSES), np.where(frequent > 0, frequent, 1 + FREQUENT + ending)])
+    return Vocabulary(word, n, frequent, mass), classes, uses
 
 
 def _classes(found: Tokens, of_word: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,6 +174,131 @@ def train(pairs: np.ndarray, size: int = SIZE, steps: int = STEPS, seed: int = 0
     return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
 
 
+def word_pairs(texts: DataFrame, known, side: str) -> DataFrame:
+    """(word, met, n): how often each entry has each other one after it (`side` "before") or before it ("after").
+
+    All pairs of an entry are in one task.  Only classes meet very many words: theirs are in up to SLICES tasks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            found = tokens(batch.column("text"))
+            line, _ = _classes(found, known.value.entries(found, *known.value.look_up(found)), batch.num_rows)
+            pair, n = np.unique(np.append(0, line[:-1]) << 32 | line, return_counts=True)
+            both = [pa.array(pair >> 32, pa.int32()), pa.array(pair & 0xFFFFFFFF, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*(both if side == "before" else both[::-1]), pa.array(n)],
+                                             ["word", "met", "n"])
+
+    share = F.when(F.col("word") < CLASSES, F.col("met") % SLICES).otherwise(0)
+    # Dealt out by word first, so that the sums need no shuffle of their own.
+    return (texts.select("text").mapInArrow(run, "word int, met int, n bigint").withColumn("share", share)
+            .repartition("word", "share").groupBy("word", "share", "met").agg(F.sum("n").alias("n")).drop("share"))
+
+
+def first_vectors(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of all classes as context and as target, from the class model's log10 probabilities.
+
+    The last two dimensions are biases: of the context (times 1), and of the target.
+    """
+    context, noise = ((pairs.sum(axis) + 1) / (pairs + 1 / len(pairs)).sum() for axis in (1, 0))
+    near = table * np.log(10) - np.log(noise)
+    # Frequent classes count more, so that the first dimensions are what most uses share.
+    left, scale, right = np.linalg.svd(np.sqrt(np.outer(context, noise)) * near)
+    kept = WIDTH - 2
+    before, after = np.zeros((len(table), WIDTH), np.float32), np.zeros((len(table), WIDTH), np.float32)
+    before[:, :kept] = left[:, :kept] * scale[:kept] ** 0.5 / np.sqrt(context)[:, None]
+    after[:, :kept] = right[:kept].T * scale[:kept] ** 0.5 / np.sqrt(noise)[:, None]
+    before[:, -1] = after[:, -2] = 1
+    return before, after
+
+
+def fit(at: np.ndarray, n: np.ndarray, other: np.ndarray, start: np.ndarray, noise: np.ndarray, fixed: int) -> np.ndarray:
+    """Fit vectors by noise-contrastive estimation, the other side's being held.
+
+    Row i says that vector `at[i]` (sorted, none left out) met vector `other[i]` `n[i]` times; `noise` holds
+    vectors drawn by frequency, and dimension `fixed` stays.
+    """
+    begin = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    total = np.add.reduceat(n, begin)
+    share = (n / total[at]).astype(np.float32)
+    prior = (PRIOR / total).astype(np.float32)[:, None]
+    vector, first, second = start.copy(), np.zeros_like(start), np.zeros_like(start)
+    odds = lambda x: 1 / (1 + np.exp(np.clip(x - np.float32(np.log(NOISE)), -30, 30)))
+    for step in range(1, FITS + 1):
+        real = share * odds(np.einsum("ij,ij->i", vector[at], other))
+        slope = np.add.reduceat(real[:, None] * other, begin)
+        slope -= (1 - odds(vector @ noise.T)) @ noise * np.float32(NOISE / len(noise))
+        slope += prior * (start - vector)
+        slope[:, fixed] = 0
+        first += 0.1 * (slope - first)
+        second += 0.01 * (slope * slope - second)
+        rate = PACE * min(1, 2 * (1 - step / (FITS + 1)))
+        vector += rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
+    return vector
+
+
+def fitted(texts: DataFrame, known, side: str, own: np.ndarray, held: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """New vectors of all entries on one side of the pairs, `own` being the earlier ones."""
+    both = texts.sparkSession.sparkContext.broadcast((own, held))
+    fixed = WIDTH - 1 if side == "before" else WIDTH - 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [[b.column(c).to_numpy() for c in ("word", "met", "n")] for b in batches if b.num_rows]
+        if not rows:
+            return
+        word, met, n = map(np.concatenate, zip(*rows))
+        order = np.argsort(word, kind="stable")
+        word, met, n = word[order], met[order], n[order]
+        start, end = 0, 0
+        while start < len(word):  # about a million pairs at once, but all of a word
+            end = int(np.searchsorted(word, word[min(start + (1 << 20), len(word)) - 1], "right"))
+            names, at = np.unique(word[start:end], return_inverse=True)
+            new = fit(at, n[start:end], both.value[1][met[start:end]], both.value[0][names], both.value[1][drawn], fixed)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names), pa.array(np.bincount(at, n[start:end])),
+                 pa.array([v.tobytes() for v in new], pa.binary())], ["word", "n", "vector"])
+            start = end
+
+    # A class fitted in several tasks gets the mean of their vectors.
+    found = word_pairs(texts, known, side).mapInArrow(run, "word int, n double, vector binary").toArrow()
+    if not found.num_rows:
+        return own
+    word, n = found["word"].to_numpy(), found["n"].to_numpy().astype(np.float32)
+    vector = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
+    new, weight = np.zeros_like(own), np.zeros(len(own), np.float32)
+    np.add.at(new, word, vector * n[:, None])
+    np.add.at(weight, word, n)
+    return np.where(weight[:, None] > 0, new / np.maximum(weight, 1)[:, None], own)
+
+
+class Model(NamedTuple):
+    """Vectors of all entries, and the log frequency and log normaliser of each."""
+
+    before: np.ndarray
+    after: np.ndarray
+    frequency: np.ndarray
+    normaliser: np.ndarray
+
+    def log10(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """log10 P(after | before) of pairs of entries."""
+        near = np.einsum("ij,ij->i", self.before[before], self.after[after])
+        return (near + self.frequency[after] - self.normaliser[before]) / np.log(10)
+
+
+def word_model(texts: DataFrame, known, classes: np.ndarray, uses: np.ndarray, before: np.ndarray,
+               after: np.ndarray, seed: int = 0) -> Model:
+    """Fit vectors for all entries to their pair counts, from those of their classes."""
+    frequency = (uses + 1) / (uses + 1).sum()
+    rng = np.random.default_rng(seed)
+    draw = lambda n: np.searchsorted(np.cumsum(frequency)[:-1], rng.random(n))
+    before, after = before[classes], after[classes]
+    after = fitted(texts, known, "after", after, before, draw(DRAWN))
+    before = fitted(texts, known, "before", before, after, draw(DRAWN))
+    noise = after[draw(8 * DRAWN)].T
+    normaliser = np.concatenate([np.log(np.exp(before[i:i + 4096] @ noise).mean(1)) for i in range(0, len(before), 4096)])
+    return Model(before, after, np.log(frequency).astype(np.float32), normaliser)
+
+
 def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", folds: int = 7,
                 fold: int = 2) -> DataFrame:
     """Score every document with a model trained on the others than one fold.
@@ -173,20 +318,22 @@ def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     n_words, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     n_ends = learned.count()
     total, types = n_words + n_ends, n_types + (n_ends > 0)
-    known = context.broadcast(vocabulary(counts))
-    table = context.broadcast(train(pair_counts(learned, known)))
+    words_known, classes, uses = vocabulary(counts)
+    uses[0] = n_ends
+    known = context.broadcast(words_known)
+    by_class = pair_counts(learned, known)
+    model = context.broadcast(word_model(learned, known, classes, uses, *first_vectors(train(by_class), by_class)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows, found = batch.num_rows, tokens(batch.column("text"))
             count, of_word = known.value.look_up(found)
-            line, row = _classes(found, of_word, rows)
+            line, row = _classes(found, known.value.entries(found, count, of_word), rows)
             added = lambda at, x: np.bincount(at, x, minlength=rows)
             seen, log_count = count >= 0, np.log10(np.maximum(count, 0) + 1.0)
-            other = of_word > FREQUENT
             n = np.bincount(row, minlength=rows)
             share = log_count - np.log10(known.value.mass[found.ending])
-            score = (added(row, table.value[np.append(0, line[:-1]), line]) + added(found.row[other], share[other]))
+            score = added(row, model.value.log10(np.append(0, line[:-1]), line)) + added(found.row[~seen], share[~seen])
             base = added(found.row, log_count) + np.log10(n_ends + 1.0) - n * np.log10(total + types + 1.0)
             rare = np.flatnonzero(~seen)
             offsets = np.searchsorted(found.row[rare], np.arange(rows + 1)).astype(np.int32)

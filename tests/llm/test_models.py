@@ -83,6 +83,16 @@ def test_language_model_beats_word_frequencies_and_is_normalised(spark, docs, no
     assert np.allclose((10 ** table).sum(1), 1)
 
 
+def test_language_model_learns_the_order_of_words_beyond_the_frequent_ones(spark):
+    # Made-up words, all with one ending and equally frequent; each is followed by a word of its own half.
+    rng = np.random.default_rng(0)
+    names = [f"w{i}en" for i in range(1200)]
+    rows = [(i, " ".join(names[2 * k + i % 2] for k in rng.integers(0, 600, 200))) for i in range(700)]
+    found = language_model.text_scores(spark.createDataFrame(rows, SCHEMA)).where("held_out").collect()
+    gain = sum(r["score"] - r["base_score"] for r in found) / sum(r["n_tokens"] for r in found)
+    assert gain > 0.1  # knowing the half is worth log10(2) a word
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><h2>Site name</h2></header><nav><ul><li><a href="/a">Home, sweet home.</a></li></ul></nav>
 <div class="cookie-notice">We use cookies. Many, many cookies.</div><div class="%s"><h1>Title &amp; more</h1>
