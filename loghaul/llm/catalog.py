@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loghaul.llm import (decontaminate, exact_dedup, html_text, language_model, mixing, simhash, substring_dedup,
-                         suffix_dedup, token_counts, toxicity)
+from loghaul.llm import (decontaminate, exact_dedup, html_text, language_id, language_model, mixing, simhash,
+                         substring_dedup, suffix_dedup, token_counts, toxicity)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each page."""
     return (html_text.extract_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text")
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document."""
+    return language_id.languages(table(spark, tables_dir, "documents"))
