@@ -24,6 +24,7 @@ from loghaul.functions import times
 from loghaul.plans import graphs, loads, models, ops, quality, site_care, sites, sketches, traffic, wordpress
 from loghaul.sources.feeds import FeedTables
 from loghaul.sources.lake import Lake
+from loghaul.streaming import changelog
 from loghaul.streaming import jobs as streams
 
 HOURLY_CURSOR = "access_hourly"
@@ -164,6 +165,23 @@ def load_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.load_next_hour(spark, tables, lake, HOURLY_CURSOR, now=datetime.now(timezone.utc))
 
 
+def load_next_site_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the daily cursor's day of site snapshots into a lake seeded with the ledger and cursors, then advance it."""
+    tables = _tables(tables_dir)
+    lake = Lake.under_checkpoint_dir(spark).seed(tables.read(spark, "load_ledger"),
+                                                 tables.read(spark, "hour_cursors"))
+    return ops.load_next_site_day(spark, tables, lake, DAILY_CURSOR, now=datetime.now(timezone.utc))
+
+
+def quarantine_table(spark: SparkSession, tables_dir: str, start: str = "2025-05-04 00:00 -0700",
+                     end: str = "2025-05-11 00:00 -0700") -> DataFrame:
+    """The quarantine after loading all hours and days of a range: each reject once, by the folder it came from."""
+    tables, lake = _tables(tables_dir), Lake.under_checkpoint_dir(spark)
+    loads.backfill_range(spark, tables, lake, start, end, loads.LoadOptions(allow_missing=True))
+    wordpress.wordpress_backfill_range(spark, tables, lake, start, end, allow_missing=True)
+    return lake.rejects_by_slice()
+
+
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and hour of the range: rows read, loaded, rejected, out of window, and missing input."""
     start, end = _range(spark, tables_dir)
@@ -416,7 +434,7 @@ def stream_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = lake.path("stream_access_logs")
     streams.run_to_completion(streams.stream_access_logs(spark, _tables(tables_dir), out, lake.path("stream_rejects"),
                                                          lake.path("_checkpoints/stream_access_logs")))
-    return spark.read.schema(schemas.ACCESS_LOG).orc(out)
+    return changelog.read_rows(spark, out, schemas.ACCESS_LOG)
 
 
 def stream_site_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,7 +446,7 @@ def stream_site_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     streams.run_to_completion(streams.stream_site_snapshots(spark, _tables(tables_dir), out,
                                                             lake.path("stream_site_rejects"),
                                                             lake.path("_checkpoints/stream_site_snapshots")))
-    return spark.read.schema(schemas.WORDPRESS_SITES).orc(out)
+    return changelog.read_rows(spark, out, schemas.WORDPRESS_SITES)
 
 
 def stream_dedupe_server_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

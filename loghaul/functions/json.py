@@ -16,16 +16,26 @@ from pyspark.sql import functions as F
 _END = "end of message"
 
 
-def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; null for null or invalid JSON.
+def framed(text: Column) -> Column:
+    """VARIANT array of a JSON text and an end mark; null for null or invalid JSON.
 
     The parser stops after the first value, so the text is parsed as the first
     of two array elements: text after its value breaks the array or moves the
-    end mark.
+    end mark.  Select this column before reading it with `message`, so that each
+    text is parsed once however many values are read.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    whole = F.try_variant_get(framed, "$[1]", "string") == _END
-    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def message(frame: Column, as_type: str = "variant") -> Column:
+    """The message in a `framed` column; null if it is invalid, has text after its value or is no `as_type`."""
+    whole = F.try_variant_get(frame, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(frame, "$[0]", as_type))
+
+
+def parse(text: Column) -> Column:
+    """VARIANT of a JSON text; null for null or invalid JSON."""
+    return message(framed(text))
 
 
 def _path(key: str) -> str:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from loghaul.functions import json as J
 
 
-def message_records(v: Column, batched: bool) -> Column:
-    """array<variant> of the records in a parsed message, or null for a bad message."""
-    single = F.when(J.is_object(v), F.array(v))
+def message_records(frame: Column, batched: bool) -> Column:
+    """array<variant> of the records in a framed message, or null for a bad message."""
+    single = F.when(J.message(frame, "map<string,variant>").isNotNull(), F.array(J.message(frame)))
     if batched:
-        return F.coalesce(J.as_array(v), single)
+        return F.coalesce(J.message(frame, "array<variant>"), single)
     return single
 
 
@@ -31,8 +31,8 @@ def explode_records(messages: DataFrame, batched: bool, keep: list[str] | None =
     Columns in `keep` (default: every input column) are carried along.
     """
     keep = keep if keep is not None else messages.columns
-    records = message_records(J.parse(F.col("json")), batched)
-    staged = messages.select(*keep, records.alias("_records"))
+    staged = (messages.select(*keep, J.framed(F.col("json")).alias("_frame"))
+              .select(*keep, message_records(F.col("_frame"), batched).alias("_records")))
     bad = F.col("_records").isNull()
     items = F.when(bad, F.array(F.lit(None).cast("variant"))).otherwise(F.col("_records"))
     return staged.select(

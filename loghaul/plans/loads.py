@@ -21,7 +21,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loghaul import schemas
@@ -36,7 +36,7 @@ from loghaul.sources.feeds import (
     feed_folder,
     folder_predicate,
 )
-from loghaul.sources.lake import Lake, create_log_table, new_run_id
+from loghaul.sources.lake import Lake, new_run_id
 
 HOURLY_JOB = "access_hourly"
 HOUR = timedelta(hours=1)
@@ -199,35 +199,44 @@ def _folder_matches(hour: Column, feeds: Sequence, zone: str) -> Column:
     return F.coalesce(_feed_case(feeds, match), F.lit(False))
 
 
-def assign_hours(classified: DataFrame, covered: Sequence[datetime], opts: LoadOptions,
-                 feeds: Sequence = ACCESS_FEEDS) -> DataFrame:
-    """Good rows, each once per covered hour whose hourly load keeps it, with that hour's job_id."""
+def label_hours(classified: DataFrame, covered: Sequence[datetime], opts: LoadOptions,
+                feeds: Sequence = ACCESS_FEEDS) -> DataFrame:
+    """Classified rows with the job_id of each covered hour whose hourly load keeps them.
+
+    A good row that no covered hour keeps and a reject have a null job_id and
+    appear once; in 'truncated' mode a row can belong to two hours.
+    """
     zone = opts.zone
-    et = F.col("event_time")
     lag_seconds = _feed_case(feeds, lambda f: F.lit(opts.lag(f.name) * 86400))
-    shifted = F.timestamp_micros(F.unix_micros(et) + lag_seconds.cast("long") * 1_000_000)
+    shifted = F.timestamp_micros(F.unix_micros("event_time") + lag_seconds.cast("long") * 1_000_000)
     first = times.floor_hour(shifted, zone)
-    if opts.boundary == windows.TRUNCATED:
-        # A row in the last minute before an hour is also kept by that hour's load.
-        nxt = first + F.expr("INTERVAL 1 HOUR")
-        late = shifted > (nxt - F.expr("INTERVAL 1 MINUTE"))
-        candidates = F.when(late, F.array(first, nxt)).otherwise(F.array(first))
-    else:
-        candidates = F.array(first)
     covered = sorted(covered)
     contiguous = all(b - a == HOUR for a, b in zip(covered, covered[1:]))
-    h = F.col("_hour")
-    if not covered:
-        in_range = F.lit(False)
-    elif contiguous:
-        in_range = (h >= times.instant_lit(covered[0])) & (h < times.instant_lit(covered[-1] + HOUR))
-    else:
-        in_range = h.isin([times.instant_lit(c) for c in covered])
-    return (N.good_rows(classified)
-            .withColumn("_hour", F.explode(candidates))
-            .where(in_range & _folder_matches(h, feeds, zone))
-            .withColumn("job_id", times.hour_job_id(h, zone))
-            .drop("_hour"))
+
+    def kept(h: Column) -> Column:
+        if not covered:
+            in_range = F.lit(False)
+        elif contiguous:
+            in_range = (h >= times.instant_lit(covered[0])) & (h < times.instant_lit(covered[-1] + HOUR))
+        else:
+            in_range = h.isin([times.instant_lit(c) for c in covered])
+        return F.when(F.col("reason").isNull() & in_range & _folder_matches(h, feeds, zone), times.hour_job_id(h, zone))
+
+    staged = classified.withColumn("_hour", first)
+    hour = F.col("_hour")
+    if opts.boundary != windows.TRUNCATED:
+        return staged.withColumn("job_id", kept(hour)).drop("_hour")
+    # A row in the last minute before an hour is also kept by that hour's load.
+    following = hour + F.expr("INTERVAL 1 HOUR")
+    late = shifted > following - F.expr("INTERVAL 1 MINUTE")
+    hours = F.array_compact(F.array(kept(hour), F.when(late, kept(following))))
+    return staged.select(*classified.columns, F.explode_outer(hours).alias("job_id"))
+
+
+def assign_hours(classified: DataFrame, covered: Sequence[datetime], opts: LoadOptions,
+                 feeds: Sequence = ACCESS_FEEDS) -> DataFrame:
+    """Good rows, each once per covered hour whose hourly load keeps it, with that hour's job_id."""
+    return label_hours(classified, covered, opts, feeds).where(F.col("job_id").isNotNull())
 
 
 # ---------------------------------------------------------------------------
@@ -258,6 +267,17 @@ def _check_inputs(spark, tables, hours, feeds, opts) -> None:
         raise MissingInputError(f"no input for {detail}; pass allow_missing=True to load without them")
 
 
+def _read_counts(feeds: Sequence) -> list[Column]:
+    """Per feed, the records and bad messages read and those of them rejected."""
+    own = {f.name: F.col("feed") == f.name for f in feeds}
+    return [count for name, is_own in own.items() for count in (
+        F.count_if(is_own).alias(f"{name}_read"), F.count_if(is_own & F.col("reason").isNotNull()).alias(f"{name}_rejected"))]
+
+
+def _loaded_counts(feeds: Sequence) -> list[Column]:
+    return [F.count_if(F.col("feed") == f.name).alias(f"{f.name}_loaded") for f in feeds]
+
+
 def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Sequence[datetime],
                opts: LoadOptions = LoadOptions(), feeds: Sequence = ACCESS_FEEDS,
                job: str = HOURLY_JOB) -> dict[str, int]:
@@ -265,7 +285,8 @@ def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Seque
 
     Returns rows written per job_id.  Every covered partition is replaced, an
     empty result included; other partitions are untouched.  Ledger rows are
-    appended only after the partition write has committed.
+    appended only after the partition write has committed.  What each feed gave
+    is counted in the same pass and stored beside the ledger (`Lake.read_load_counts`).
     """
     windows.check_boundary(opts.boundary)
     hours = sorted({times.floor_to_hour(h) for h in hours})
@@ -275,17 +296,24 @@ def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Seque
     classified = classified_input(spark, tables, hours, feeds, opts.zone)
     if opts.on_error == "fail":
         classified = N.fail_on_reject(classified, job)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    # Only what the load keeps or rejects is held for the two writes, not the rest of each folder.
+    read = Observation(f"read_{job}")
+    labelled = label_hours(classified.observe(read, *_read_counts(feeds)), hours, opts, feeds)
+    held = (labelled.where(F.col("job_id").isNotNull() | F.col("reason").isNotNull())
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    loaded = Observation(f"loaded_{job}")
     try:
-        rows = assign_hours(classified, hours, opts, feeds)
+        rows = held.where(F.col("job_id").isNotNull()).observe(loaded, *_loaded_counts(feeds))
         labels = [times.hour_label(h, opts.zone) for h in hours]
         counts = lake.replace_partitions(rows, "access_logs", schemas.ACCESS_LOG, labels,
                                          rebalance=len(hours) > 1)
         sources = sorted({Lake.source_id(f.name, feed_folder(f, h, opts.zone)) for f in feeds for h in hours})
-        lake.write_quarantine(classified.where(F.col("reason").isNotNull()), sources)
+        lake.write_quarantine(held.where(F.col("reason").isNotNull()), sources)
     finally:
-        classified.unpersist()
+        held.unpersist()
     run_id = new_run_id()
+    lake.append_load_counts([(run_id, job, f.name, hours[0], len(hours), read.get[f"{f.name}_read"],
+                              loaded.get[f"{f.name}_loaded"], read.get[f"{f.name}_rejected"]) for f in feeds])
     lake.append_ledger([(job, h, times.hour_label(h, opts.zone), counts[times.hour_label(h, opts.zone)], run_id)
                         for h in hours])
     return counts
@@ -301,15 +329,14 @@ def access_logs_hourly(spark: SparkSession, tables: FeedTables, lake: Lake, t: s
 
 def load_hour_into_table(spark: SparkSession, tables: FeedTables, lake: Lake, t: str | datetime, table: str,
                          opts: LoadOptions = LoadOptions()) -> DataFrame:
-    """Load one hour and return it from the catalog table `table`, which shows the new partition at once.
+    """Load one hour into the catalog table `table` and return it from there.
 
-    The table is declared over the lake's access-log folder if it does not exist.
+    The partition is written wherever the table is stored.  A table that does not
+    exist is created over the lake's access-log folder, after the check for
+    missing input.  Quarantine and ledger stay in the lake.
     """
-    t = times.floor_to_hour(times.as_instant(t))
-    load_hours(spark, tables, lake, [t], opts)
-    create_log_table(spark, table, lake.access_logs)
-    spark.sql(f"REFRESH TABLE {table}")
-    return spark.table(table).where(F.col("job_id") == times.hour_label(t, opts.zone))
+    named = Lake(spark, lake.root, {**lake.catalog, "access_logs": table})
+    return access_logs_hourly(spark, tables, named, t, opts)
 
 
 def backfill_range(spark: SparkSession, tables: FeedTables, lake: Lake, start: str | datetime,

@@ -35,14 +35,15 @@ DAY = timedelta(days=1)
 
 def decoded_snapshots(messages: DataFrame, zone: str = times.LOG_ZONE) -> DataFrame:
     """Every message with its parsed fields; `valid` is false when json is not an object."""
-    v = J.parse(F.col("json"))
     keys = WORDPRESS.keys
 
     def text(col: str) -> Column:
         return J.field_text(F.col("_v"), keys[col])
 
     plugins = J.field(F.col("_v"), keys["plugins"])
-    staged = messages.select("msg_offset", "json", "year", "month", "day", v.alias("_v"))
+    own = ["msg_offset", "json", "year", "month", "day"]
+    staged = (messages.select(*own, J.framed(F.col("json")).alias("_frame"))
+              .select(*own, J.message(F.col("_frame")).alias("_v")))
     shape = P.plugins_shape(F.col("_plugins"))
     return staged.select(
         "msg_offset", "json", "year", "month", "day",
@@ -77,13 +78,15 @@ def decode_site_snapshots(spark: SparkSession, tables: FeedTables, zone: str = t
 def classified_snapshots(messages: DataFrame, zone: str = times.LOG_ZONE) -> DataFrame:
     """Decoded snapshots with a reject `reason` and the quarantine trace columns."""
     d = decoded_snapshots(messages, zone)
+    reason = (F.when(~F.col("valid"), F.lit(N.BAD_JSON))
+              .when(F.col("event_time").isNull(), F.lit(N.BAD_EVENT_TIME)))
     return d.select(
-        "*",
+        *[c for c in d.columns if c != "json"],
         F.lit(WORDPRESS.name).alias("feed"),
         F.lit(None).cast("string").alias("record_uniq"),
-        F.col("json").alias("payload"),
-        F.when(~F.col("valid"), F.lit(N.BAD_JSON))
-        .when(F.col("event_time").isNull(), F.lit(N.BAD_EVENT_TIME)).alias("reason"),
+        # Only rejects need the message text; good snapshots would carry it through every cache.
+        F.when(reason.isNotNull(), F.col("json")).alias("payload"),
+        reason.alias("reason"),
         folder_label(F.col("year"), F.col("month"), F.col("day")).alias("folder"),
     )
 
@@ -98,24 +101,31 @@ def site_rows(good: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ).select(*[c for c in schemas.WORDPRESS_COLUMNS if c != "job_id"], *extra)
 
 
-def _assign_days(classified: DataFrame, covered: Sequence[datetime], boundary: str,
-                 zone: str) -> DataFrame:
-    """Good snapshots, once per covered day whose daily load keeps them, with job_id."""
-    et = F.col("event_time")
-    first = times.floor_day(et, zone)
-    if boundary == windows.TRUNCATED:
-        nxt = first + F.expr("INTERVAL 1 DAY")
-        late = et > nxt - F.expr("INTERVAL 1 HOUR")
-        candidates = F.when(late, F.array(first, nxt)).otherwise(F.array(first))
-    else:
-        candidates = F.array(first)
-    d = F.col("_day")
-    in_set = d.isin([times.instant_lit(c) for c in covered]) if covered else F.lit(False)
-    folder_ok = F.date_add(F.make_date("year", "month", "day"), WORDPRESS.partition_lag_days) == \
-        times.local_date(d, zone)
-    return (N.good_rows(classified).withColumn("_day", F.explode(candidates))
-            .where(in_set & folder_ok)
-            .withColumn("job_id", times.day_job_id(d, zone)).drop("_day"))
+def _label_days(classified: DataFrame, covered: Sequence[datetime], boundary: str, zone: str,
+                event_lag_days: int = 0) -> DataFrame:
+    """Classified snapshots with the job_id of each covered day whose daily load keeps them, else null.
+
+    With a lag, the load of a day keeps the snapshots of so many days before.
+    """
+    shifted = F.timestamp_micros(F.unix_micros("event_time") + event_lag_days * 86_400_000_000)
+    if len(covered) == 1:  # a single day may start at any time
+        kept = F.col("reason").isNull() & windows.day_filter(shifted, covered[0], boundary)
+        return classified.withColumn("job_id", F.when(kept, times.day_label(covered[0], zone)))
+    starts = [times.instant_lit(c) for c in covered]
+
+    def kept_by(day: Column) -> Column:
+        folder_ok = F.date_add(F.make_date("year", "month", "day"), WORDPRESS.partition_lag_days) == \
+            times.local_date(day, zone)
+        return F.when(F.col("reason").isNull() & day.isin(starts) & folder_ok, times.day_job_id(day, zone))
+
+    staged = classified.withColumn("_day", times.floor_day(shifted, zone))
+    day = F.col("_day")
+    if boundary != windows.TRUNCATED:
+        return staged.withColumn("job_id", kept_by(day)).drop("_day")
+    following = day + F.expr("INTERVAL 1 DAY")
+    late = shifted > following - F.expr("INTERVAL 1 HOUR")
+    days = F.array_compact(F.array(kept_by(day), F.when(late, kept_by(following))))
+    return staged.select(*classified.columns, F.explode_outer(days).alias("job_id"))
 
 
 def _folders_for_days(days: Sequence[datetime], zone: str) -> Column:
@@ -136,7 +146,7 @@ def day_rows(spark: SparkSession, tables: FeedTables, t: str | datetime, boundar
 
 def load_days(spark: SparkSession, tables: FeedTables, lake: Lake, days: Sequence[datetime],
               boundary: str = windows.EXACT, zone: str = times.LOG_ZONE,
-              on_error: str = "quarantine", allow_missing: bool = False) -> dict[str, int]:
+              on_error: str = "quarantine", allow_missing: bool = False, event_lag_days: int = 0) -> dict[str, int]:
     """Replace the site-table partitions of `days`; quarantine; append ledger rows.
 
     A day whose input folder holds no rows fails the load before it writes,
@@ -159,22 +169,20 @@ def load_days(spark: SparkSession, tables: FeedTables, lake: Lake, days: Sequenc
     classified = classified_snapshots(msgs, zone)
     if on_error == "fail":
         classified = N.fail_on_reject(classified, DAILY_JOB)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = _label_days(classified, days, boundary, zone, event_lag_days)
+    held = (labelled.where(F.col("job_id").isNotNull() | F.col("reason").isNotNull())
+            .persist(StorageLevel.MEMORY_AND_DISK))
     labels = [times.day_label(d, zone) for d in days]
     try:
-        if len(days) == 1:
-            good = N.good_rows(classified).where(windows.day_filter(F.col("event_time"), days[0], boundary))
-            rows = site_rows(good).withColumn("job_id", F.lit(labels[0]))
-        else:
-            rows = site_rows(_assign_days(classified, days, boundary, zone), extra=["job_id"])
+        rows = site_rows(held.where(F.col("job_id").isNotNull()), extra=["job_id"])
         counts = lake.replace_partitions(rows, "wordpress_sites", schemas.WORDPRESS_SITES, labels,
                                          rebalance=len(days) > 1)
         sources = sorted({Lake.source_id(WORDPRESS.name, day_folder(d, zone, WORDPRESS.partition_lag_days))
                           for d in days})
-        rejects = classified.where(F.col("reason").isNotNull()).withColumn("hour", F.lit(None).cast("int"))
+        rejects = held.where(F.col("reason").isNotNull()).withColumn("hour", F.lit(None).cast("int"))
         lake.write_quarantine(rejects, sources)
     finally:
-        classified.unpersist()
+        held.unpersist()
     run_id = new_run_id()
     lake.append_ledger([(DAILY_JOB, d, times.day_label(d, zone), counts[times.day_label(d, zone)], run_id)
                         for d in days])
@@ -182,10 +190,11 @@ def load_days(spark: SparkSession, tables: FeedTables, lake: Lake, days: Sequenc
 
 
 def wordpress_daily(spark: SparkSession, tables: FeedTables, lake: Lake, t: str | datetime,
-                    boundary: str = windows.EXACT, zone: str = times.LOG_ZONE, allow_missing: bool = False) -> DataFrame:
+                    boundary: str = windows.EXACT, zone: str = times.LOG_ZONE, allow_missing: bool = False,
+                    event_lag_days: int = 0) -> DataFrame:
     """Load one day of site snapshots into partition yyyyMMdd of the site table."""
     t = times.as_instant(t)
-    load_days(spark, tables, lake, [t], boundary, zone, allow_missing=allow_missing)
+    load_days(spark, tables, lake, [t], boundary, zone, allow_missing=allow_missing, event_lag_days=event_lag_days)
     return read_site_partitions(lake, [times.day_label(t, zone)])
 
 
@@ -298,18 +307,17 @@ def wordpress_load_audit(spark: SparkSession, tables: FeedTables, start: str | d
                                        ("snapshots_read", "loaded", "rejected", "out_of_window", "site_rows")],
                            F.lit(True).alias("input_missing"), F.lit("missing").alias("status"))
     msgs = tables.read(spark, WORDPRESS.table).where(_folders_for_days(days, zone))
-    classified = classified_snapshots(msgs, zone)
     folder_day = F.date_add(F.make_date("year", "month", "day"), WORDPRESS.partition_lag_days)
-    read = (classified.withColumn("job_id", F.date_format(folder_day, "yyyyMMdd")).groupBy("job_id")
-            .agg(F.count(F.lit(1)).alias("snapshots_read"),
-                 F.count_if(F.col("reason").isNotNull()).alias("rejected")))
-    kept = _assign_days(classified, days, windows.EXACT, zone)
-    loaded = kept.groupBy("job_id").agg(F.count(F.lit(1)).alias("loaded"))
-    written = site_rows(kept, extra=["job_id"]).groupBy("job_id").agg(F.count(F.lit(1)).alias("site_rows"))
-    out = grid.join(read, "job_id", "left").join(loaded, "job_id", "left").join(written, "job_id", "left")
-    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-              for c in ("snapshots_read", "loaded", "rejected", "site_rows")}
-    out = out.select("job_id", counts["snapshots_read"], counts["loaded"], counts["rejected"], counts["site_rows"])
+    # A kept snapshot's day is that of its folder, so one aggregation over one decode counts everything.
+    labelled = _label_days(classified_snapshots(msgs, zone), days, windows.EXACT, zone)
+    kept = F.col("job_id").isNotNull()
+    entries = F.size(P.plugin_entry_maps(F.col("_plugins"), F.col("plugins_shape")))
+    counts = (labelled.groupBy(F.date_format(folder_day, "yyyyMMdd").alias("_folder_day"))
+              .agg(F.count(F.lit(1)).alias("snapshots_read"), F.count_if(kept).alias("loaded"),
+                   F.count_if(F.col("reason").isNotNull()).alias("rejected"), F.sum(F.when(kept, entries)).alias("site_rows")))
+    out = grid.join(counts, grid["job_id"] == counts["_folder_day"], "left").select(
+        "job_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                    for c in ("snapshots_read", "loaded", "rejected", "site_rows")])
     missing = F.col("snapshots_read") == 0
     return out.select(
         "job_id", "snapshots_read", "loaded", "rejected",

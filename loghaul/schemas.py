@@ -73,6 +73,13 @@ WORDPRESS_SITES = _struct(
 WORDPRESS_COLUMNS = [f.name for f in WORDPRESS_SITES.fields]
 
 LEDGER = _struct(("job", S), ("hour", TS), ("job_id", S), ("n_rows", L), ("run_id", S))
+# Of one run and feed; the run loaded `hours` hours from `first_hour` on.
+LOAD_COUNTS = _struct(("run_id", S), ("job", S), ("feed", S), ("first_hour", TS), ("hours", I), ("rows_read", L),
+                      ("loaded", L), ("rejected", L))
+# Partitions an erasure rewrote, the same with the run and table it belongs to, and finished runs.
+ERASED = _struct(("job_id", S), ("rows_erased", L), ("rows_kept", L))
+ERASURE_PLAN = T.StructType(_struct(("run_id", S), ("log_table", S)).fields + ERASED.fields)
+ERASURE_RUN = _struct(("run_id", S))
 CURSORS = _struct(("cursor_name", S), ("cursor_text", S))
 
 QUARANTINE = _struct(

@@ -11,6 +11,10 @@ a staging folder and swaps the partition in at commit, so a failed job leaves
 the old partition in place.  A result with no rows does not touch any partition
 under dynamic overwrite, so an empty result is written explicitly as an empty
 partition: a rerun always replaces what an earlier run wrote.
+
+A table can also live in the session's catalog (`Lake(..., catalog={"access_logs":
+"logs.access"})`).  It is then written and read by that name, wherever it is
+stored, and created over the lake's folder if the catalog has none.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from loghaul import schemas
+from loghaul.sources.catalog_table import CatalogTable
+
+
+TABLE_COMMENTS = {"access_logs": "Web access logs of all hosting feeds, one partition per loaded hour"}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -68,9 +76,10 @@ def new_run_id() -> str:
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog = catalog or {}
 
     @classmethod
     def under_checkpoint_dir(cls, spark: SparkSession, name: str | None = None) -> Lake:
@@ -101,6 +110,11 @@ class Lake:
     def cursors(self) -> str:
         return self.path("hour_cursors")
 
+    def catalog_table(self, table: str, partition_col: str = "job_id") -> CatalogTable | None:
+        """The catalog's table that stands for `table`, if the lake was given one."""
+        name = self.catalog.get(table)
+        return CatalogTable(self.spark, name, partition_col) if name else None
+
     # -- generic reads -----------------------------------------------------
     def _path_exists(self, path: str) -> bool:
         """Whether a folder exists, asked of the Hadoop file system that holds it."""
@@ -141,7 +155,10 @@ class Lake:
 
     def read_orc(self, table: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned ORC table; an absent table reads as empty."""
-        if not self.exists(table):
+        named = self.catalog_table(table)
+        if named and named.exists():
+            return named.read().select(*schema.fieldNames())
+        if named or not self.exists(table):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).orc(self.path(table))
 
@@ -177,8 +194,14 @@ class Lake:
         obs = Observation(f"write_{table}")
         observed = data.observe(obs, F.count(F.lit(1)).alias("rows"),
                                 F.collect_set(partition_col).alias("present"))
-        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).orc(self.path(table)))
+        named = self.catalog_table(table, partition_col)
+        if named:
+            comments = schemas.ACCESS_LOG_COMMENTS if schema == schemas.ACCESS_LOG else None
+            named.create(schema, self.path(table), TABLE_COMMENTS.get(table, ""), comments, self.exists(table))
+            named.replace(observed, covered)
+        else:
+            (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(partition_col).orc(self.path(table)))
         metrics = obs.get
         present = sorted(metrics["present"] or [])
         if len(present) == 1:
@@ -191,21 +214,24 @@ class Lake:
             return written
         # An absent partition already reads as empty; only an existing one that
         # got no rows this time is rewritten empty (one listing finds them).
+        result = {value: written.get(value, 0) for value in covered}
+        emptied = [value for value, n in result.items() if n == 0]
+        if named:
+            if len(covered) > 1:  # a single partition was replaced by name already
+                for value in named.existing(emptied):
+                    named.replace(data.limit(0), [value])
+            return result
         empty_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-        existing = set(self.partition_values(table, partition_col))
-        result = {}
-        for value in covered:
-            n = written.get(value, 0)
-            if n == 0 and value in existing:
+        existing = set(self.partition_values(table, partition_col)) if emptied else ()
+        for value in emptied:
+            if value in existing:
                 self._write_empty_partition(table, empty_schema, partition_col, value)
-            result[value] = n
         return result
 
     def _partition_counts(self, table: str, schema: T.StructType, covered: list[str],
                           partition_col: str) -> dict[str, int]:
         """Rows per partition as committed, for partitions this write produced."""
-        read = self.spark.read.schema(schema).orc(self.path(table))
-        rows = (read.where(F.col(partition_col).isin(covered))
+        rows = (self.read_orc(table, schema).where(F.col(partition_col).isin(covered))
                 .groupBy(partition_col).count().collect())
         return {r[partition_col]: r["count"] for r in rows}
 
@@ -248,6 +274,11 @@ class Lake:
     def read_quarantine(self) -> DataFrame:
         return self.read_orc("quarantine", self.QUARANTINE_TABLE)
 
+    def rejects_by_slice(self) -> DataFrame:
+        """The quarantined rejects with the `slice` (yyyyMMdd[HH]) of their feed that they were read from."""
+        rows = self.read_quarantine().withColumn("slice", F.substring_index("source", "_", -1))
+        return rows.select("feed", "slice", *[c for c in schemas.QUARANTINE_COLUMNS if c != "feed"])
+
     # -- ledger and cursors ----------------------------------------------------
     def read_ledger(self) -> DataFrame:
         return self.read_parquet("load_ledger", schemas.LEDGER)
@@ -258,6 +289,15 @@ class Lake:
         df.write.mode("append").parquet(self.ledger)
         return df
 
+    def append_load_counts(self, rows: list[tuple]) -> None:
+        """What a run of a load read, kept and rejected of each feed, as `schemas.LOAD_COUNTS`."""
+        self.spark.createDataFrame(rows, schemas.LOAD_COUNTS).coalesce(1).write.mode("append").parquet(self.path("load_counts"))
+
+    def read_load_counts(self) -> DataFrame:
+        """Counts of all runs; `out_of_window` records were in a folder read but not of a loaded hour."""
+        rows = self.read_parquet("load_counts", schemas.LOAD_COUNTS)
+        return rows.withColumn("out_of_window", F.col("rows_read") - F.col("loaded") - F.col("rejected"))
+
     def seed(self, ledger: DataFrame | None = None, cursors: DataFrame | None = None) -> Lake:
         """Start the ledger and cursors from existing tables, if not present yet."""
         if ledger is not None and not self.exists("load_ledger"):
@@ -284,20 +324,3 @@ class Lake:
         latest = self._cursor_versions().agg(F.max("version")).collect()[0][0]
         row = self.spark.createDataFrame([(name, text)], schemas.CURSORS)
         self._write_cursor_version(row, (latest or 0) + 1)
-
-
-ACCESS_LOG_TABLE_COMMENT = "Web access logs of all hosting feeds, one partition per loaded hour"
-
-
-def create_log_table(spark: SparkSession, table: str, location: str,
-                     comment: str = ACCESS_LOG_TABLE_COMMENT) -> None:
-    """Register the access-log folder as a catalog table (ORC, partitioned by job_id).
-
-    Column comments describe each field.  Partitions already in the folder are
-    picked up, so the table can be declared over data a lake has written.
-    """
-    cols = schemas.ddl(schemas.ACCESS_LOG, schemas.ACCESS_LOG_COMMENTS)
-    safe_comment = comment.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING ORC "
-              f"PARTITIONED BY (job_id) COMMENT '{safe_comment}' LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

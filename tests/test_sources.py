@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loghaul import schemas
 from loghaul.plans import loads
 from loghaul.sources.feeds import AVRO_FORMAT_CLASS, FeedTables
-from loghaul.sources.lake import Lake, create_log_table
+from loghaul.sources.catalog_table import CatalogTable
+from loghaul.sources.lake import Lake
 
 T = "2025-05-06 05:00 -0700"
 
@@ -49,7 +50,8 @@ def test_catalog_table_over_lake_partitions(spark, data_dir, workdir):
     base = os.path.join(data_dir, "sf0.01")
     lake = Lake(spark, os.path.join(workdir, "lake"))
     loaded = loads.access_logs_hourly(spark, FeedTables(base), lake, T).count()
-    create_log_table(spark, "access_logs_test", lake.access_logs)
+    table = CatalogTable(spark, "access_logs_test")
+    table.create(schemas.ACCESS_LOG, lake.access_logs, column_comments=schemas.ACCESS_LOG_COMMENTS, recover=True)
     assert spark.table("access_logs_test").where("job_id = '2025050605'").count() == loaded
     desc = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE access_logs_test").collect()}
     assert desc["product"] == schemas.ACCESS_LOG_COMMENTS["product"]
