@@ -275,7 +275,7 @@ def _read_counts(feeds: Sequence) -> list[Column]:
 
 
 def _loaded_counts(feeds: Sequence) -> list[Column]:
-    return [F.count_if(F.col("feed") == f.name).alias(f"{f.name}_loaded") for f in feeds]
+    return [F.count_if((F.col("feed") == f.name) & F.col("job_id").isNotNull()).alias(f"{f.name}_loaded") for f in feeds]
 
 
 def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Sequence[datetime],
@@ -298,12 +298,14 @@ def load_hours(spark: SparkSession, tables: FeedTables, lake: Lake, hours: Seque
         classified = N.fail_on_reject(classified, job)
     # Only what the load keeps or rejects is held for the two writes, not the rest of each folder.
     read = Observation(f"read_{job}")
-    labelled = label_hours(classified.observe(read, *_read_counts(feeds)), hours, opts, feeds)
+    loaded = Observation(f"loaded_{job}")
+    # The counters also keep the filter from being pushed below the decoding, which would then run twice.
+    labelled = (label_hours(classified.observe(read, *_read_counts(feeds)), hours, opts, feeds)
+                .observe(loaded, *_loaded_counts(feeds)))
     held = (labelled.where(F.col("job_id").isNotNull() | F.col("reason").isNotNull())
             .persist(StorageLevel.MEMORY_AND_DISK))
-    loaded = Observation(f"loaded_{job}")
     try:
-        rows = held.where(F.col("job_id").isNotNull()).observe(loaded, *_loaded_counts(feeds))
+        rows = held.where(F.col("job_id").isNotNull())
         labels = [times.hour_label(h, opts.zone) for h in hours]
         counts = lake.replace_partitions(rows, "access_logs", schemas.ACCESS_LOG, labels,
                                          rebalance=len(hours) > 1)
