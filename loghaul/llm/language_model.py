@@ -1,16 +1,18 @@
 """Score texts with a log-bilinear neural language model.
 
-The model predicts each word from the one before.  Every word seen MINIMUM times
-or more has two vectors of its own, as context and as target; rarer words share
-those of their ending, which tells languages and word forms apart.  A word's
-probability is its frequency times the exponential of the two vectors' product,
-over a normaliser of the context that is estimated on words drawn by frequency.
-
-What training needs from the corpus are counts: of every word, and of every pair
-of neighbours, over all training documents.  Noise-contrastive estimation fits
-the vectors to the pair counts.  With the targets' vectors held, every context is
-a problem of its own and the other way round, so tasks fit the words of one side
-at a time.  A small model of word classes, fitted in numpy, gives the first vectors.
+The model predicts each word from the one before, in two steps: the word's class,
+then the word in its class.  Frequent words are classes of their own, other known ones
+(MINIMUM uses or more) are grouped by what comes before them, and rare ones by
+their ending, which tells languages and word forms apart.  Every known word has a
+context vector of its own; rare words share that of their class.  The probability of a class is its frequency times the
+exponential of the product of its vector with the context's, over their sum for
+all classes; in its class a word has its share of uses.  So the probabilities of
+all words after a context add up to one.
+
+What training needs from the corpus are counts: of every word, and of every class
+after every word, over all training documents.  Noise-contrastive estimation first
+fits a small model of classes alone, which gives the classes' vectors, and then
+the context vectors, each of which is a problem of its own.
 """
 
 from __future__ import annotations
@@ -25,16 +27,18 @@ from pyspark.sql import functions as F
 
 from loghaul.llm.shared import LOWER, chunks, stored, text_bytes, word_hashes, words
 
-# Classes: the end of a text, frequent words, and endings of the other words.
+# Classes: the end of a text, frequent words, groups of the other known words, and endings of the rare ones.
 FREQUENT = 319
+GROUPS = 128
 ENDINGS = 192
-CLASSES = 1 + FREQUENT + ENDINGS
-# Uses that give a word vectors of its own; every task holds these.  Rarer words' counts are joined.
+RARE = 1 + FREQUENT + GROUPS
+CLASSES = RARE + ENDINGS
+# Uses that make a word known; every task holds the known words.  Rarer words' counts are joined.
 MINIMUM = 5
 SIZE, NOISE, STEPS, RATE = 48, 8, 600, 0.03
-# Word vectors: dimensions with a bias of each side, words drawn as noise, steps and rate of a fit, the
-# weight of the first vector in uses, and tasks that share a class's pairs.
-WIDTH, DRAWN, FITS, PACE, PRIOR, SLICES = 10, 256, 12, 0.1, 10.0, 64
+# Context vectors: dimensions with a bias of the class, steps and rate of a fit, and the weight of the first
+# vector in uses.
+WIDTH, FITS, PACE, PRIOR = 10, 12, 0.1, 10.0
 
 
 class Tokens(NamedTuple):
@@ -69,51 +73,100 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary(NamedTuple):
-    """Counts every task holds: sorted known words with count and class, and each ending's mass of other words.
+    """Counts every task holds: sorted known words with count and class, and the uses of each class by all its words.
 
-    Words and classes are numbered as entries: the classes, then the known words.
+    Contexts are numbered as entries: the classes, then the known words.
     """
 
     word: np.ndarray
     count: np.ndarray
-    frequent: np.ndarray
+    of_word: np.ndarray
     mass: np.ndarray
 
     def look_up(self, found: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Count (-1: not among the known words) and class of each token."""
-        at = np.minimum(np.searchsorted(self.word, found.word), max(len(self.word) - 1, 0))
         if not len(self.word):
-            return np.full(len(found.word), -1), 1 + FREQUENT + found.ending
+            return np.full(len(found.word), -1), RARE + found.ending
+        at = np.minimum(np.searchsorted(self.word, found.word), len(self.word) - 1)
         known = self.word[at] == found.word
-        frequent = np.where(known, self.frequent[at], 0)
-        return np.where(known, self.count[at], -1), np.where(frequent > 0, frequent, 1 + FREQUENT + found.ending)
+        return np.where(known, self.count[at], -1), np.where(known, self.of_word[at], RARE + found.ending)
 
     def entries(self, found: Tokens, count: np.ndarray, of_word: np.ndarray) -> np.ndarray:
-        """The entry of each looked-up token: its own, or its ending's for a rare word."""
+        """The entry of each looked-up token: its own, or its class's for a frequent or rare word."""
         own = (count >= 0) & (of_word > FREQUENT)
         return np.where(own, CLASSES + np.searchsorted(self.word, found.word), of_word)
 
+    def classed(self, of_word: np.ndarray) -> Vocabulary:
+        """The same words in other classes, whose uses are counted anew.
 
-def vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
-    """The known words, the class of every entry, and its uses in training (none yet for the end)."""
+        Every word counts once more than seen, and all unseen ones of an ending once together.
+        """
+        own = np.bincount(of_word, self.count + 1, CLASSES)
+        own[RARE:] += self.mass[RARE:]
+        return self._replace(of_word=of_word, mass=own)
+
+
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """The known words, those that are not frequent still in the class of their ending."""
     known = counts.where(F.col("n") >= MINIMUM).select("word", "ending", "n").toArrow()
     word, ending, n = (known[c].to_numpy().astype(np.int64) for c in ("word", "ending", "n"))
     order = np.argsort(word)
-    word, ending, n = word[order], ending[order], n[order]
-    frequent = np.zeros(len(word), np.int64)
+    word, of_word, n = word[order], RARE + ending[order], n[order]
     top = np.lexsort((word, -n))[:FREQUENT]
-    frequent[top] = np.arange(1, len(top) + 1)
-    uses = np.zeros(CLASSES + len(word))
-    uses[frequent[top]] = n[top]
-    uses[CLASSES:] = np.where(frequent > 0, 0, n)
-    # An ending's mass: every rare word once more than seen, and once for all unseen ones.
-    mass = np.ones(ENDINGS)
-    for r in (counts.where(F.col("n") < MINIMUM).groupBy("ending")
-              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).collect()):
-        mass[r["ending"]] += r["n"] + r["types"]
-        uses[1 + FREQUENT + r["ending"]] = r["n"]
-    classes = np.concatenate([np.arange(CLASSES), np.where(frequent > 0, frequent, 1 + FREQUENT + ending)])
-    return Vocabulary(word, n, frequent, mass), classes, uses
+    of_word[top] = np.arange(1, len(top) + 1)
+    mass = np.ones(CLASSES)
+    for r in counts.where(F.col("n") < MINIMUM).groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        mass[RARE + r["ending"]] += r["n"]
+    return Vocabulary(word, n, of_word, mass)
+
+
+def places(pairs: np.ndarray, size: int = 8) -> np.ndarray:
+    """Coordinates of classes as contexts: near each other if similar classes follow (correspondence analysis)."""
+    data = (pairs + 1e-3) / (pairs + 1e-3).sum()
+    context, follower = data.sum(1), data.sum(0)
+    left, scale, _ = np.linalg.svd(data / np.sqrt(np.outer(context, follower)))
+    return left[:, 1:size + 1] * scale[1:size + 1] / np.sqrt(context)[:, None]
+
+
+def grouped(texts: DataFrame, known, place: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Classes of the known words, the infrequent ones grouped by the mean place of the words before them."""
+    size = place.shape[1]
+    vocabulary = known.value
+    infrequent = np.flatnonzero(vocabulary.of_word > FREQUENT)
+    if not len(infrequent):
+        return vocabulary.of_word
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(known.value.word), size))
+        for batch in chunks(batches):
+            found = tokens(batch.column("text"))
+            count, of_word = known.value.look_up(found)
+            line, _ = _classes(found, of_word, batch.num_rows)
+            entry, _ = _classes(found, known.value.entries(found, count, of_word), batch.num_rows)
+            own = np.flatnonzero(entry >= CLASSES)
+            before = np.append(0, line)[own]
+            for k in range(size):
+                total[:, k] += np.bincount(entry[own] - CLASSES, place[before, k], len(total))
+        met = np.flatnonzero(total.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(met), *[pa.array(total[met, k]) for k in range(size)]],
+                                         ["word", *[f"p{k}" for k in range(size)]])
+
+    sums = (texts.select("text").mapInArrow(run, "word bigint, " + ", ".join(f"p{k} double" for k in range(size)))
+            .groupBy("word").agg(*[F.sum(f"p{k}").alias(f"p{k}") for k in range(size)]).toArrow())
+    mean = np.zeros((len(vocabulary.word), size))
+    mean[sums["word"].to_numpy()] = np.column_stack([sums[f"p{k}"].to_numpy() for k in range(size)])
+    # Chance moves a rarer word's mean further, so it is drawn towards the middle.
+    mean = mean[infrequent] / (vocabulary.count[infrequent] + PRIOR)[:, None]
+    centres = mean[np.random.default_rng(seed).choice(len(mean), min(GROUPS, len(mean)), replace=False)]
+    for _ in range(15):  # k-means
+        near = np.concatenate([(part @ centres.T - (centres ** 2).sum(1) / 2).argmax(1)
+                               for part in np.array_split(mean, len(mean) // 20_000 + 1)])
+        held = np.bincount(near, minlength=len(centres))
+        moved = np.column_stack([np.bincount(near, mean[:, k], len(centres)) for k in range(size)])
+        centres = np.where(held[:, None] > 0, moved / np.maximum(held, 1)[:, None], centres)
+    of_word = vocabulary.of_word.copy()
+    of_word[infrequent] = 1 + FREQUENT + near
+    return of_word
 
 
 def _classes(found: Tokens, of_word: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,25 +227,22 @@ def train(pairs: np.ndarray, size: int = SIZE, steps: int = STEPS, seed: int = 0
     return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
 
 
-def word_pairs(texts: DataFrame, known, side: str) -> DataFrame:
-    """(word, met, n): how often each entry has each other one after it (`side` "before") or before it ("after").
-
-    All pairs of an entry are in one task.  Only classes meet very many words: theirs are in up to SLICES tasks.
-    """
+def classes_after(texts: DataFrame, known) -> DataFrame:
+    """(word, met, n): how often each entry has each class after it; all rows of an entry are in one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             found = tokens(batch.column("text"))
-            line, _ = _classes(found, known.value.entries(found, *known.value.look_up(found)), batch.num_rows)
-            pair, n = np.unique(np.append(0, line[:-1]) << 32 | line, return_counts=True)
-            both = [pa.array(pair >> 32, pa.int32()), pa.array(pair & 0xFFFFFFFF, pa.int32())]
-            yield pa.RecordBatch.from_arrays([*(both if side == "before" else both[::-1]), pa.array(n)],
-                                             ["word", "met", "n"])
+            count, of_word = known.value.look_up(found)
+            line, _ = _classes(found, of_word, batch.num_rows)
+            entry, _ = _classes(found, known.value.entries(found, count, of_word), batch.num_rows)
+            pair, n = np.unique(np.append(0, entry[:-1]) * CLASSES + line, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair // CLASSES, pa.int32()), pa.array(pair % CLASSES, pa.int16()),
+                                              pa.array(n, pa.int32())], ["word", "met", "n"])
 
-    share = F.when(F.col("word") < CLASSES, F.col("met") % SLICES).otherwise(0)
-    # Dealt out by word first, so that the sums need no shuffle of their own.
-    return (texts.select("text").mapInArrow(run, "word int, met int, n bigint").withColumn("share", share)
-            .repartition("word", "share").groupBy("word", "share", "met").agg(F.sum("n").alias("n")).drop("share"))
+    # Dealt out by word first, so that the sums need no shuffle of their own.  No entry has more than CLASSES sums.
+    return (texts.select("text").mapInArrow(run, "word int, met smallint, n int")
+            .repartition("word").groupBy("word", "met").agg(F.sum("n").alias("n")))
 
 
 def first_vectors(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,11 +262,12 @@ def first_vectors(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.
     return before, after
 
 
-def fit(at: np.ndarray, n: np.ndarray, other: np.ndarray, start: np.ndarray, noise: np.ndarray, fixed: int) -> np.ndarray:
-    """Fit vectors by noise-contrastive estimation, the other side's being held.
+def fit(at: np.ndarray, n: np.ndarray, met: np.ndarray, start: np.ndarray, after: np.ndarray,
+        frequency: np.ndarray) -> np.ndarray:
+    """Fit context vectors by noise-contrastive estimation, those of the classes being held.
 
-    Row i says that vector `at[i]` (sorted, none left out) met vector `other[i]` `n[i]` times; `noise` holds
-    vectors drawn by frequency, and dimension `fixed` stays.
+    Row i says that context `at[i]` (sorted, none left out) had class `met[i]` after it `n[i]` times.  With so few
+    classes, the noise is taken at its expectation instead of being drawn.
     """
     begin = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     total = np.add.reduceat(n, begin)
@@ -224,12 +275,13 @@ def fit(at: np.ndarray, n: np.ndarray, other: np.ndarray, start: np.ndarray, noi
     prior = (PRIOR / total).astype(np.float32)[:, None]
     vector, first, second = start.copy(), np.zeros_like(start), np.zeros_like(start)
     odds = lambda x: 1 / (1 + np.exp(np.clip(x - np.float32(np.log(NOISE)), -30, 30)))
+    other, noise = after[met], (after * frequency[:, None] * NOISE).astype(np.float32)
     for step in range(1, FITS + 1):
         real = share * odds(np.einsum("ij,ij->i", vector[at], other))
         slope = np.add.reduceat(real[:, None] * other, begin)
-        slope -= (1 - odds(vector @ noise.T)) @ noise * np.float32(NOISE / len(noise))
+        slope -= (1 - odds(vector @ after.T)) @ noise
         slope += prior * (start - vector)
-        slope[:, fixed] = 0
+        slope[:, -1] = 0
         first += 0.1 * (slope - first)
         second += 0.01 * (slope * slope - second)
         rate = PACE * min(1, 2 * (1 - step / (FITS + 1)))
@@ -237,66 +289,62 @@ def fit(at: np.ndarray, n: np.ndarray, other: np.ndarray, start: np.ndarray, noi
     return vector
 
 
-def fitted(texts: DataFrame, known, side: str, own: np.ndarray, held: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-    """New vectors of all entries on one side of the pairs, `own` being the earlier ones."""
-    both = texts.sparkSession.sparkContext.broadcast((own, held))
-    fixed = WIDTH - 1 if side == "before" else WIDTH - 2
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [[b.column(c).to_numpy() for c in ("word", "met", "n")] for b in batches if b.num_rows]
-        if not rows:
-            return
-        word, met, n = map(np.concatenate, zip(*rows))
-        order = np.argsort(word, kind="stable")
-        word, met, n = word[order], met[order], n[order]
-        start, end = 0, 0
-        while start < len(word):  # about a million pairs at once, but all of a word
-            end = int(np.searchsorted(word, word[min(start + (1 << 20), len(word)) - 1], "right"))
-            names, at = np.unique(word[start:end], return_inverse=True)
-            new = fit(at, n[start:end], both.value[1][met[start:end]], both.value[0][names], both.value[1][drawn], fixed)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array(np.bincount(at, n[start:end])),
-                 pa.array([v.tobytes() for v in new], pa.binary())], ["word", "n", "vector"])
-            start = end
-
-    # A class fitted in several tasks gets the mean of their vectors.
-    found = word_pairs(texts, known, side).mapInArrow(run, "word int, n double, vector binary").toArrow()
-    if not found.num_rows:
-        return own
-    word, n = found["word"].to_numpy(), found["n"].to_numpy().astype(np.float32)
-    vector = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
-    new, weight = np.zeros_like(own), np.zeros(len(own), np.float32)
-    np.add.at(new, word, vector * n[:, None])
-    np.add.at(weight, word, n)
-    return np.where(weight[:, None] > 0, new / np.maximum(weight, 1)[:, None], own)
-
-
 class Model(NamedTuple):
-    """Vectors of all entries, and the log frequency and log normaliser of each."""
+    """Vectors of all entries as context and of all classes, and the log frequency of each class."""
 
     before: np.ndarray
     after: np.ndarray
     frequency: np.ndarray
-    normaliser: np.ndarray
 
-    def log10(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """log10 P(after | before) of pairs of entries."""
-        near = np.einsum("ij,ij->i", self.before[before], self.after[after])
-        return (near + self.frequency[after] - self.normaliser[before]) / np.log(10)
+    def classes(self, before: np.ndarray) -> np.ndarray:
+        """log P(class | entry) for every class, one row per entry of `before`."""
+        near = self.before[before] @ self.after.T + self.frequency
+        top = near.max(1, keepdims=True)
+        return near - top - np.log(np.exp(near - top).sum(1, keepdims=True))
 
+    def log10(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """log10 P(class after | entry before); each context is normalised once."""
+        order = np.argsort(before, kind="stable")
+        found = np.empty(len(before))
+        for some in np.array_split(order, len(order) // 50_000 + 1):
+            names, at = np.unique(before[some], return_inverse=True)
+            for first in range(0, len(names), 4096):
+                own = slice(*np.searchsorted(at, [first, first + 4096]))
+                found[some[own]] = self.classes(names[first:first + 4096])[at[own] - first, after[some[own]]]
+        return found / np.log(10)
+
+
+def word_model(texts: DataFrame, known, by_class: np.ndarray) -> Model:
+    """Fit a context vector for every entry to the classes after it, from the vector of its own class."""
+    classes = np.concatenate([np.arange(CLASSES), known.value.of_word])
+    # Uses are drawn towards independence, which matters where classes are rarely seen together.
+    smoothed = by_class + PRIOR * (by_class.sum(0) + 1) / (by_class.sum() + CLASSES)
+    before, after = first_vectors(train(smoothed), smoothed)
+    frequency = (by_class.sum(0) + 1) / (by_class.sum() + CLASSES)
+    held = texts.sparkSession.sparkContext.broadcast((classes, before, after))
 
-def word_model(texts: DataFrame, known, classes: np.ndarray, uses: np.ndarray, before: np.ndarray,
-               after: np.ndarray, seed: int = 0) -> Model:
-    """Fit vectors for all entries to their pair counts, from those of their classes."""
-    frequency = (uses + 1) / (uses + 1).sum()
-    rng = np.random.default_rng(seed)
-    draw = lambda n: np.searchsorted(np.cumsum(frequency)[:-1], rng.random(n))
-    before, after = before[classes], after[classes]
-    after = fitted(texts, known, "after", after, before, draw(DRAWN))
-    before = fitted(texts, known, "before", before, after, draw(DRAWN))
-    noise = after[draw(8 * DRAWN)].T
-    normaliser = np.concatenate([np.log(np.exp(before[i:i + 4096] @ noise).mean(1)) for i in range(0, len(before), 4096)])
-    return Model(before, after, np.log(frequency).astype(np.float32), normaliser)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [[b.column(c).to_numpy() for c in ("word", "met", "n")] for b in batches if b.num_rows]
+        if not rows:
+            return
+        word, met, n = map(np.concatenate, zip(*rows))
+        order = np.argsort(word, kind="stable")
+        word, met, n = word[order], met[order], n[order]
+        of_entry, start, of_class = held.value
+        first, end = 0, 0
+        while first < len(word):  # about a quarter of a million counts at once, but all of a word
+            end = int(np.searchsorted(word, word[min(first + (1 << 18), len(word)) - 1], "right"))
+            names, at = np.unique(word[first:end], return_inverse=True)
+            new = fit(at, n[first:end], met[first:end], start[of_entry[names]], of_class, frequency)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([v.tobytes() for v in new], pa.binary())],
+                                             ["word", "vector"])
+            first = end
+
+    found = classes_after(texts, known).mapInArrow(run, "word int, vector binary").toArrow()
+    vectors = before[classes]
+    if found.num_rows:
+        vectors[found["word"].to_numpy()] = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
+    return Model(vectors, after, np.log(frequency).astype(np.float32))
 
 
 def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", folds: int = 7,
@@ -318,22 +366,21 @@ def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     n_words, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     n_ends = learned.count()
     total, types = n_words + n_ends, n_types + (n_ends > 0)
-    words_known, classes, uses = vocabulary(counts)
-    uses[0] = n_ends
-    known = context.broadcast(words_known)
-    by_class = pair_counts(learned, known)
-    model = context.broadcast(word_model(learned, known, classes, uses, *first_vectors(train(by_class), by_class)))
+    known = context.broadcast(vocabulary(counts))
+    known = context.broadcast(known.value.classed(grouped(learned, known, places(pair_counts(learned, known)))))
+    model = context.broadcast(word_model(learned, known, pair_counts(learned, known)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows, found = batch.num_rows, tokens(batch.column("text"))
             count, of_word = known.value.look_up(found)
-            line, row = _classes(found, known.value.entries(found, count, of_word), rows)
+            line, row = _classes(found, of_word, rows)
+            entry, _ = _classes(found, known.value.entries(found, count, of_word), rows)
             added = lambda at, x: np.bincount(at, x, minlength=rows)
             seen, log_count = count >= 0, np.log10(np.maximum(count, 0) + 1.0)
             n = np.bincount(row, minlength=rows)
-            share = log_count - np.log10(known.value.mass[found.ending])
-            score = added(row, model.value.log10(np.append(0, line[:-1]), line)) + added(found.row[~seen], share[~seen])
+            share = log_count - np.log10(known.value.mass[of_word])
+            score = added(row, model.value.log10(np.append(0, entry[:-1]), line)) + added(found.row, share)
             base = added(found.row, log_count) + np.log10(n_ends + 1.0) - n * np.log10(total + types + 1.0)
             rare = np.flatnonzero(~seen)
             offsets = np.searchsorted(found.row[rare], np.arange(rows + 1)).astype(np.int32)

@@ -22,8 +22,9 @@ from loghaul.llm.shared import chunks
 START = "▁"
 # Log-probability of a byte that no piece covers.
 BYTE = -25.0
-# Word counts a task remembers between batches.
-REMEMBERED = 100_000
+# Word counts and letters of the trie that a task remembers between batches.
+REMEMBERED = 400_000
+LETTERS = 1_500_000
 
 
 def read_pieces(path: str) -> dict[str, float]:
@@ -55,6 +56,7 @@ class Trie:
     def __init__(self, endings: dict[str, float | None]):
         self.endings = endings
         self.root = ({}, 0.0, 0)
+        self.letters = 0
 
     def insert(self, word: str) -> int:
         """Number of tokens of `word`; nodes that earlier words made are reused."""
@@ -74,6 +76,7 @@ class Trie:
                     if piece is not None and path[start][1] + piece > best:
                         best, tokens = path[start][1] + piece, path[start][2] + 1
                 node = after[letter] = ({}, best, tokens)
+                self.letters += 1
             path.append(node)
         return node[2]
 
@@ -94,15 +97,17 @@ def token_counts(docs: DataFrame, pieces: dict[str, float], id_column: str = "do
         trie = Trie(endings.value)
         for batch in chunks(batches):
             texts = [text.encode("utf-8").split() for text in batch.column("text").to_pylist()]
-            for word in set().union(*texts).difference(known):
+            met = set().union(*texts)
+            for word in met.difference(known):
+                if trie.letters > LETTERS:
+                    trie = Trie(endings.value)
                 known[word] = trie.insert(START + word.decode("utf-8"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(t) for t in texts], pa.int64()),
                  pa.array([sum(map(known.__getitem__, t)) for t in texts], pa.int64())],
                 ["id", "n_words", "n_tokens"])
-            if len(known) > REMEMBERED:
-                known.clear()
-                trie = Trie(endings.value)
+            if len(known) > REMEMBERED:  # words met just now are likely to come again
+                known = {word: known[word] for word in met}
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

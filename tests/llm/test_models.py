@@ -137,3 +137,29 @@ def test_containers_are_judged_by_their_text_not_by_article_tags():
     table = "<table><tr><th>Boat</th><td>Anna</td></tr></table>"
     page = f'<main><div class="top"><h1>Storm</h1><p>Share</p></div>{tools}<div class="text">{body}{table}</div>{tools}</main>'
     assert html_text.main_text(page) == "\n".join(["Storm", *text, "Boat", "Anna"])
+
+
+def test_probabilities_of_all_words_add_up_to_one(spark):
+    rows = [(i, " ".join(w + "xy"[i % 2] for w in prose(i, 120).split())) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id int, text string")
+    counts = language_model.word_counts(texts).cache()
+    context = spark.sparkContext
+    known = context.broadcast(language_model.vocabulary(counts))
+    before = language_model.places(language_model.pair_counts(texts, known))
+    known = context.broadcast(known.value.classed(language_model.grouped(texts, known, before)))
+    model = language_model.word_model(texts, known, language_model.pair_counts(texts, known))
+    # Shares of all words seen in training within their classes; what is left is for unseen ones.
+    share = np.zeros(language_model.CLASSES)
+    of_known = dict(zip(known.value.word.tolist(), known.value.of_word.tolist()))
+    for r in counts.collect():
+        of_word = of_known.get(r["word"], language_model.RARE + r["ending"])
+        share[of_word] += (r["n"] + 1) / known.value.mass[of_word]
+    used = share > 0
+    unseen = 1 / known.value.mass[language_model.RARE:]
+    share[language_model.RARE:] += unseen
+    assert np.allclose(share[used], 1)
+    entries = np.arange(len(model.before))
+    assert len(entries) > language_model.CLASSES + 300
+    assert np.allclose(np.exp(model.classes(entries)).sum(1), 1, atol=1e-4)
+    some = np.random.default_rng(0).integers(0, [[len(entries)], [language_model.CLASSES]], (2, 500))
+    assert np.allclose(model.log10(*some), model.classes(some[0])[np.arange(500), some[1]] / np.log(10), atol=1e-4)
