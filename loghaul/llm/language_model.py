@@ -83,25 +83,24 @@ class Vocabulary(NamedTuple):
     of_word: np.ndarray
     mass: np.ndarray
 
-    def look_up(self, found: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1: not among the known words) and class of each token."""
+    def look_up(self, found: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count (-1: not among the known words), class and entry of each token.
+
+        The entry is the word's own, or that of its class for a frequent or rare word.
+        """
         if not len(self.word):
-            return np.full(len(found.word), -1), RARE + found.ending
+            return np.full(len(found.word), -1), RARE + found.ending, RARE + found.ending
         at = np.minimum(np.searchsorted(self.word, found.word), len(self.word) - 1)
         known = self.word[at] == found.word
-        return np.where(known, self.count[at], -1), np.where(known, self.of_word[at], RARE + found.ending)
-
-    def entries(self, found: Tokens, count: np.ndarray, of_word: np.ndarray) -> np.ndarray:
-        """The entry of each looked-up token: its own, or its class's for a frequent or rare word."""
-        own = (count >= 0) & (of_word > FREQUENT)
-        return np.where(own, CLASSES + np.searchsorted(self.word, found.word), of_word)
+        of_word = np.where(known, self.of_word[at], RARE + found.ending)
+        return np.where(known, self.count[at], -1), of_word, np.where(known & (of_word > FREQUENT), CLASSES + at, of_word)
 
     def classed(self, of_word: np.ndarray) -> Vocabulary:
         """The same words in other classes, whose uses are counted anew.
 
         Every word counts once more than seen, and all unseen ones of an ending once together.
         """
-        own = np.bincount(of_word, self.count + 1, CLASSES)
+        own = np.bincount(of_word, self.count + 1, CLASSES).astype(float)
         own[RARE:] += self.mass[RARE:]
         return self._replace(of_word=of_word, mass=own)
 
@@ -140,9 +139,9 @@ def grouped(texts: DataFrame, known, place: np.ndarray, seed: int = 0) -> np.nda
         total = np.zeros((len(known.value.word), size))
         for batch in chunks(batches):
             found = tokens(batch.column("text"))
-            count, of_word = known.value.look_up(found)
+            _, of_word, entry = known.value.look_up(found)
             line, _ = _classes(found, of_word, batch.num_rows)
-            entry, _ = _classes(found, known.value.entries(found, count, of_word), batch.num_rows)
+            entry, _ = _classes(found, entry, batch.num_rows)
             own = np.flatnonzero(entry >= CLASSES)
             before = np.append(0, line)[own]
             for k in range(size):
@@ -233,9 +232,9 @@ def classes_after(texts: DataFrame, known) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             found = tokens(batch.column("text"))
-            count, of_word = known.value.look_up(found)
+            _, of_word, entry = known.value.look_up(found)
             line, _ = _classes(found, of_word, batch.num_rows)
-            entry, _ = _classes(found, known.value.entries(found, count, of_word), batch.num_rows)
+            entry, _ = _classes(found, entry, batch.num_rows)
             pair, n = np.unique(np.append(0, entry[:-1]) * CLASSES + line, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair // CLASSES, pa.int32()), pa.array(pair % CLASSES, pa.int16()),
                                               pa.array(n, pa.int32())], ["word", "met", "n"])
@@ -290,28 +289,24 @@ def fit(at: np.ndarray, n: np.ndarray, met: np.ndarray, start: np.ndarray, after
 
 
 class Model(NamedTuple):
-    """Vectors of all entries as context and of all classes, and the log frequency of each class."""
+    """Vectors of all entries as context and of all classes, log frequency of each class, log normaliser of each entry."""
 
     before: np.ndarray
     after: np.ndarray
     frequency: np.ndarray
-
-    def classes(self, before: np.ndarray) -> np.ndarray:
-        """log P(class | entry) for every class, one row per entry of `before`."""
-        near = self.before[before] @ self.after.T + self.frequency
-        top = near.max(1, keepdims=True)
-        return near - top - np.log(np.exp(near - top).sum(1, keepdims=True))
+    normaliser: np.ndarray
 
     def log10(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """log10 P(class after | entry before); each context is normalised once."""
-        order = np.argsort(before, kind="stable")
-        found = np.empty(len(before))
-        for some in np.array_split(order, len(order) // 50_000 + 1):
-            names, at = np.unique(before[some], return_inverse=True)
-            for first in range(0, len(names), 4096):
-                own = slice(*np.searchsorted(at, [first, first + 4096]))
-                found[some[own]] = self.classes(names[first:first + 4096])[at[own] - first, after[some[own]]]
-        return found / np.log(10)
+        """log10 P(class after | entry before)."""
+        near = np.einsum("ij,ij->i", self.before[before], self.after[after])
+        return (near + self.frequency[after] - self.normaliser[before]) / np.log(10)
+
+
+def normaliser(before: np.ndarray, after: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """Log of each context's sum over all classes."""
+    near = before @ after.T
+    top = near.max(1)
+    return top + np.log(np.exp(near - top[:, None]) @ frequency.astype(np.float32))
 
 
 def word_model(texts: DataFrame, known, by_class: np.ndarray) -> Model:
@@ -336,15 +331,18 @@ def word_model(texts: DataFrame, known, by_class: np.ndarray) -> Model:
             end = int(np.searchsorted(word, word[min(first + (1 << 18), len(word)) - 1], "right"))
             names, at = np.unique(word[first:end], return_inverse=True)
             new = fit(at, n[first:end], met[first:end], start[of_entry[names]], of_class, frequency)
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([v.tobytes() for v in new], pa.binary())],
-                                             ["word", "vector"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names), pa.array([v.tobytes() for v in new], pa.binary()),
+                 pa.array(normaliser(new, of_class, frequency).astype(np.float32))], ["word", "vector", "normaliser"])
             first = end
 
-    found = classes_after(texts, known).mapInArrow(run, "word int, vector binary").toArrow()
-    vectors = before[classes]
+    found = classes_after(texts, known).mapInArrow(run, "word int, vector binary, normaliser float").toArrow()
+    vectors, sums = before[classes], normaliser(before, after, frequency)[classes]
     if found.num_rows:
-        vectors[found["word"].to_numpy()] = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
-    return Model(vectors, after, np.log(frequency).astype(np.float32))
+        word = found["word"].to_numpy()
+        vectors[word] = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
+        sums[word] = found["normaliser"].to_numpy()
+    return Model(vectors, after, np.log(frequency).astype(np.float32), sums)
 
 
 def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", folds: int = 7,
@@ -373,9 +371,9 @@ def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows, found = batch.num_rows, tokens(batch.column("text"))
-            count, of_word = known.value.look_up(found)
+            count, of_word, entry = known.value.look_up(found)
             line, row = _classes(found, of_word, rows)
-            entry, _ = _classes(found, known.value.entries(found, count, of_word), rows)
+            entry, _ = _classes(found, entry, rows)
             added = lambda at, x: np.bincount(at, x, minlength=rows)
             seen, log_count = count >= 0, np.log10(np.maximum(count, 0) + 1.0)
             n = np.bincount(row, minlength=rows)

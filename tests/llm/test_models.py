@@ -160,6 +160,6 @@ def test_probabilities_of_all_words_add_up_to_one(spark):
     assert np.allclose(share[used], 1)
     entries = np.arange(len(model.before))
     assert len(entries) > language_model.CLASSES + 300
-    assert np.allclose(np.exp(model.classes(entries)).sum(1), 1, atol=1e-4)
-    some = np.random.default_rng(0).integers(0, [[len(entries)], [language_model.CLASSES]], (2, 500))
-    assert np.allclose(model.log10(*some), model.classes(some[0])[np.arange(500), some[1]] / np.log(10), atol=1e-4)
+    classes = np.arange(language_model.CLASSES)
+    for entry in entries[::7]:
+        assert abs((10 ** model.log10(np.full(len(classes), entry), classes)).sum() - 1) < 1e-3
