@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
                            help="folder tree of one server feed; repeat for each feed")
         if lake:
             c.add_argument("--lake", required=True, help="shared folder for output tables and load state")
+            c.add_argument("--table", help="catalog table for the access logs, instead of the lake's folder")
         if time:
             c.add_argument("--time", required=True, help="process time 'yyyy-MM-dd HH:mm Z'")
         if span:
@@ -50,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", time=True)
     add("daily-backfill", span=True)
     add("next-hour").add_argument("--cursor", default="access_hourly")
+    next_day = add("next-day")
+    next_day.add_argument("--cursor", default="wordpress_daily")
+    next_day.add_argument("--event-lag-days", type=int, default=0)
+    add("erase", tables=False).add_argument("--account", required=True)
     add("pending", tables=False, span=True).add_argument("--job", default="access_hourly")
     add("audit", lake=False, span=True)
     return p
@@ -59,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from pyspark.sql import SparkSession
 
-    from loghaul.plans import loads, ops, wordpress
+    from loghaul.plans import erasure, loads, ops, wordpress
     from loghaul.sources.feeds import FeedTables
     from loghaul.sources.lake import Lake
 
@@ -67,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     tables = (FeedTables(args.tables, server_format=args.server_format,
                          server_roots=dict(r.split("=", 1) for r in args.server_root))
               if hasattr(args, "tables") else None)
-    lake = Lake(spark, args.lake) if hasattr(args, "lake") else None
+    lake = (Lake(spark, args.lake, {"access_logs": args.table} if args.table else None)
+            if hasattr(args, "lake") else None)
     opts = loads.LoadOptions(zone=args.zone, boundary=args.boundary, allow_missing=args.allow_missing,
                              on_error="fail" if args.fail_on_reject else "quarantine")
     if args.command == "hourly":
@@ -85,6 +91,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "next-hour":
         out = {r["job_id"]: r["n_rows"] for r in ops.load_next_hour(spark, tables, lake, args.cursor,
                                                                      opts=opts).collect()}
+    elif args.command == "next-day":
+        out = {r["job_id"]: r["n_rows"] for r in ops.load_next_site_day(
+            spark, tables, lake, args.cursor, event_lag_days=args.event_lag_days, allow_missing=args.allow_missing,
+            zone=args.zone).collect()}
+    elif args.command == "erase":
+        out = [r.asDict() for r in erasure.erase_account(lake, args.account).collect()]
     elif args.command == "pending":
         out = [r["job_id"] for r in ops.pending_hours(spark, lake.read_ledger(), args.start, args.end,
                                                       job=args.job, zone=args.zone).orderBy("hour").collect()]

@@ -20,3 +20,6 @@ def test_hourly_pending_and_audit_commands(spark, workdir, capsys):
     main(["audit", "--tables", tables, "--start", "2014-11-20 13:00 -0700", "--end", "2014-11-20 14:00 -0700"])
     problems = json.loads(capsys.readouterr().out.strip().splitlines()[-1])["result"]
     assert {p["feed"] for p in problems} == {"access_json", "cache_json"}  # no JSON input: reported missing
+    main(["erase", "--lake", lake, "--account", "c1"])
+    erased = json.loads(capsys.readouterr().out.strip().splitlines()[-1])["result"]
+    assert erased == [{"job_id": "2014112013", "rows_erased": 4, "rows_kept": 0}]
