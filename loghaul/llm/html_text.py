@@ -2,21 +2,26 @@
 
 Every piece of text hangs on a path of tags from the root.  Pieces with the same
 path play the same part in a page, so the path is judged, not the piece: by the
-text it carries outside links and by its punctuation, per piece.  Ratios are
+text it carries outside links and by its punctuation, per block.  Ratios are
 smoothed with those of the neighbouring paths, so that headings and one-word
-paragraphs count as the text around them, and fused for paths of one container.
-Containers above a threshold are the article; an article or main element around
-one adds to its score, but decides nothing alone.
+paragraphs count as the text around them, and summed up for each container.
 
-Tags, roles and class words that tell menus, notices or sidebars only rule out
-elements that do not hold the best container: wrappers bear such names as well.
+The best container is the article's core.  The article is the smallest element
+around all containers whose ratios come near the core's, or the article element
+that holds the core.  All its text is kept, short parts and headings included,
+but for parts that are links alone, doubtful ones with low ratios, and reader
+comments: alike blocks in a row behind the core.
+
+Tags, roles and class words that tell menus, notices or sidebars make what they
+hold worth less; wrappers bear such names as well, so the ratios decide.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from math import exp, log
 from typing import NamedTuple
 
 import pandas as pd
@@ -28,15 +33,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose text runs on in the text around them.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-# Elements that hold other blocks and can be an article's container.
-CONTAINERS = frozenset("article main section div td body".split())
+# Elements that hold other blocks and can be an article's core; those of PARTS may also stand beside it.
+PARTS = frozenset("article main section div".split())
+CONTAINERS = PARTS | {"td", "li", "body"}
 # Elements that end an open paragraph or list item of their kind.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
+CLOSE_WITHIN = PARTS | {"td", "body", "ul", "ol", "dl", "table"}
 # Elements that never show text of an article.
 DROPPED = frozenset("title script style template button select textarea iframe svg canvas".split())
 # Elements that can stand in a page's head.
 HEAD = frozenset("head title script style noscript template base link meta".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements and roles beside an article; one around it holds a main heading, article or main element.
 BESIDE = frozenset("nav footer aside dialog menu noscript".split())
 ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu".split())
@@ -45,45 +53,39 @@ CENTRAL = frozenset("article main h1".split())
 NAMES = frozenset("ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent "
                   "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo "
                   "related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Words that say nothing about a block; a name of other words beside those above is less telling.
+PLAIN = frozenset("area bar block bottom box container content inner item items left list main page right section site "
+                  "slot top wrap wrapper".split())
 # Words of a site's head, and those that make it the head of an article.
 HEADERS = frozenset("banner header masthead".split())
 OWN = frozenset("article entry post story".split())
-# What a container's score is worth for each doubtful element around it.
-DOUBT = 0.1
-# What it is worth more inside an article or main element.
-MARKED = 1.25
+# What a doubtful element's text is worth, by how telling its name is.
+DOUBT, SLIGHT_DOUBT = log(0.05), log(0.5)
+# What text is worth more inside an article or main element.
+MARKED = log(1.25)
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？]")
 THRESHOLD = 0.2
 
 
-class Step(NamedTuple):
-    """An element on a path: tag with classes, and whether it seems to stand beside an article."""
-
-    label: str
-    doubtful: bool
-    beside: bool
-
-    @property
-    def tag(self) -> str:
-        return self.label.split(".")[0]
-
-
 class Piece(NamedTuple):
-    path: tuple[Step, ...]
+    element: int
     block: int
     linked: bool
     text: str
 
 
-class _Reader(HTMLParser):
-    """Collects the pieces of text a page shows, with path and block."""
+class _Page(HTMLParser):
+    """The elements of a page, numbered in order with their parents' numbers, and the pieces of text it shows."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, Step, bool]] = []  # tag, step, dropped
+        self.tag, self.parent, self.path, self.doubt, self.beside = [""], [0], [0], [0.0], [False]
+        self.container = [0]  # nearest container or doubtful element, itself included
+        self.paths: dict[tuple[int, str], int] = {}
         self.pieces: list[Piece] = []
         self.block = 0
-        self.central: set[tuple[Step, ...]] = set()  # paths of elements around a CENTRAL one
+        self.open = [0]
+        self.tags = Counter()  # open elements by tag
 
     def handle_starttag(self, tag, attrs):
         if tag not in HEAD:
@@ -91,29 +93,46 @@ class _Reader(HTMLParser):
         if tag not in INLINE:
             self.block += 1
             # A block ends an open paragraph, and what was left open inside it.
-            self._close(CLOSES.get(tag, ()) + ("p",), until=CONTAINERS | {"ul", "ol", "dl", "table"})
+            self._close(CLOSES.get(tag, ()) + ("p",), until=CLOSE_WITHIN)
         if tag == "br" and self.pieces:
             self.handle_data(" ")
         if tag in VOID:
             return
         values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
-        names = set(re.findall(r"[a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
         beside = tag in BESIDE or values.get("role") in ROLES
-        header = ((tag == "header" or not HEADERS.isdisjoint(names)) and OWN.isdisjoint(names)
-                  and not any(t in ("article", "main") for t, _, _ in self.open))
-        named = tag not in ("html", "body", "article", "main") and (header or not NAMES.isdisjoint(names))
+        parent, number = self.open[-1], len(self.tag)
         # Classes with digits number single elements, not their part in the page.
         kinds = [c for c in values.get("class", "").split() if not re.search(r"\d", c)]
-        step = Step(".".join([tag, *kinds]), beside or named or tag == "form", beside)
-        if tag in CENTRAL:
-            path = tuple(s for _, s, _ in self.open)
-            self.central.update(path[:n] for n in range(1, len(path) + 1))
-        self.open.append((tag, step, tag in DROPPED or bool(self.open and self.open[-1][2])))
+        path = self.path[parent]
+        if tag not in INLINE:
+            path = self.paths.setdefault((path, ".".join([tag, *kinds])), len(self.paths) + 1)
+        self.tag.append(tag)
+        self.parent.append(parent)
+        self.path.append(path)
+        doubt = DOUBT if beside or tag == "form" else self._named(tag, values)
+        self.doubt.append(doubt)
+        self.beside.append(beside)
+        self.container.append(number if doubt or tag in CONTAINERS else self.container[parent])
+        self.open.append(number)
+        self.tags[tag] += 1
+
+    def _named(self, tag: str, values: dict[str, str]) -> float:
+        """How doubtful an element's class and id make it."""
+        if tag in ("html", "body", "article", "main"):
+            return 0.0
+        names = [set(re.findall(r"[a-z]+", n)) for n in f"{values.get('class', '')} {values.get('id', '')}".split()]
+        everything = set().union(*names)
+        if OWN.isdisjoint(everything) and not self.tags["article"] and not self.tags["main"]:
+            if tag == "header" or not HEADERS.isdisjoint(everything):
+                return DOUBT
+        telling = [n for n in names if not NAMES.isdisjoint(n)]
+        if any(n <= NAMES | PLAIN for n in telling):
+            return DOUBT
+        return SLIGHT_DOUBT if telling else 0.0
 
     def _end_head(self):
         """Text and elements of the body end a head left open."""
-        tags = [t for t, _, _ in self.open]
-        if "head" in tags and "template" not in tags:
+        if self.tags["head"] and not self.tags["template"]:
             self._close(("head",))
 
     def handle_endtag(self, tag):
@@ -122,103 +141,180 @@ class _Reader(HTMLParser):
         self._close((tag,))
 
     def _close(self, tags, until=frozenset()):
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
+        if not any(self.tags[tag] for tag in tags):
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            tag = self.tag[self.open[at]]
+            if tag in tags:
+                self.tags.subtract(self.tag[e] for e in self.open[at:])
                 del self.open[at:]
                 return
-            if self.open[at][0] in until:
+            if tag in until:
                 return
 
     def handle_data(self, data):
-        if self.open and self.open[-1][2]:
+        if any(self.tags[tag] for tag in DROPPED):
             return
-        if self.open and self.open[-1][0] == "head" and data.strip():
+        if self.tags["head"] and data.strip():
             self._end_head()
-        self.pieces.append(Piece(tuple(step for _, step, _ in self.open), self.block,
-                                 any(tag == "a" for tag, _, _ in self.open), data))
-
+        self.pieces.append(Piece(self.open[-1], self.block, self.tags["a"] > 0, data))
 
-def _container(path: tuple[Step, ...]) -> tuple[Step, ...]:
-    """The path up to its nearest container."""
-    return path[:max((at for at, step in enumerate(path, 1) if step.tag in CONTAINERS), default=0)]
 
-
-def _scores(pieces: list[Piece]) -> dict[tuple[Step, ...], float]:
-    """Fused path ratios of every container with text outside links."""
-    # Ratios: text outside links and punctuation, for each piece of the path.
-    length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
+def _ratios(page: _Page, pieces: list[Piece]) -> dict[int, float]:
+    """Smoothed ratio of every path with text outside links: such text and its punctuation, for each block."""
+    length, marks, count, held = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(dict)
+    block = {}
     for p in pieces:
-        if size := len(p.text.strip()):
-            length[p.path] += 0 if p.linked else size
-            marks[p.path] += len(PUNCTUATION.findall(p.text))
-            count[p.path] += 1
-    held = defaultdict(list)
-    for path in count:
-        held[_container(path)].append(path)
-    fused = {}
-    for container, order in held.items():
+        path = page.path[p.element]
+        length[path] += 0 if p.linked else len(p.text.strip())
+        marks[path] += len(PUNCTUATION.findall(p.text))
+        count[path] += block.get(path) != p.block
+        block[path] = p.block
+        held[page.path[page.container[p.element]]][path] = True
+    smooth = {}
+    for order in map(list, held.values()):
         ratio = [length[p] / count[p] * (1 + marks[p] / count[p]) for p in order]
-        smooth = [(2 * r + ratio[max(i - 1, 0)] + ratio[min(i + 1, len(ratio) - 1)]) / 4 for i, r in enumerate(ratio)]
-        if any(length[p] for p in order):
-            fused[container] = sum(value for p, value in zip(order, smooth) if length[p])
-    return fused
-
-
-def _chosen(pieces: list[Piece]) -> set[tuple[Step, ...]]:
-    """The containers that make up the article."""
-    fused = _scores(pieces)
-    worth = {c: v * (MARKED if any(s.tag in ("article", "main") for s in c) else 1) for c, v in fused.items()}
-    least = THRESHOLD * max(worth.values(), default=0)
-    chosen = {c for c, v in worth.items() if v >= least}
-    # Cells of a table go with the text around it.
-    for c in fused:
-        outer = c
-        while outer and outer[-1].tag == "td":
-            outer = _container(outer[:-1])
-        if outer != c and outer in chosen:
-            chosen.add(c)
-    return chosen
-
-
-def _heading(pieces: list[Piece], chosen: set[tuple[Step, ...]]) -> tuple[Step, ...] | None:
-    """Path of the main heading that stands before the article in a container of its own."""
-    heading = None
+        for i, p in enumerate(order):
+            if length[p]:
+                smooth[p] = (2 * ratio[i] + ratio[max(i - 1, 0)] + ratio[min(i + 1, len(ratio) - 1)]) / 4
+    return smooth
+
+
+class _Sums:
+    """What the subtree of every element holds: headings, central elements, words outside links, links, blocks of text."""
+
+    def __init__(self, page: _Page, pieces: list[Piece]):
+        n = len(page.tag)
+        self.heading = [t in HEADINGS for t in page.tag]
+        self.central = [t in CENTRAL for t in page.tag]
+        self.nested = [False] * n  # holds another block
+        self.plain, self.links, self.blocks = [0] * n, [0] * n, [0] * n
+        self.first = [len(pieces)] * n  # number of the first piece
+        block = None
+        for i, p in enumerate(pieces):
+            self.links[p.element] += p.linked
+            self.plain[p.element] += not p.linked and any(map(str.isalnum, p.text))
+            self.blocks[p.element] += p.block != block
+            self.first[p.element] = min(self.first[p.element], i)
+            block = p.block
+        for e in range(n - 1, 0, -1):
+            up = page.parent[e]
+            self.heading[up] |= self.heading[e]
+            self.central[up] |= self.central[e]
+            self.nested[up] |= self.nested[e] or page.tag[e] not in INLINE
+            self.first[up] = min(self.first[up], self.first[e])
+            for sums in (self.plain, self.links, self.blocks):
+                sums[up] += sums[e]
+
+
+def _comments(page: _Page, pieces: list[Piece], sums: _Sums, around: list[bool], last: int, marked: int) -> set[int]:
+    """Alike blocks in a row behind piece `last`, the core's end, without headings.
+
+    Inside the article element `marked` (0: none) they also need to begin with a line without punctuation, their writer.
+    """
+    rows, broken = defaultdict(list), set()
+    inside = [False] * len(page.tag)
+    for e in range(1, len(page.tag)):
+        inside[e] = inside[page.parent[e]] or e == marked
+        if page.tag[e] not in PARTS | {"li"} or sums.first[e] == len(pieces):
+            continue
+        row = page.parent[e], page.path[e]
+        signed = sums.blocks[e] > 1 and not PUNCTUATION.search(pieces[sums.first[e]].text)
+        if (around[e] or sums.first[e] <= last or sums.heading[e] or not sums.nested[e]
+                or (marked and inside[e] and not signed)):
+            broken.add(row)
+        rows[row].append(e)
+    return {e for row, found in rows.items() if len(found) > 1 and row not in broken for e in found}
+
+
+def _article(page: _Page, pieces: list[Piece]) -> set[int]:
+    """The elements whose own text belongs to the article."""
+    n, ratio, sums = len(page.tag), _ratios(page, pieces), _Sums(page, pieces)
+    worth, best = [0.0] * n, [0.0] * n  # sum and maximum of the ratios of a container's pieces
     for p in pieces:
-        if p.text.strip():
-            if _container(p.path) in chosen:
-                break
-            at = next((n for n, s in enumerate(p.path, 1) if s.tag == "h1"), 0)
-            if at and not p.linked:
-                heading = p.path[:at]
-    return heading
-
-
-def _beside_article(pieces: list[Piece], central: set[tuple[Step, ...]]) -> set[tuple[Step, ...]]:
-    """Paths of text in doubtful elements, other than those around the best container."""
-
-    def may_wrap(path):
-        inner = next((s for s in reversed(path) if s.tag not in INLINE), None)
-        return not (inner and inner.doubtful) and all(path[:n] in central for n, s in enumerate(path, 1) if s.beside)
-
-    paths = {p.path for p in pieces}
-    wrapped = {path for path in paths if may_wrap(path)}
-    scores = _scores([p for p in pieces if p.path in wrapped])
-    best = max(scores, key=lambda c: scores[c] * DOUBT ** sum(s.doubtful for s in c), default=())
-    return {path for path in paths if any(s.doubtful and path[:n] != best[:n] for n, s in enumerate(path, 1))}
+        if not p.linked:
+            value, at = ratio[page.path[p.element]], page.container[p.element]
+            worth[at] += value
+            best[at] = max(best[at], value)
+    doubt, marked, shut = page.doubt[:], [0] * n, [False] * n
+    for e in range(1, n):
+        up = page.parent[e]
+        doubt[e] += doubt[up]
+        marked[e] = e if page.tag[e] == "article" else marked[up]
+        shut[e] = shut[up] or (page.beside[e] and not sums.central[e])
+    cores = [e for e in range(n) if worth[e] and not shut[e] and (page.doubt[e] > DOUBT or sums.central[e])]
+    if not cores:
+        return set()
+    core = max(cores, key=lambda e: log(worth[e]) + doubt[e] + (MARKED if marked[e] else 0))
+
+    around, e = [False] * n, core
+    while e:
+        around[e], e = True, page.parent[e]
+    around[0] = True
+    last = max(i for i, p in enumerate(pieces) if page.container[p.element] == core)
+    comments = _comments(page, pieces, sums, around, last, marked[core])
+    # Of each element: the nearest one around the core, whether it is in comments, and the best ratio inside.
+    anchor, said, inner = list(range(n)), [False] * n, best[:]
+    for e in range(1, n):
+        up = page.parent[e]
+        anchor[e] = e if around[e] else anchor[up]
+        said[e] = said[up] or e in comments
+    for e in range(n - 1, 0, -1):
+        inner[page.parent[e]] = max(inner[page.parent[e]], inner[e])
+    near = lambda e, value: value * exp(doubt[e] - doubt[anchor[e]]) >= THRESHOLD * best[core]
+    menu = [sums.links[e] > 1 and not sums.plain[e] and not sums.heading[e] and page.tag[e] not in INLINE | {"p"}
+            for e in range(n)]
+    top = marked[core] or min(anchor[e] for e in range(n) if e == core or (
+        best[e] and not said[e] and doubt[e] - doubt[anchor[e]] > DOUBT and near(e, best[e])))
+    # A wrapper of nothing but plain text belongs to the article as well.
+    mixed = [bool(page.doubt[e]) or menu[e] or said[e] for e in range(n)]
+    for e in range(n - 1, 0, -1):
+        mixed[page.parent[e]] |= mixed[e]
+    while not marked[core] and page.tag[page.parent[top]] in ("div", "section") and not mixed[page.parent[top]]:
+        top = page.parent[top]
+    whole = page.tag[top] not in ("", "html", "body")
+
+    kept = [False] * n
+    for e in range(top, n):
+        if around[e]:
+            kept[e] = True
+            continue
+        low = (page.doubt[e] or (not whole and around[page.parent[e]] and page.tag[e] in PARTS)) and not near(e, inner[e])
+        kept[e] = kept[page.parent[e]] and not (menu[e] or low or said[e])
+    found = {e for e in range(n) if kept[e]}
+    return found | _heading(page, pieces, found, shut, doubt, doubt[core])
+
+
+def _heading(page: _Page, pieces: list[Piece], found: set[int], shut: list[bool], doubt: list[float],
+             least: float) -> set[int]:
+    """The main heading that stands before the article in an element of its own, if the article has none."""
+    if any(page.tag[e] == "h1" for e in found):
+        return set()
+    heading = 0
+    for p in pieces:
+        if p.element in found:
+            break
+        e = p.element
+        while page.tag[e] in INLINE:
+            e = page.parent[e]
+        if page.tag[e] == "h1" and not p.linked and not shut[e] and doubt[e] >= least:
+            heading = heading or e
+    inside = {heading} if heading else set()
+    for e in range(heading + 1, len(page.tag) if heading else 0):
+        if page.parent[e] in inside:
+            inside.add(e)
+    return inside
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    reader = _Reader()
-    reader.feed(html or "")
-    reader.close()
-    beside = _beside_article(reader.pieces, reader.central)
-    pieces = [p for p in reader.pieces if p.path not in beside]
-    chosen = _chosen(pieces)
-    heading = _heading(pieces, chosen)
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    found = _article(page, [p for p in page.pieces if p.text.strip()])
     blocks = defaultdict(list)
-    for p in pieces:
-        if _container(p.path) in chosen or (heading and p.path[:len(heading)] == heading):
+    for p in page.pieces:
+        if p.element in found:
             blocks[p.block].append(p.text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -1,5 +1,6 @@
 import math
 import os
+import time
 import zlib
 
 import numpy as np
@@ -139,6 +140,39 @@ def test_containers_are_judged_by_their_text_not_by_article_tags():
     assert html_text.main_text(page) == "\n".join(["Storm", *text, "Boat", "Anna"])
 
 
+def test_articles_keep_all_their_parts_and_lose_comments():
+    # Made-up articles and comments.
+    text = ["The wind rose at noon, and the boats came in, one by one, until the last was tied up.",
+            "By night, the harbour was full; nobody slept, and the lamps burned until the morning."]
+    body, end = "".join(f"<p>{t}</p>" for t in text), "<footer>All rights, all wrongs.</footer>"
+    said = "<p>I was there that night, and it was something to see, believe me.</p>"
+    thread = f'<ol class="thread">{f"<li>{said}</li>" * 9}</ol>'
+    signed = f'<ol class="thread">{f"<li><b>Ann</b>{said}</li>" * 9}</ol>'
+    short = '<section class="note-end"><p>Short end.</p></section>'
+    lead = '<div class="lead">A storm, in short.</div>'
+    for page, more in (
+            (f'<article><section class="intro">{body}</section>{short}</article>{end}', [*text, "Short end."]),
+            (f'<article>{lead}<div class="body">{body}</div></article>{end}', ["A storm, in short.", *text]),
+            (f'<div class="story">{lead}<div class="body">{body}</div></div>{end}', ["A storm, in short.", *text]),
+            (f"<article><h2>Storm</h2><div>{body}</div></article>{end}", ["Storm", *text]),
+            (f'<article>{body}<section id="related-work">{body}</section></article>{end}', text * 2),
+            (f'<article>{body}<div class="social-history">{body}</div></article>{end}', text * 2),
+            (f"<article>{body}<ul><li>One</li><li>Two</li></ul></article>{end}", [*text, "One", "Two"]),
+            (f"<article>{body}</article>{thread}{end}", text),
+            (f'<div class="text">{body}</div>{thread}{end}', text),
+            (f"<article>{body}{signed}</article>{end}", text)):
+        assert html_text.main_text(f"<body><nav><a href='/'>Home</a></nav>{page}") == "\n".join(more), page
+
+
+def test_deeply_nested_pages_take_linear_time():
+    took = []
+    for depth in (5_000, 40_000):
+        start = time.process_time()
+        assert html_text.main_text("<div>" * depth + "Deep text.") == "Deep text."
+        took.append(time.process_time() - start)
+    assert took[1] < 32 * took[0]  # eight times as deep; quadratic time would be 64 times as long
+
+
 def test_probabilities_of_all_words_add_up_to_one(spark):
     rows = [(i, " ".join(w + "xy"[i % 2] for w in prose(i, 120).split())) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id int, text string")
