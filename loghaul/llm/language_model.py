@@ -17,12 +17,13 @@ the context vectors, each of which is a problem of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loghaul.llm.shared import LOWER, chunks, stored, text_bytes, word_hashes, words
@@ -36,6 +37,8 @@ CLASSES = RARE + ENDINGS
 # Uses that make a word known; every task holds the known words.  Rarer words' counts are joined.
 MINIMUM = 5
 SIZE, NOISE, STEPS, RATE = 48, 8, 600, 0.03
+# Different words or pairs of a chunk each that a task adds up before it hands them on.
+HELD = 2_000_000
 # Context vectors: dimensions with a bias of the class, steps and rate of a fit, and the weight of the first
 # vector in uses.
 WIDTH, FITS, PACE, PRIOR = 10, 12, 0.1, 10.0
@@ -58,15 +61,42 @@ def tokens(column: pa.Array) -> Tokens:
     return Tokens(word_hashes(data, found).view(np.int64), (last * 31 + before) % ENDINGS, found.row)
 
 
+def added_up(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Add up counts over many chunks.
+
+    Takes and gives sorted keys, their counts and further columns that depend on the key alone.
+    """
+
+    def sums():
+        key, n, *others = map(np.concatenate, zip(*held))
+        order = np.argsort(key, kind="stable")  # merges sorted runs
+        key = key[order]
+        begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        return key[begin], np.add.reduceat(n[order], begin), *(o[order[begin]] for o in others)
+
+    held, size = [], 0
+    for part in parts:
+        if len(part[0]):
+            held.append(part)
+            size += len(part[0])
+        if size > HELD:
+            yield sums()
+            held, size = [], 0
+    if held:
+        yield sums()
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, ending, n) of all words of `texts`, by hash."""
 
+    def counted(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        found = tokens(batch.column("text"))
+        word, first, n = np.unique(found.word, return_index=True, return_counts=True)
+        return word, n, found.ending[first]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            found = tokens(batch.column("text"))
-            word, first, n = np.unique(found.word, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(found.ending[first]), pa.array(n)],
-                                             ["word", "ending", "n"])
+        for word, n, ending in added_up(map(counted, chunks(batches))):
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(ending), pa.array(n)], ["word", "ending", "n"])
 
     return (texts.select("text").mapInArrow(run, "word bigint, ending bigint, n bigint")
             .groupBy("word", "ending").agg(F.sum("n").alias("n")))
@@ -119,6 +149,19 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(word, n, of_word, mass)
 
 
+def in_task(spark: SparkSession, compute: Callable, *given):
+    """Result of `compute(*given)`, run by an executor; for matrices of classes, whose size is fixed.
+
+    Spark's driver would use all its cores' threads for each small product.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(compute(*given))], pa.binary())], ["found"])
+
+    return pickle.loads(spark.range(0, 1, 1, 1).mapInArrow(run, "found binary").first()["found"])
+
+
 def places(pairs: np.ndarray, size: int = 8) -> np.ndarray:
     """Coordinates of classes as contexts: near each other if similar classes follow (correspondence analysis)."""
     data = (pairs + 1e-3) / (pairs + 1e-3).sum()
@@ -155,14 +198,14 @@ def grouped(texts: DataFrame, known, place: np.ndarray, seed: int = 0) -> np.nda
     mean = np.zeros((len(vocabulary.word), size))
     mean[sums["word"].to_numpy()] = np.column_stack([sums[f"p{k}"].to_numpy() for k in range(size)])
     # Chance moves a rarer word's mean further, so it is drawn towards the middle.
-    mean = mean[infrequent] / (vocabulary.count[infrequent] + PRIOR)[:, None]
+    mean = (mean[infrequent] / (vocabulary.count[infrequent] + PRIOR)[:, None]).astype(np.float32)
     centres = mean[np.random.default_rng(seed).choice(len(mean), min(GROUPS, len(mean)), replace=False)]
-    for _ in range(15):  # k-means
-        near = np.concatenate([(part @ centres.T - (centres ** 2).sum(1) / 2).argmax(1)
+    for _ in range(8):  # k-means
+        near = np.concatenate([(np.einsum("ik,jk->ij", part, centres) - (centres ** 2).sum(1) / 2).argmax(1)
                                for part in np.array_split(mean, len(mean) // 20_000 + 1)])
         held = np.bincount(near, minlength=len(centres))
         moved = np.column_stack([np.bincount(near, mean[:, k], len(centres)) for k in range(size)])
-        centres = np.where(held[:, None] > 0, moved / np.maximum(held, 1)[:, None], centres)
+        centres = np.where(held[:, None] > 0, moved / np.maximum(held, 1)[:, None], centres).astype(np.float32)
     of_word = vocabulary.of_word.copy()
     of_word[infrequent] = 1 + FREQUENT + near
     return of_word
@@ -191,9 +234,12 @@ def pair_counts(texts: DataFrame, known) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
 
-    # At most CLASSES squared rows.
-    pairs = (texts.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-             .toArrow())
+    return _square(texts.select("text").mapInArrow(run, "pair bigint, n bigint"))
+
+
+def _square(counts: DataFrame) -> np.ndarray:
+    """Sums of (pair, n) as a matrix."""
+    pairs = counts.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most CLASSES squared rows
     total = np.zeros(CLASSES * CLASSES)
     total[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     return total.reshape(CLASSES, CLASSES)
@@ -203,9 +249,11 @@ def train(pairs: np.ndarray, size: int = SIZE, steps: int = STEPS, seed: int = 0
     """Fit the model to pair counts; returns log10 P(class | class before), one row per context."""
     n = len(pairs)
     data = (pairs + 1e-3) / (pairs + 1e-3).sum()  # a trace of every pair keeps unseen contexts defined
+    data = data.astype(np.float32)
     context, noise = data.sum(1), data.sum(0)
     rng = np.random.default_rng(seed)
-    weights = [rng.normal(0, 0.1, (n, size)), np.eye(size), rng.normal(0, 0.1, (n, size)), np.log(noise)]
+    weights = [w.astype(np.float32) for w in (rng.normal(0, 0.1, (n, size)), np.eye(size), rng.normal(0, 0.1, (n, size)),
+                                              np.log(noise))]
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
     drawn = NOISE * np.outer(context, noise)
     for step in range(1, steps + 1):
@@ -220,28 +268,52 @@ def train(pairs: np.ndarray, size: int = SIZE, steps: int = STEPS, seed: int = 0
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             w += rate * m / (1 - 0.9 ** step) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-9)
-    before, turn, after, bias = weights
+    before, turn, after, bias = (w.astype(float) for w in weights)
     scores = before @ turn @ after.T + bias
     scores -= scores.max(1, keepdims=True)
     return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
 
 
 def classes_after(texts: DataFrame, known) -> DataFrame:
-    """(word, met, n): how often each entry has each class after it; all rows of an entry are in one task."""
+    """(word, met, n): for each entry, the classes found after it and how often; two lists of CLASSES values at most."""
+
+    def counted(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        found = tokens(batch.column("text"))
+        _, of_word, entry = known.value.look_up(found)
+        line, _ = _classes(found, of_word, batch.num_rows)
+        entry, _ = _classes(found, entry, batch.num_rows)
+        return np.unique(np.append(0, entry[:-1]) * CLASSES + line, return_counts=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            found = tokens(batch.column("text"))
-            _, of_word, entry = known.value.look_up(found)
-            line, _ = _classes(found, of_word, batch.num_rows)
-            entry, _ = _classes(found, entry, batch.num_rows)
-            pair, n = np.unique(np.append(0, entry[:-1]) * CLASSES + line, return_counts=True)
+        for pair, n in added_up(map(counted, chunks(batches))):
             yield pa.RecordBatch.from_arrays([pa.array(pair // CLASSES, pa.int32()), pa.array(pair % CLASSES, pa.int16()),
                                               pa.array(n, pa.int32())], ["word", "met", "n"])
 
-    # Dealt out by word first, so that the sums need no shuffle of their own.  No entry has more than CLASSES sums.
+    # Dealt out by word first, so that the sums need no shuffle of their own.
     return (texts.select("text").mapInArrow(run, "word int, met smallint, n int")
-            .repartition("word").groupBy("word", "met").agg(F.sum("n").alias("n")))
+            .repartition("word").groupBy("word", "met").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.collect_list("met").alias("met"), F.collect_list("n").alias("n")))
+
+
+def class_pairs(after: DataFrame, of_entry) -> np.ndarray:
+    """Uses of each class after each other class, from those after each entry."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES)
+        for batch in batches:
+            word, met, n = counts_of(batch)
+            total += np.bincount(of_entry.value[word] * CLASSES + met, n, len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
+
+    return _square(after.mapInArrow(run, "pair bigint, n double"))
+
+
+def counts_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entry, class after it and uses, one of each per pair."""
+    met, n = batch.column("met"), batch.column("n")
+    return (np.repeat(batch.column("word").to_numpy(), met.value_lengths().to_numpy()),
+            met.flatten().to_numpy(), n.flatten().to_numpy())
 
 
 def first_vectors(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -261,31 +333,50 @@ def first_vectors(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.
     return before, after
 
 
-def fit(at: np.ndarray, n: np.ndarray, met: np.ndarray, start: np.ndarray, after: np.ndarray,
-        frequency: np.ndarray) -> np.ndarray:
+class Noise(NamedTuple):
+    """Pull of the noise on a class's context vector: its value there and its slope (a matrix)."""
+
+    pull: np.ndarray
+    slope: np.ndarray
+
+
+def _real(near: np.ndarray) -> np.ndarray:
+    """Probability that a pair of this product is data, not noise."""
+    return 1 / (1 + np.exp(np.clip(np.float32(np.log(NOISE)) - near, -30, 30)))
+
+
+def noise_pull(before: np.ndarray, after: np.ndarray, frequency: np.ndarray) -> Noise:
+    """The noise at its expectation over all classes, which are few enough not to draw any."""
+    real, weight = _real(before @ after.T), NOISE * frequency
+    slope = np.stack([(after * (weight * p * (1 - p))[:, None]).T @ after for p in real])
+    return Noise((real @ (after * weight[:, None])).astype(np.float32), slope.astype(np.float32))
+
+
+def fit(at: np.ndarray, n: np.ndarray, met: np.ndarray, of_context: np.ndarray, before: np.ndarray, after: np.ndarray,
+        noise: Noise) -> np.ndarray:
     """Fit context vectors by noise-contrastive estimation, those of the classes being held.
 
-    Row i says that context `at[i]` (sorted, none left out) had class `met[i]` after it `n[i]` times.  With so few
-    classes, the noise is taken at its expectation instead of being drawn.
+    Row i says that context `at[i]` (sorted, none left out) had class `met[i]` after it `n[i]` times.  A context
+    starts from the vector of its own class and stays near it, so the noise's pull is taken as linear around that.
     """
     begin = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     total = np.add.reduceat(n, begin)
     share = (n / total[at]).astype(np.float32)
     prior = (PRIOR / total).astype(np.float32)[:, None]
-    vector, first, second = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    odds = lambda x: 1 / (1 + np.exp(np.clip(x - np.float32(np.log(NOISE)), -30, 30)))
-    other, noise = after[met], (after * frequency[:, None] * NOISE).astype(np.float32)
+    moved = np.zeros((len(begin), before.shape[1]), np.float32)
+    first, second = np.zeros_like(moved), np.zeros_like(moved)
+    start, pull, bend = before[of_context], noise.pull[of_context], noise.slope[of_context]
+    other = after[met]
     for step in range(1, FITS + 1):
-        real = share * odds(np.einsum("ij,ij->i", vector[at], other))
+        real = share * (1 - _real(np.einsum("ij,ij->i", (start + moved)[at], other)))
         slope = np.add.reduceat(real[:, None] * other, begin)
-        slope -= (1 - odds(vector @ after.T)) @ noise
-        slope += prior * (start - vector)
+        slope -= pull + np.einsum("ijk,ik->ij", bend, moved) + prior * moved
         slope[:, -1] = 0
         first += 0.1 * (slope - first)
         second += 0.01 * (slope * slope - second)
         rate = PACE * min(1, 2 * (1 - step / (FITS + 1)))
-        vector += rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
-    return vector
+        moved += rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
+    return start + moved
 
 
 class Model(NamedTuple):
@@ -309,35 +400,39 @@ def normaliser(before: np.ndarray, after: np.ndarray, frequency: np.ndarray) ->
     return top + np.log(np.exp(near - top[:, None]) @ frequency.astype(np.float32))
 
 
-def word_model(texts: DataFrame, known, by_class: np.ndarray) -> Model:
+def class_model(pairs: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, Noise, np.ndarray]:
+    """Vectors of all classes as context and as target, the noise's pull on them, and their normalisers."""
+    before, after = first_vectors(train(pairs), pairs)
+    return before, after, noise_pull(before, after, frequency), normaliser(before, after, frequency)
+
+
+def word_model(texts: DataFrame, known) -> Model:
     """Fit a context vector for every entry to the classes after it, from the vector of its own class."""
+    context = texts.sparkSession.sparkContext
     classes = np.concatenate([np.arange(CLASSES), known.value.of_word])
+    counts, of_entry = stored(classes_after(texts, known)), context.broadcast(classes)
+    by_class = class_pairs(counts, of_entry)
     # Uses are drawn towards independence, which matters where classes are rarely seen together.
     smoothed = by_class + PRIOR * (by_class.sum(0) + 1) / (by_class.sum() + CLASSES)
-    before, after = first_vectors(train(smoothed), smoothed)
     frequency = (by_class.sum(0) + 1) / (by_class.sum() + CLASSES)
-    held = texts.sparkSession.sparkContext.broadcast((classes, before, after))
+    before, after, noise, sums = in_task(texts.sparkSession, class_model, smoothed, frequency)
+    held = context.broadcast((before, after, noise))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [[b.column(c).to_numpy() for c in ("word", "met", "n")] for b in batches if b.num_rows]
-        if not rows:
-            return
-        word, met, n = map(np.concatenate, zip(*rows))
-        order = np.argsort(word, kind="stable")
-        word, met, n = word[order], met[order], n[order]
-        of_entry, start, of_class = held.value
-        first, end = 0, 0
-        while first < len(word):  # about a quarter of a million counts at once, but all of a word
-            end = int(np.searchsorted(word, word[min(first + (1 << 18), len(word)) - 1], "right"))
-            names, at = np.unique(word[first:end], return_inverse=True)
-            new = fit(at, n[first:end], met[first:end], start[of_entry[names]], of_class, frequency)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            before, after, noise = held.value
+            names = batch.column("word").to_numpy()
+            _, met, n = counts_of(batch)
+            at = np.repeat(np.arange(len(names)), batch.column("met").value_lengths().to_numpy())
+            new = fit(at, n, met, of_entry.value[names], before, after, noise)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array([v.tobytes() for v in new], pa.binary()),
-                 pa.array(normaliser(new, of_class, frequency).astype(np.float32))], ["word", "vector", "normaliser"])
-            first = end
+                [batch.column("word"), pa.array([v.tobytes() for v in new], pa.binary()),
+                 pa.array(normaliser(new, after, frequency).astype(np.float32))], ["word", "vector", "normaliser"])
 
-    found = classes_after(texts, known).mapInArrow(run, "word int, vector binary, normaliser float").toArrow()
-    vectors, sums = before[classes], normaliser(before, after, frequency)[classes]
+    found = counts.mapInArrow(run, "word int, vector binary, normaliser float").toArrow()
+    vectors, sums = before[classes], sums[classes]
     if found.num_rows:
         word = found["word"].to_numpy()
         vectors[word] = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, WIDTH)
@@ -365,8 +460,9 @@ def text_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     n_ends = learned.count()
     total, types = n_words + n_ends, n_types + (n_ends > 0)
     known = context.broadcast(vocabulary(counts))
-    known = context.broadcast(known.value.classed(grouped(learned, known, places(pair_counts(learned, known)))))
-    model = context.broadcast(word_model(learned, known, pair_counts(learned, known)))
+    place = in_task(docs.sparkSession, places, pair_counts(learned, known))
+    known = context.broadcast(known.value.classed(grouped(learned, known, place)))
+    model = context.broadcast(word_model(learned, known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
