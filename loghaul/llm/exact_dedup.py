@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loghaul.llm.shared import row_key, rows_among, stored
+from loghaul.llm.shared import row_key, stored
 
 # The directory has at most 2**MAX_DEPTH entries, whatever the input.
 MAX_DEPTH = 14
@@ -85,6 +85,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that stay, with all their columns: every text stays with the largest id that has it.
 
-    Rows that share an id but not the text are judged apart.
+    Rows that share an id but not the text are judged apart; of rows that repeat both, one stays.
     """
-    return rows_among(docs, text_index(docs, id_column, text_column), "left_semi", id_column, text_column)
+    keyed = docs.withColumn("_row_key", row_key(id_column, text_column))
+    index = text_index(docs, id_column, text_column).select(F.col("row_key").alias("_row_key"))
+    # The join deals rows out by this key already, so that repeats are found without another shuffle.
+    return keyed.join(index, "_row_key", "left_semi").dropDuplicates(["_row_key", id_column]).drop("_row_key")

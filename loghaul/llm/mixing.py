@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loghaul.llm.shared import WORD, joined, row_key, stored
+from loghaul.llm.shared import WORD, joined, numbered, row_key, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
@@ -105,10 +105,17 @@ def mixed_words(docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> Da
 def mix(docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as it is taken, with `copy` counting from 1.
 
-    Rows that repeat id and text are taken as often as the one taken most; an
-    earlier column `copy` is replaced.
+    Rows that repeat id and text share the copies taken of them all; an earlier
+    column `copy` is replaced.
     """
-    taken = (mix_copies(docs, id_column, seed=seed).where("copies > 0")
-             .groupBy(F.col("row_key").alias("_row_key")).agg(F.max("copies").cast("int").alias("_copies")))
-    return (docs.withColumn("_row_key", row_key(id_column, "text")).join(taken, "_row_key")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_row_key", "_copies"))
+    taken = stored(mix_copies(docs, id_column, seed=seed).groupBy(F.col("row_key").alias("_row_key"))
+                   .agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 0"))
+    keyed = docs.withColumn("_row_key", row_key(id_column, "text"))
+    found = keyed.join(taken.where("_rows = 1").drop("_rows"), "_row_key")
+    if not taken.where("_rows > 1").isEmpty():
+        repeats = numbered(keyed.join(taken.where("_rows > 1"), "_row_key"), "_row_key", "_number")
+        passed = lambda number: F.floor(F.col("_copies") * number / F.col("_rows"))
+        found = found.unionByName(repeats.withColumn("_copies", passed(F.col("_number")) - passed(F.col("_number") - 1))
+                                  .where("_copies > 0").drop("_rows", "_number"))
+    return (found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+            .drop("_row_key", "_copies"))

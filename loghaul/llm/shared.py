@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loghaul.sources.lake import checkpoint_root, new_run_id
 
@@ -51,6 +52,20 @@ def joined(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") ->
     return left.join(right, matches, how).drop(*[f"_{k}" for k in keys])
 
 
+def numbered(rows: DataFrame, key: str, to: str, run: int = 100_000) -> DataFrame:
+    """Number the rows of each `key` from 1, in column `to`; no task needs to see all rows of a key.
+
+    Rows are stored in runs of at most `run`; each run continues from those before it.
+    """
+    rows = stored(rows.withColumn("_at", F.monotonically_increasing_id())).withColumn("_run", F.floor(F.col("_at") / run))
+    before = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    place = F.row_number().over(Window.partitionBy(key, "_run").orderBy("_at"))
+    return (rows.withColumn("_place", place).join(starts, [key, "_run"]).withColumn(to, F.col("_start") + F.col("_place"))
+            .drop("_at", "_run", "_place", "_start"))
+
+
 def rows_among(docs: DataFrame, found: DataFrame, how: str, id_column: str, text_column: str) -> DataFrame:
     """The rows of `docs` whose `row_key` is in `found` (`how` "left_semi") or is not ("left_anti")."""
     keyed = docs.withColumn("_row_key", row_key(id_column, text_column))

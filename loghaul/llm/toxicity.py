@@ -12,6 +12,7 @@ on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -24,11 +25,14 @@ from pyspark.sql import functions as F
 
 from loghaul.llm.shared import stored
 
-# Look-alikes: digits and signs, Cyrillic, Greek and accented Latin letters, each above the letter it stands for.
+# Look-alikes: Cyrillic, Greek and accented Latin letters, each above the letter it stands for.
 FOLD = str.maketrans(
-    "0134578@$!" "авсеіјкмнорѕтухԁ" "αβεικνορτυχ" "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ",
-    "oieastbasi" "abceijkmhopstyxd" "abeiknoptux" "aaaaaaceeeeiiiinooooouuuuyy")
-SPACES = str.maketrans({c: " " for c in "\t\n\r\x0b\x0c.,;:?\"'()[]{}<>|/\\-_*#%&+=~^`"})
+    "авсеіјкмнорѕтухԁ" "αβεικνορτυχ" "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ",
+    "abceijkmhopstyxd" "abeiknoptux" "aaaaaaceeeeiiiinooooouuuuyy")
+LETTERS = str.maketrans("0134578@$!", "oieastbasi")
+# Digits and signs stand for letters only next to one; "!" only before one.
+SIGNS = re.compile(r"[0134578@$!]+(?=[^\W\d_])|(?<=[^\W\d_])[0134578@$]+")
+SPACES = str.maketrans({c: " " for c in "\t\n\r\x0b\x0c!.,;:?\"'()[]{}<>|/\\-_*#%&+=~^`"})
 # Harmless phrases that hold an insult; they match with weight zero.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clown school", "sore loser", "white trash bag")
 
@@ -49,7 +53,8 @@ class Model(NamedTuple):
 
 def folded(text: str) -> str:
     """The text in folded form, words separated by spaces, with a space at either end."""
-    return f" {text.lower().translate(FOLD).translate(SPACES)} "
+    text = SIGNS.sub(lambda found: found[0].translate(LETTERS), text.lower().translate(FOLD))
+    return f" {text.translate(SPACES)} "
 
 
 def automaton(weights: dict[str, float], exceptions: Sequence[str] = EXCEPTIONS) -> ahocorasick.Automaton:

@@ -38,6 +38,10 @@ def test_exception_phrases_hide_the_word_inside():
     assert toxicity.features("Such trash, 1d10ts!", found)[1] == 5 / 2
 
 
+def test_signs_stand_for_letters_only_inside_words():
+    assert toxicity.folded("Fool! A f!lthy $hip, b00ts at 10:45") == " fool  a filthy ship  boots at 10 45 "
+
+
 def fewest(word, pieces):
     """Tokens of the best split, trying every split from the right."""
     best = {0: (0.0, 0)}
@@ -181,7 +185,7 @@ def test_probabilities_of_all_words_add_up_to_one(spark):
     known = context.broadcast(language_model.vocabulary(counts))
     before = language_model.places(language_model.pair_counts(texts, known))
     known = context.broadcast(known.value.classed(language_model.grouped(texts, known, before)))
-    model = language_model.word_model(texts, known, language_model.pair_counts(texts, known))
+    model = language_model.word_model(texts, known)
     # Shares of all words seen in training within their classes; what is left is for unseen ones.
     share = np.zeros(language_model.CLASSES)
     of_known = dict(zip(known.value.word.tolist(), known.value.of_word.tolist()))

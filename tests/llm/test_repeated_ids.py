@@ -22,7 +22,7 @@ def found(df):
 
 
 def test_exact_duplicates_leave_other_texts_of_an_id(odd_ids):
-    expected = [(1, B), (2, A), (None, C), (3, D), (4, LEAK), (4, LEAK)]
+    expected = [(1, B), (2, A), (None, C), (3, D), (4, LEAK)]
     assert found(exact_dedup.drop_exact_duplicates(odd_ids)) == sorted(expected, key=str)
 
 
@@ -39,6 +39,16 @@ def test_contamination_is_found_for_each_row(spark, odd_ids):
     assert found(decontaminate.drop_contaminated(odd_ids, items)) == found(odd_ids.where(odd_ids.text != LEAK))
 
 
+def test_mix_meets_its_target_with_repeated_rows(spark):
+    # Made-up sources: one whose rows all repeat, one of single rows.
+    rows = [(i % 8, f"{i % 8} " + "w " * 99, "a") for i in range(800)] + [(1000 + i, "w " * 100, "b") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(5)
+    targets = {r["source"]: r["target"] for r in mixing.mix_copies(docs).select("source", "target").distinct().collect()}
+    taken = {r["source"]: r["count"] * 100 for r in mixing.mix(docs).groupBy("source").count().collect()}
+    assert targets.keys() == taken.keys() == {"a", "b"}
+    assert all(abs(taken[s] / targets[s] - 1) < 0.01 for s in taken)
+
+
 def test_mix_counts_copies_for_each_row(odd_ids):
     # One source takes every document once.
     assert found(mixing.mix(odd_ids)) == found(odd_ids)
