@@ -63,8 +63,8 @@ def erase_account(lake: Lake, account_id: str, table: str = "access_logs") -> Da
     if not erased:
         return lake.spark.createDataFrame([], schemas.ERASED)
     run_id = new_run_id()
-    (rows.where(F.col("job_id").isin(list(erased)) & ~F.coalesce(own, F.lit(False)))
-     .write.partitionBy("job_id").orc(_copy(lake, run_id)))
+    # The copy has no folder per hour: a task would have to sort all it reads to write one.
+    rows.where(F.col("job_id").isin(list(erased)) & ~F.coalesce(own, F.lit(False))).write.orc(_copy(lake, run_id))
     kept = {r["job_id"]: r["count"] for r in lake.spark.read.schema(schemas.ACCESS_LOG).orc(_copy(lake, run_id))
             .groupBy("job_id").count().collect()}
     done = [(job_id, n, kept.get(job_id, 0)) for job_id, n in sorted(erased.items())]

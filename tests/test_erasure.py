@@ -48,6 +48,23 @@ def test_only_partitions_with_the_account_are_rewritten(lake):
     assert lake.spark.read.schema(schemas.ACCESS_LOG).option("recursiveFileLookup", True).orc(lake.path("erasure_copies")).count() == 0
 
 
+def test_a_task_copies_its_partitions_without_sorting_them(lake, monkeypatch):
+    files = []
+
+    def count_files(lake, table, run_id, job_ids):
+        copy = lake.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(erasure._copy(lake, run_id))
+        files.append(copy.where("path LIKE '%.orc'").count())
+
+    monkeypatch.setattr(erasure, "_replace", count_files)
+    lake.spark.conf.set("spark.sql.files.minPartitionNum", "1")  # one task reads everything
+    try:
+        erasure.erase_account(lake, "b")
+    finally:
+        lake.spark.conf.unset("spark.sql.files.minPartitionNum")
+    # Rows of two hours went into one file as they came.
+    assert files == [1]
+
+
 def test_a_run_stopped_midway_loses_no_row_of_others(lake, monkeypatch):
     def stopped(lake, table, run_id, job_ids):
         # The worst moment: a partition is gone and its replacement not yet there.
