@@ -1,3 +1,4 @@
+import itertools
 import math
 import os
 import time
@@ -64,6 +65,19 @@ def test_token_counts_equal_a_split_of_every_word(docs, texts, no_docs):
     assert len(found) == len(texts) and token_counts.token_counts(no_docs, pieces).count() == 0
 
 
+def test_words_with_one_beginning_share_its_split(monkeypatch):
+    # Made-up pieces and words, some with letters that no piece covers.
+    pieces = {"a": -3.0, "b": -3.0, "ab": -4.0, "aba": -4.5, "bab": -5.0, "é": -3.0, "babab": -5.5}
+    words = sorted({"".join(w) for n in range(1, 7) for w in itertools.product("abé", repeat=n)} | {"ab日", "ab日ab", "xx"})
+    for remembered in (token_counts.STEPS, 3):
+        monkeypatch.setattr(token_counts, "STEPS", remembered)
+        trie = token_counts.WordTrie(pieces)
+        assert trie.token_counts(words) == [fewest(w, pieces) for w in words]
+        # Nothing is kept for each word.
+        assert len(trie.steps) <= min(remembered, 40)
+    assert token_counts.WordTrie({}).token_counts(["ab", "é"]) == [2, 2]
+
+
 def test_language_model_beats_word_frequencies_and_is_normalised(spark, docs, no_docs):
     # Two made-up languages: what comes before a word tells which one it is.
     rows = [(i, " ".join(w + "xy"[i % 2] for w in prose(i, 80).split())) for i in range(500)]
